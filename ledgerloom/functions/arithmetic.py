@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 # What the reports divide by in place of zero.
 EPSILON = 1e-9
 
-_WIDE_INTEGER = "decimal(38,0)"
 _HALF_WORD = 2**32
 
 
@@ -30,9 +29,9 @@ def growth_pct(current: Column, previous: Column) -> Column:
     return (current / previous - 1) * 100
 
 
-def difference(new: Column, old: Column) -> Column:
-    """``new - old`` as a decimal, since it can exceed 64 bits."""
-    return new.cast(_WIDE_INTEGER) - old.cast(_WIDE_INTEGER)
+def widen(value: Column) -> Column:
+    """An integer as a decimal, for sums and differences that can exceed 64 bits."""
+    return value.cast("decimal(38,0)")
 
 
 def change_pct(new: Column, old: Column) -> Column:
@@ -46,7 +45,12 @@ def change_pct(new: Column, old: Column) -> Column:
 
 def exact_sum(value: Column) -> Column:
     """Aggregate: the sum as a decimal."""
-    return F.sum(value.cast(_WIDE_INTEGER))
+    return F.sum(widen(value))
+
+
+def steady_sum(value: Column) -> Column:
+    """Aggregate: the sum of doubles, added as decimals so that row order doesn't change it."""
+    return F.sum(value.cast("decimal(38,10)")).cast("double")
 
 
 def exact_mean(value: Column) -> Column:

@@ -24,6 +24,15 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def pinned(**columns: Column) -> Column:
+    """Select costly columns so that each is computed once per row.
+
+    Spark copies a plain column's expression into every filter that uses it, but can't push a
+    filter below a generator.
+    """
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
 def is_integer(text: Column, padded: bool = False) -> Column:
     """Whether the text is an optional sign and ASCII digits; ``padded`` allows outer spaces."""
     return text.rlike(_PADDED_INTEGER if padded else _INTEGER)
@@ -34,29 +43,38 @@ def parse_integer(text: Column, padded: bool = False) -> Column:
     return F.when(is_integer(text, padded), text.try_cast("bigint"))
 
 
+def has_date_shape(text: Column) -> Column:
+    """Whether the text looks like yyyy-MM-dd. A bare cast would also accept '2024'."""
+    return text.rlike(_DATE)
+
+
 def parse_date(text: Column) -> Column:
-    """The real date that the text spells as yyyy-MM-dd. A bare cast would also accept '2024'."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    """The real date that the text spells as yyyy-MM-dd."""
+    return F.when(has_date_shape(text), text.try_cast("date"))
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one RFC 4180 record, untrimmed; null if its quotes are broken.
+def split_csv(line: Column, fields: int) -> Column:
+    """The raw fields of one RFC 4180 record; null if it has another number or broken quotes.
 
     ``from_csv`` repairs broken quotes and hides the number of fields, and a file that was edited
     by hand needs both checked.
     """
+    well_formed = line.rlike("^" + ",".join([_CSV_FIELD] * fields) + r"\z")
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.when(well_formed, quoted)).when(
+        commas == fields - 1, F.split(line, ",")
+    )
 
-    def unquote(field: Column) -> Column:
-        inner = F.substring(field, F.lit(2), F.length(field) - 2)
-        undoubled = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), undoubled).otherwise(field)
 
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"))
-    quoted_record = let(
-        raw_fields,
-        lambda fields: F.when(F.array_join(fields, ",") == line, F.transform(fields, unquote)),
+def csv_text(field: Column) -> Column:
+    """The text of a raw CSV field, untrimmed; null if it is empty."""
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return (
+        F.when(field.isin("", '""'), None)
+        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+        .otherwise(field)
     )
-    return F.when(line.contains('"'), quoted_record).otherwise(F.split(line, ","))
 
 
 def json_object(text: Column, fields: str) -> Column:

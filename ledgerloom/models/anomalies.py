@@ -28,18 +28,20 @@ _METRIC = ["statement_type", "metric_name"]
 
 
 def fact_levels(facts: DataFrame) -> DataFrame:
-    """Each complete fact's ``level``, and its ``step`` to the closest of the nearby periods' levels.
+    """Each complete fact's ``level``, and its ``step`` to the closest level in nearby periods.
 
     Taking the closest keeps a wrong value from casting suspicion on its neighbours.
     """
     complete = facts.where(filled(*FACT_KEY, "metric_value"))
     value, level = F.col("metric_value").cast("double"), F.col("level")
     sizes = complete.groupBy("company_id").agg(F.exp(F.avg(F.log(F.abs(value)))).alias("size"))
+    # Spark's asinh turns large negative numbers into minus infinity, so the sign is kept apart.
+    magnitude = F.asinh(F.abs(value) / F.coalesce("size", F.lit(1.0)))
     series = Window.partitionBy("company_id", *_METRIC).orderBy("fiscal_date_ending")
     steps = [F.abs(level - F.lag(level, offset).over(series)) for offset in (-2, -1, 1, 2)]
     return (
         complete.join(splittable(sizes), "company_id")
-        .withColumn("level", F.asinh(value / F.coalesce("size", F.lit(1.0))).cast("float"))
+        .withColumn("level", (F.signum(value) * magnitude).cast("float"))
         .select(*FACT_KEY, "metric_value", "level", F.least(*steps).alias("step"))
     )
 
@@ -56,7 +58,9 @@ def learn_norms(levels: DataFrame) -> DataFrame:
     )
 
 
-def score_periods(levels: DataFrame, norms: DataFrame, threshold: float = REVIEW_SCORE) -> DataFrame:
+def score_periods(
+    levels: DataFrame, norms: DataFrame, threshold: float = REVIEW_SCORE
+) -> DataFrame:
     """Score each period by its oddest fact, and name that fact and what it is unlike."""
     unlike_peers = F.abs(F.col("level") - F.col("usual_level")) / F.col("level_spread")
     unlike_history = F.col("step") / F.col("step_spread")

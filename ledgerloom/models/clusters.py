@@ -87,8 +87,8 @@ def cluster_companies(facts: DataFrame, clusters: int = CLUSTERS) -> Clustering:
             updated = np.vstack([means, *_farthest(points, distance, total)])
         if updated.shape == centres.shape and np.abs(updated - centres).max() < TOLERANCE:
             break
-    for number, (size, centre) in enumerate(zip(sizes, means)):
-        log.info("Cluster %d: %d companies at %s", number, size, dict(zip(FEATURES, centre.tolist())))
+    for number, (size, centre) in enumerate(zip(sizes, means.tolist())):
+        log.info("Cluster %d: %d companies at %s", number, size, dict(zip(FEATURES, centre)))
     members = points.select(*PERIOD_KEY, cluster.alias("cluster_id"))
     return Clustering(members, sizes.tolist(), means)
 

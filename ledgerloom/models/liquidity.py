@@ -19,7 +19,7 @@ _BALANCE_MEASURES = ("total_current_assets", "total_current_liabilities")
 
 
 def ratio_context(facts: DataFrame) -> DataFrame:
-    """Each period's ``actual_ratio`` and margins, and the log ratios of its company's other periods."""
+    """Each period's ``actual_ratio`` and margins, and its company's other log ratios."""
 
     def from_own_statement(measure: str) -> Column:
         statement = BALANCE_SHEET if measure in _BALANCE_MEASURES else INCOME_STATEMENT

@@ -23,7 +23,7 @@ _FEATURES = ["last_growth", "growth_before", "usual_growth", "no_growth_known",
 
 
 def growth_features(facts: DataFrame) -> DataFrame:
-    """Each period with revenue: its yearly log ``growth``, and features from earlier periods only."""
+    """Each period with revenue: its yearly log ``growth``, and features from earlier periods."""
     revenue, date = F.col("total_revenue"), F.col("fiscal_date_ending")
 
     def earlier(value: Column | str, periods: int = 1) -> Column:

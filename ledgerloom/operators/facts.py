@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.parsing import parse_date
+from ledgerloom.functions.parsing import has_date_shape, parse_date
 from ledgerloom.schemas import FACT_KEY
 
 
@@ -23,7 +23,9 @@ def with_parsed_date(staged: DataFrame) -> DataFrame:
 
 def dated(staged: DataFrame) -> DataFrame:
     """The staged rows that have a real date, parsed."""
-    return with_parsed_date(staged).where(filled("fiscal_date_ending"))
+    date = F.col("fiscal_date_ending")
+    shaped = staged.where(has_date_shape(date))
+    return shaped.withColumn("fiscal_date_ending", date.try_cast("date")).where(date.isNotNull())
 
 
 def first_per_key(offered: DataFrame, precedence: Sequence[str]) -> DataFrame:

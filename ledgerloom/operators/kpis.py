@@ -90,6 +90,17 @@ def format_report(kpis: DataFrame) -> DataFrame:
     )
 
 
+def kpi_position() -> Column:
+    """The place of a ``kpi`` in a report, from 1."""
+    return F.array_position(F.lit(KPIS), F.col("kpi")).cast("int")
+
+
+def periods_across(report: DataFrame) -> DataFrame:
+    """One company's long report as it is shown: the KPIs down, and a column per period."""
+    rows = report.groupBy("ticker", "company_name", "kpi")
+    return rows.pivot("period_label").agg(F.min("formatted")).sort("company_name", kpi_position())
+
+
 def comparable_ratios(facts: DataFrame) -> DataFrame:
     """One row per period and ratio that has a reported numerator and a divisor above zero.
 

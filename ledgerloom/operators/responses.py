@@ -102,9 +102,9 @@ def split_reports(responses: DataFrame, latest: int | None = None) -> DataFrame:
     """Replace ``body`` by one row per report, or by one row with a ``skip_reason``.
 
     A report has its ``report_position`` in the list, from 1, its entries as the map ``report``, and
-    a ``fiscal_date_ending`` that is null unless its date is real. ``latest`` keeps that many reports
-    with the greatest date text, missing dates last and ties in list order; a report takes a place
-    whether or not it is usable. Nothing is shuffled, and each loadable body is parsed once.
+    a ``fiscal_date_ending`` that is null unless its date is real. ``latest`` keeps that many
+    reports with the greatest date text, missing dates last and ties in list order; a report takes a
+    place whether or not it is usable. Nothing is shuffled, and each loadable body is parsed once.
     """
     body = F.col("body")
 

@@ -6,7 +6,7 @@ A year holds a large share of all rows, so nothing here sorts one in a single ta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.arithmetic import growth_pct, positive
+from ledgerloom.functions.arithmetic import growth_pct, positive, steady_sum
 from ledgerloom.operators.joins import with_company
 from ledgerloom.operators.kpis import YEAR_DAYS, comparable_ratios, company_history, ratios
 from ledgerloom.operators.ordering import OrderedGroups
@@ -73,7 +73,7 @@ def weighted_margins(facts: DataFrame) -> DataFrame:
             F.count("*").alias("periods"),
             F.count_distinct("company_id").alias("companies"),
             F.count_if(F.col("net_income") < 0).alias("loss_periods"),
-            *[F.sum(measure).alias(measure) for measure in summed],
+            *[steady_sum(F.col(measure)).alias(measure) for measure in summed],
         )
         .fillna({"size_band": "all"})
         .withColumns({name: margins[name] for name in MARGINS})

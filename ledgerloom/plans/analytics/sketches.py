@@ -1,5 +1,7 @@
 """Estimates from mergeable summaries of fixed size, each built in one pass over the data."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,13 +68,14 @@ def heavy_companies(staged: DataFrame, share: float = 0.002) -> DataFrame:
     Each task summarises its rows in a frequent-items sketch whose error is guaranteed, in any row
     order, to stay below an eighth of that share. Sketches merge in two levels.
     """
-    tracked = round(_ERROR_FACTOR * 8 / share)
-    reported = round(2 / share)
+    tracked = math.ceil(_ERROR_FACTOR * 8 / share)
+    reported = math.ceil(2 / share)
     sketches = staged.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(company_id, {tracked})").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = sketches.agg(
+    # Spark can't merge zero sketches. With a grouping key, empty input has no group to merge.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

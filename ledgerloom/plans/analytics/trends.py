@@ -134,7 +134,8 @@ def margins_as_known(staged: DataFrame) -> DataFrame:
         return (cutoff >= F.col("known_from")) & (until.isNull() | (cutoff < until))
 
     return (
-        states.select(F.explode(F.filter("cutoffs", in_force)).alias("as_of"), "company_id", "state.*")
+        states.withColumn("as_of", F.explode(F.filter("cutoffs", in_force)))
+        .select("as_of", "company_id", "state.*")
         .withColumn("net_margin_pct", ratios(guard_zero)["net_margin_pct"])
         .drop("known_from")
     )

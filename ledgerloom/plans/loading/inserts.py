@@ -38,7 +38,7 @@ def stage_new_facts(
 
 
 def stage_reports(store: Store, reports: DataFrame) -> int:
-    """Stage the new facts of reports: the earliest response wins, then the earlier listed report."""
+    """Stage the new facts of reports: the earliest response wins, then the earlier report."""
     known = with_company_id(reports, store.companies.read())
     return stage_new_facts(store, report_facts(known), ["response_id", "report_position"], known)
 

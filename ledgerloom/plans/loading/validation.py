@@ -1,12 +1,19 @@
 """An ingest that checks each report first, and quarantines the failing ones for review."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.bodies import is_empty_value, report_integer
+from ledgerloom.functions.bodies import (
+    DATE_KEY,
+    REPORT_WITH_ENTRIES,
+    is_empty_value,
+    report_integer,
+)
+from ledgerloom.functions.parsing import parse_date, pinned
 from ledgerloom.functions.rules import broken_rules, business_rules
 from ledgerloom.operators.expectations import with_expectations
 from ledgerloom.operators.responses import LATEST_REPORTS, distinct_statements, split_reports
@@ -14,17 +21,24 @@ from ledgerloom.operators.tickers import distinct_tickers
 from ledgerloom.plans.loading.companies import register_tickers
 from ledgerloom.plans.loading.inserts import load_reports, record_skips
 from ledgerloom.schemas import MEASURES
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, scratch_scope
 from ledgerloom.sources.store import Store, Table, trial_store
 from ledgerloom.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
-_REPORT = ["response_id", "report_position", "ticker", "api_function"]
-_QUARANTINED = (
-    "response_id BIGINT, report_position INT, ticker STRING, api_function STRING, "
-    "reasons STRING, content STRING"
-)
+# Names that the provider has been seen to use, and the usual names that they stand for.
+KNOWN_RENAMES = {
+    "revenueTotal": "totalRevenue",
+    "profitGross": "grossProfit",
+    "NetIncome": "netIncome",
+    "currentAssetsTotal": "totalCurrentAssets",
+}
+
+_REPORT_KEY = ["response_id", "report_position"]
+_REPORT = [*_REPORT_KEY, "ticker", "api_function"]
+_RELEASED = "response_id BIGINT, report_position INT"
+_QUARANTINED = f"{_RELEASED}, ticker STRING, api_function STRING, reasons STRING, content STRING"
 
 
 @dataclass(frozen=True)
@@ -59,7 +73,7 @@ def with_reasons(reports: DataFrame, expected_fields: DataFrame) -> DataFrame:
 
 def quarantine_table(store: Store) -> Table:
     """Reports that failed validation, with their reasons and their content as JSON."""
-    return store.table("quarantined_records", _QUARANTINED, ["response_id", "report_position"])
+    return store.table("quarantined_records", _QUARANTINED, _REPORT_KEY)
 
 
 def ingest_validated(
@@ -82,7 +96,61 @@ def ingest_validated(
     return ValidatedLoad(inserted, quarantined, verdicts)
 
 
+def release_table(store: Store) -> Table:
+    """The quarantined reports that were loaded later. They stay in the quarantine as a record."""
+    return store.table("released_records", _RELEASED, _REPORT_KEY)
+
+
+def _with_usual_names(report: Column, renames: Mapping[str, str]) -> Column:
+    """The report with keys renamed, except where it has the new name already."""
+    if len(set(renames.values())) < len(renames):
+        raise ValueError("Two metrics can't be renamed to the same name at once")
+    new_names = F.create_map(*[F.lit(name) for pair in renames.items() for name in pair])
+
+    def rename(key: Column, _value: Column) -> Column:
+        new_name = new_names.cast(REPORT_WITH_ENTRIES)[key]
+        return F.when(~F.map_contains_key(report, new_name), new_name).otherwise(key)
+
+    return F.transform_keys(report, rename)
+
+
+@scratch_scope()
+def release_renamed(store: Store, expected_fields: DataFrame, renames: Mapping[str, str]) -> int:
+    """Check quarantined reports again under ``renames``, load those that pass, and count them.
+
+    This is the way back in after the provider has renamed a required metric.
+    """
+    reports = (
+        quarantine_table(store)
+        .read()
+        .join(release_table(store).read(), _REPORT_KEY, "left_anti")
+        .select(*_REPORT, pinned(report=F.from_json("content", REPORT_WITH_ENTRIES)))
+        .withColumn("fiscal_date_ending", parse_date(F.col("report")[DATE_KEY]))
+        .select(
+            *_REPORT,
+            "fiscal_date_ending",
+            pinned(report=_with_usual_names(F.col("report"), renames)),
+        )
+    )
+    passing = materialize(with_reasons(reports, expected_fields).where(F.isnull("reasons")))
+    load_reports(store, passing)
+    released = release_table(store).append(passing)
+    log.info("Released %d reports from the quarantine", released)
+    return released
+
+
 def validated_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict of a validated ingest on each report that it checked."""
     payloads, expected_fields = read_tables(spark, tables_dir, "payloads", "expected_fields")
     return ingest_validated(trial_store(spark, tables_dir), payloads, expected_fields).verdicts
+
+
+def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine after a validated ingest, and which reports undoing known renames releases."""
+    payloads, expected_fields = read_tables(spark, tables_dir, "payloads", "expected_fields")
+    store = trial_store(spark, tables_dir)
+    ingest_validated(store, payloads, expected_fields)
+    release_renamed(store, expected_fields, KNOWN_RENAMES)
+    released = release_table(store).read().withColumn("released", F.lit(True))
+    quarantined = quarantine_table(store).read().drop("content")
+    return quarantined.join(released, _REPORT_KEY, "left").fillna({"released": False})

@@ -26,7 +26,7 @@ class CompactionError(RuntimeError):
 
 
 def newest_old_periods(facts: DataFrame, keep: int) -> DataFrame:
-    """Per company and statement, ``archive_through``: the latest date beyond the newest ``keep``."""
+    """Per company and statement, ``archive_through``: the latest date that is not to be kept."""
     period = [*_STATEMENT, "fiscal_date_ending"]
     newest_first = Window.partitionBy(*_STATEMENT).orderBy(F.desc("fiscal_date_ending"))
     return (

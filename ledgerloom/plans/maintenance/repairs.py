@@ -23,7 +23,7 @@ def real_names(payloads: DataFrame) -> DataFrame:
         lambda name: F.when(F.schema_of_variant(name) == "STRING", name.cast("string")),
     )
     name = F.col("name")
-    usable_at = F.when((name != "") & (name != F.col("ticker")), F.struct("fetched_at", "response_id"))
+    usable_at = F.when(~name.isin("", F.col("ticker")), F.struct("fetched_at", "response_id"))
     return (
         payloads.where(F.col("api_function") == OVERVIEW)
         .withColumn("name", text)

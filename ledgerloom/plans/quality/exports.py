@@ -3,53 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.arithmetic import sum_if
-from ledgerloom.operators.facts import filled
 from ledgerloom.operators.joins import splittable, with_company_id
 from ledgerloom.schemas import PERIOD_KEY
 from ledgerloom.sources.long_csv import complete_lines
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_tables
 
-
-def _flag_stored(rows: DataFrame, facts: DataFrame, key: list[str], flag: str) -> DataFrame:
-    """Add whether any stored fact agrees with a row on ``key``."""
-    stored = facts.where(filled(*key)).select(*key).distinct().withColumn(flag, F.lit(True))
-    return rows.join(splittable(stored), key, "left").fillna({flag: False})
+_IN_FILE = ["file_id", "ticker", "company_id"]
 
 
 def compare_with_store(lines: DataFrame, companies: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per file and ticker: lines that match the store, differ or aren't in it, and absent periods."""
+    """Per file and ticker: lines that match the store, differ or aren't in it, and absent periods.
+
+    Lines are only tested for a stored counterpart and never paired with it, so repeats on either
+    side don't multiply.
+    """
     metric = [*PERIOD_KEY, "metric_name"]
-    in_file = ["file_id", "ticker", "company_id"]
-    values = (
-        complete_lines(lines)
-        .groupBy("file_id", "ticker", "fiscal_date_ending", "metric_name", "metric_value")
-        .agg(F.count("*").alias("lines"))
-        .transform(with_company_id, companies, "left")
-        .transform(_flag_stored, facts, metric, "stored")
-        .transform(_flag_stored, facts, [*metric, "metric_value"], "matching")
-    )
-    stored, matching = F.col("stored"), F.col("matching")
-    verdicts = {
-        "matching_lines": matching,
-        "differing_lines": stored & ~matching,
-        "unstored_lines": ~stored,
-    }
-    per_file = (
-        values.groupBy(*in_file, "fiscal_date_ending")
-        .agg(*[sum_if(holds, "lines").alias(name) for name, holds in verdicts.items()])
-        .transform(_flag_stored, facts, PERIOD_KEY, "period_stored")
-        .groupBy(*in_file)
-        .agg(
-            *[F.sum(name).alias(name) for name in verdicts],
-            F.count_if("period_stored").alias("shared_periods"),
+    value = [*metric, "metric_value"]
+    rows = with_company_id(complete_lines(lines), companies, "left")
+    rows = materialize(rows.select("file_id", "ticker", *value))
+    dates = rows.groupBy(*_IN_FILE, "fiscal_date_ending").agg(F.count("*").alias("lines"))
+    stored_dates = facts.select(*PERIOD_KEY).dropna().distinct().withColumn("held", F.lit(1))
+    periods = stored_dates.groupBy("company_id").agg(F.count("*").alias("periods"))
+
+    def lines_agreeing_on(key: list[str], name: str) -> DataFrame:
+        agreeing = rows.join(facts, key, "left_semi")
+        return agreeing.groupBy("file_id", "ticker").agg(F.count("*").alias(name))
+
+    return (
+        dates.join(splittable(stored_dates), PERIOD_KEY, "left")
+        .groupBy(*_IN_FILE)
+        .agg(F.sum("lines").alias("lines"), F.count("held").alias("shared_periods"))
+        .join(splittable(periods), "company_id", "left")
+        .join(lines_agreeing_on(metric, "stored"), ["file_id", "ticker"], "left")
+        .join(lines_agreeing_on(value, "matching_lines"), ["file_id", "ticker"], "left")
+        .fillna(0, ["periods", "stored", "matching_lines"])
+        .select(
+            "file_id",
+            "ticker",
+            "matching_lines",
+            (F.col("stored") - F.col("matching_lines")).alias("differing_lines"),
+            (F.col("lines") - F.col("stored")).alias("unstored_lines"),
+            (F.col("periods") - F.col("shared_periods")).alias("missing_periods"),
         )
     )
-    periods = facts.groupBy("company_id").agg(F.count_distinct("fiscal_date_ending").alias("periods"))
-    missing = F.zeroifnull("periods") - F.col("shared_periods")
-    return per_file.join(splittable(periods), "company_id", "left").select(
-        "file_id", "ticker", *verdicts, missing.alias("missing_periods")
-    )
 
 
 def export_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import bodies
 from ledgerloom.functions.arithmetic import change_pct
-from ledgerloom.functions.parsing import is_integer, parse_integer
+from ledgerloom.functions.parsing import is_integer, parse_integer, pinned
 from ledgerloom.operators.expectations import with_expectations
 from ledgerloom.operators.joins import splittable, with_company_id
 from ledgerloom.operators.responses import (
@@ -74,7 +74,7 @@ def _weekly_key_counts(payloads: DataFrame) -> DataFrame:
     keys_per_report = F.transform(bodies.annual_reports(F.col("body")), F.map_keys)
     responses = delivered_once(
         statement_payloads(payloads)
-        .select("*", F.explode(F.array(keys_per_report)).alias("keys"))
+        .select("*", pinned(keys=keys_per_report))
         .where(F.array_size("keys") > 0),
         "api_function",
         F.trunc(F.to_date("fetched_at"), "week").alias("week_start"),
@@ -141,6 +141,24 @@ def restated_since_stored(payloads: DataFrame, companies: DataFrame, facts: Data
     )
 
 
+def currencies_used(payloads: DataFrame) -> DataFrame:
+    """Per ticker and reported currency, the periods in it, and whether the ticker has others."""
+    date = F.col("fiscal_date_ending")
+    used = materialize(
+        readable_reports(statement_payloads(payloads))
+        .select("ticker", F.col("report")[bodies.CURRENCY_KEY].alias("currency"), date)
+        .where(date.isNotNull() & ~bodies.is_empty_value(F.col("currency")))
+        .groupBy("ticker", "currency")
+        .agg(
+            F.count_distinct(date).alias("periods"),
+            F.min(date).alias("first_period"),
+            F.max(date).alias("last_period"),
+        )
+    )
+    mixed = used.groupBy("ticker").agg((F.count("*") > 1).alias("is_mixed"))
+    return used.join(splittable(mixed), "ticker")
+
+
 def validate_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report fields that are missing, empty, not numeric or unexpected."""
     return field_problems(*read_tables(spark, tables_dir, "payloads", "expected_fields"))
@@ -160,3 +178,8 @@ def ignored_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The restatements that the insert-only load has passed over."""
     tables = read_tables(spark, tables_dir, "payloads", "companies", "financial_statements")
     return restated_since_stored(*tables)
+
+
+def reporting_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The currencies behind the facts. The store drops them, so totals and growth can mix them."""
+    return currencies_used(read_table(spark, tables_dir, "payloads"))

@@ -26,7 +26,7 @@ def refresh_all(store: Store, watchlist: DataFrame, payloads: DataFrame, export:
     """Ingest responses, export the store to ``export``, and publish and return the report on it.
 
     Every step commits on its own, and the export and the report note what they were made from. A
-    restart therefore redoes only the steps that are behind, and a month without news writes neither.
+    restart thus redoes only the steps that are behind, and a month without news writes neither.
     """
     ingest(store, watchlist, payloads)
     exported = export_if_outdated(store, export)

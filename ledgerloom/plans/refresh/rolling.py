@@ -1,9 +1,9 @@
 """The rolling update: each day, the stalest companies get the day's budget of API calls."""
 
 import logging
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import touched_by
@@ -99,14 +99,15 @@ def refresh_stalest(
     newest = materialize(
         touched_by(statement_payloads(payloads), chosen, "ticker")
         .groupBy("ticker", "api_function")
-        .agg(F.max("response_id").alias("response_id"), F.max_by("body", "response_id").alias("body"))
+        .agg(F.max(F.struct("response_id", "body")).alias("newest"))
+        .select("ticker", "api_function", "newest.*")
     )
     load_reports(store, readable_reports(newest, LATEST_REPORTS))
 
     loaded = newest.groupBy("ticker").agg(F.count_if(loadable()).alias("statements"))
     inserted = store.staging.read().groupBy(F.col("company_id").alias("id")).count()
     complete = F.col("statements") == len(STATEMENT_TYPES)
-    now = F.lit(run_time.isoformat()).cast("timestamp_ntz")
+    now = _utc_clock(run_time)
     outcomes = (
         chosen.join(loaded, "ticker", "left")
         .join(inserted, "id", "left")
@@ -122,6 +123,17 @@ def refresh_stalest(
     )
 
 
+def _utc_clock(time: datetime) -> Column:
+    """A time as the tables keep it: the UTC clock, without a zone. Naive times count as UTC."""
+    clock = time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
+    return F.lit(clock.isoformat()).cast("timestamp_ntz")
+
+
+def stalest_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The companies that the fetcher should spend today's calls on."""
+    return stalest(read_table(spark, tables_dir, "companies"))
+
+
 def rolling_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outcome of one day's refresh for each company whose turn it was."""
     payloads = read_table(spark, tables_dir, "payloads")

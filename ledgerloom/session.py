@@ -19,7 +19,8 @@ TUNING = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the tuning above; ``settings`` add to it or override it."""
-    return SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})})
+    return builder.getOrCreate()
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -7,6 +7,7 @@ class Folder:
     """A location such as ``hdfs:///store``, ``s3a://bucket/store`` or a mounted path."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.location = location
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,7 +29,7 @@ class Folder:
 
     def move_to(self, location: str) -> None:
         if not self._system.rename(self._path, self._new_path(location)):
-            raise OSError(f"Could not move {self._path} to {location}")
+            raise OSError(f"Could not move {self.location} to {location}")
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

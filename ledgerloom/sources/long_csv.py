@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.formatting import PERIOD_FORMAT
-from ledgerloom.functions.parsing import csv_fields, parse_date, parse_integer
+from ledgerloom.functions.parsing import csv_text, parse_date, parse_integer, pinned, split_csv
 from ledgerloom.schemas import LONG_COLUMNS, LONG_ROWS
 from ledgerloom.sources import versions
 from ledgerloom.sources.folders import Folder
@@ -58,31 +58,54 @@ def read_long_csv(spark: SparkSession, location: str) -> DataFrame:
     return lines.where(F.col("line_status") == "ok").select(*LONG_COLUMNS)
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add a line's ``raw`` fields and their five typed values, null where empty or unparsable."""
+    ticker, name, date, metric, value = _field_texts()
+    return lines.select("*", pinned(raw=split_csv(F.col("line_text"), len(LONG_COLUMNS)))).select(
+        "*",
+        pinned(
+            ticker=ticker,
+            company_name=name,
+            fiscal_date_ending=parse_date(date),
+            metric_name=metric,
+            metric_value=parse_integer(value),
+        ),
+    )
+
+
+def _field_texts() -> list[Column]:
+    return [csv_text(F.col("raw")[place]) for place in range(len(LONG_COLUMNS))]
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_status`` ('header', 'ok' or 'rejected') and the five typed fields of ok lines.
 
     An ok line has five fields, with a date and an integer that parse or are empty. Empty fields
     become null.
     """
-    # A generator keeps later filters from being pushed below it, where they'd split lines again.
-    split = lines.select("*", F.explode(F.array(csv_fields(F.col("line_text")))).alias("fields"))
-    fields = F.col("fields")
-    ticker, name, date, metric, value = (F.nullif(F.get(fields, i), F.lit("")) for i in range(5))
-    typed = F.struct(parse_date(date).alias("date"), parse_integer(value).alias("value"))
-    is_ok = (
-        (F.size(fields) == len(LONG_COLUMNS))
-        & (date.isNull() | F.col("date").isNotNull())
-        & (value.isNull() | F.col("value").isNotNull())
+    texts = dict(zip(LONG_COLUMNS, _field_texts()))
+
+    def is_readable(name: str) -> Column:
+        return F.col(name).isNotNull() | texts[name].isNull()
+
+    status = (
+        F.when(F.col("raw").isNull(), "rejected")
+        .when(is_readable("fiscal_date_ending") & is_readable("metric_value"), "ok")
+        .when(F.array(*texts.values()) == F.lit(LONG_COLUMNS), "header")
+        .otherwise("rejected")
     )
-    status = F.when(is_ok, "ok").when(fields == F.lit(LONG_COLUMNS), "header").otherwise("rejected")
-    parsed = zip(LONG_COLUMNS, [ticker, name, F.col("date"), metric, F.col("value")])
-    return split.select("*", F.inline(F.array(typed))).select(
-        *lines.columns,
-        status.alias("line_status"),
-        *[F.when(is_ok, field).alias(column) for column, field in parsed],
+    is_ok = F.col("line_status") == "ok"
+    return (
+        _with_fields(lines)
+        .select("*", pinned(line_status=status))
+        .select(
+            *lines.columns,
+            "line_status",
+            *[F.when(is_ok, F.col(name)).alias(name) for name in LONG_COLUMNS],
+        )
     )
 
 
 def complete_lines(lines: DataFrame) -> DataFrame:
-    """The parsed lines that have all five fields, which are the ones that reports use."""
-    return parse_lines(lines).dropna(subset=LONG_COLUMNS)
+    """The lines with five good, non-empty fields, typed. These are the ones that reports use."""
+    return _with_fields(lines).drop("raw").dropna(subset=LONG_COLUMNS)

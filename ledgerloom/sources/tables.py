@@ -37,7 +37,7 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A DataFrame of a few rows or none. Arrow spares it Python workers and keeps its size known."""
+    """A DataFrame of a few rows or none. Through Arrow, it needs no Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

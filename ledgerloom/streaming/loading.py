@@ -41,7 +41,9 @@ def live_kpi_table(store: Store) -> Table:
     return store.table("live_kpis", PERIOD_KPIS, PERIOD_KEY)
 
 
-def start_kpi_updates(store: Store, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_kpi_updates(
+    store: Store, staged: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep the live KPI table current as staged facts and their restatements arrive in any order.
 
     The stream's state picks each fact's newest value. A batch then recomputes all periods of the

@@ -57,7 +57,9 @@ def start_job(
 
 
 @scratch_scope()
-def replay(store: Store, job: StreamingJob, rows: DataFrame, arrival: str, batches: int = 3) -> None:
+def replay(
+    store: Store, job: StreamingJob, rows: DataFrame, arrival: str, batches: int = 3
+) -> None:
     """Feed a table to a job in the order of its ``arrival`` column, in about equal batches.
 
     The job stops after each batch, and resumes from its saved progress when the next has arrived.
