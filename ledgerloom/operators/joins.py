@@ -2,7 +2,7 @@
 
 Lookup tables such as the companies grow with the data, so none is broadcast by decree. Spark
 broadcasts a side whose size it finds small; otherwise it shuffles, and adaptive execution splits
-the hot keys.
+the hot keys. It won't if the next step groups by the join key, so jobs aggregate first.
 """
 
 from pyspark.sql import DataFrame
@@ -41,6 +41,11 @@ def with_company_id(rows: DataFrame, companies: DataFrame, how: str = "inner") -
     return rows.join(companies.select("ticker", F.col("id").alias("company_id")), "ticker", how)
 
 
+def ids_of(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each registered ``ticker`` among the rows once, with its ``company_id``."""
+    return with_company_id(rows.select("ticker").distinct(), companies)
+
+
 def of_companies(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """The rows whose ``company_id`` is one of the companies."""
     return rows.join(companies.select(F.col("id").alias("company_id")), "company_id", "left_semi")

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.parsing import pinned
 from ledgerloom.session import shuffle_width
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import small_table
@@ -16,7 +17,6 @@ SAMPLES_PER_SLICE = 20
 
 _SLICE = "_slice"
 _CUTS = "_cuts"
-_CARRIED = "_carried"
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -30,9 +30,10 @@ def number_written_rows(scan: DataFrame, name: str) -> DataFrame:
     A row's number follows from its file and its place there, so it needs no shuffle and stays the
     same when a task runs again. The offsets have one row per file, like Spark's own file listing.
     """
-    located = scan.select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias(name)
-    )
+    index = F.col("_metadata.row_index")
+    if len(scan.inputFiles()) == 1:
+        return scan.withColumn(name, index + 1)
+    located = scan.select("*", F.col("_metadata.file_name").alias("_file"), index.alias(name))
     sizes = dict(located.groupBy("_file").count().collect())
     files = sorted(sizes, key=lambda file: (len(file), file))
     firsts = accumulate((sizes[file] for file in files), initial=1)
@@ -74,7 +75,8 @@ class OrderedGroups:
             sliced = sliced.withColumn(_SLICE, passed + F.when(reached, 2**bit).otherwise(0))
         # Rows that tie with a cut get a slice of their own, with an odd number.
         on_cut = F.get(_CUTS, passed - 1).eqNullSafe(place).cast("int")
-        return cls(sliced.withColumn(_SLICE, 2 * passed - on_cut).drop(_CUTS), keys, order)
+        # Unless the slice is pinned, a filter on it inlines the search, which doubles at each step.
+        return cls(sliced.select(*rows.columns, pinned(_slice=2 * passed - on_cut)), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -85,44 +87,19 @@ class OrderedGroups:
         """Keep some rows; later steps see only those."""
         return replace(self, sliced=self.sliced.where(condition))
 
-    def previous(self, name: str, value: str) -> "OrderedGroups":
-        """Add the previous row's value of a non-null column; null on a group's first row."""
-        last = F.max_by(value, F.struct(*self.order))
-        return self._add(name, F.lag(value).over(self._inside), F.lag(last).over(self._across))
-
-    def following(self, name: str, value: str) -> "OrderedGroups":
-        """Add the next row's value of a non-null column; null on a group's last row."""
-        first = F.min_by(value, F.struct(*self.order))
-        return self._add(name, F.lead(value).over(self._inside), F.lead(first).over(self._across))
-
-    def running_count(self, name: str, condition: Column) -> "OrderedGroups":
-        """Add the number of rows that meet a condition, up to and including each row."""
-        return self._add(
-            name,
-            F.count_if(condition).over(_up_to(self._inside, Window.currentRow)),
-            F.sum(F.count_if(condition)).over(_up_to(self._across, -1)),
-            lambda inside, carried: inside + F.zeroifnull(carried),
-        )
-
-    def running_max(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the greatest non-null value up to and including each row."""
-        return self._add(
-            name,
-            F.max(value).over(_up_to(self._inside, Window.currentRow)),
-            F.max(F.max(value)).over(_up_to(self._across, -1)),
-            F.greatest,
-        )
-
-    def upcoming_min(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the smallest non-null value from each row onwards."""
-        backwards = Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.desc, self.order))
-        later_slices = Window.partitionBy(*self.keys).orderBy(F.desc(_SLICE))
-        return self._add(
-            name,
-            F.min(value).over(_up_to(backwards, Window.currentRow)),
-            F.min(F.min(value)).over(_up_to(later_slices, -1)),
-            F.least,
-        )
+    def with_columns(self, **steps: "Step") -> "OrderedGroups":
+        """Add window columns, such as ``previous(...)``. They share one table of carried values."""
+        inside = Window.partitionBy(*self.keys, _SLICE)
+        across = Window.partitionBy(*self.keys)
+        place = F.struct(*self.order)
+        within_slice, from_others, combined = {}, {}, {}
+        for name, step in steps.items():
+            direction, carried = F.desc if step.backwards else F.asc, f"_carried_{name}"
+            within_slice[name] = step.inside(inside.orderBy(*map(direction, self.order)))
+            from_others[carried] = step.across(across.orderBy(direction(_SLICE)), place)
+            combined[name] = step.combine(F.col(name), F.col(carried))
+        rows = self._carry(**from_others).withColumns(within_slice).withColumns(combined)
+        return replace(self, sliced=rows.drop(*from_others))
 
     def ranked(self, name: str) -> DataFrame:
         """The rows with their rank: 1 plus the number of rows strictly before them."""
@@ -153,40 +130,26 @@ class OrderedGroups:
             ((low + high) / 2).alias(name), F.max(size).alias(size_name)
         )
 
-    @property
-    def _inside(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-
-    @property
-    def _across(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
     @property
     def _salted_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE, "_salt")
 
-    def _carry(self, *per_slice: Column) -> DataFrame:
+    def _carry(self, **per_slice: Column) -> DataFrame:
         """Attach figures about whole slices to the rows of the groups that were cut."""
-        slice_key = [*self.keys, _SLICE]
-        carried = self.sliced.where(F.col(_SLICE).isNotNull()).groupBy(*slice_key).agg(*per_slice)
+        slice_key = [_SLICE, *self.keys]
+        carried = (
+            self.sliced.where(F.col(_SLICE).isNotNull())
+            .groupBy(*slice_key)
+            .agg(*[figure.alias(name) for name, figure in per_slice.items()])
+        )
         return self.sliced.join(F.broadcast(carried), slice_key, "left")
 
-    def _add(
-        self,
-        name: str,
-        inside: Column,
-        across: Column,
-        combine: Callable[[Column, Column], Column] = F.coalesce,
-    ) -> "OrderedGroups":
-        rows = self._carry(across.alias(_CARRIED)).withColumn(name, inside)
-        rows = rows.withColumn(name, combine(F.col(name), F.col(_CARRIED)))
-        return replace(self, sliced=rows.drop(_CARRIED))
-
     def _with_slice_counts(self) -> DataFrame:
+        group, count = Window.partitionBy(*self.keys), F.count("*")
         return self._carry(
-            F.count("*").alias("_inside"),
-            F.zeroifnull(F.sum(F.count("*")).over(_up_to(self._across, -1))).alias("_before"),
-            F.sum(F.count("*")).over(Window.partitionBy(*self.keys)).alias("_size"),
+            _inside=count,
+            _before=F.zeroifnull(F.sum(count).over(_earlier(group.orderBy(_SLICE)))),
+            _size=F.sum(count).over(group),
         )
 
     def _rank(self, counted: DataFrame, name: str) -> DataFrame:
@@ -197,8 +160,66 @@ class OrderedGroups:
         return salted.withColumn(name, F.zeroifnull("_before") + inside)
 
 
-def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, last_row)
+@dataclass(frozen=True)
+class Step:
+    """A window function in three parts.
+
+    ``inside`` is its value over the rows of one slice. ``across`` aggregates each slice and runs
+    over the slices to find what the others contribute. ``combine`` makes one value of the two.
+    """
+
+    inside: Callable[[WindowSpec], Column]
+    across: Callable[[WindowSpec, Column], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
+    backwards: bool = False
+
+
+def previous(value: str) -> Step:
+    """The previous row's value of a non-null column; null on a group's first row."""
+    return Step(F.lag(value).over, lambda slices, place: F.lag(F.max_by(value, place)).over(slices))
+
+
+def following(value: str) -> Step:
+    """The next row's value of a non-null column; null on a group's last row."""
+    return Step(
+        F.lead(value).over, lambda slices, place: F.lead(F.min_by(value, place)).over(slices)
+    )
+
+
+def running_count(condition: Column) -> Step:
+    """The number of rows that meet a condition, up to and including each row."""
+    return Step(
+        lambda rows: F.count_if(condition).over(_so_far(rows)),
+        lambda slices, _: F.sum(F.count_if(condition)).over(_earlier(slices)),
+        lambda inside, carried: inside + F.zeroifnull(carried),
+    )
+
+
+def running_max(value: Column) -> Step:
+    """The greatest non-null value up to and including each row."""
+    return Step(
+        lambda rows: F.max(value).over(_so_far(rows)),
+        lambda slices, _: F.max(F.max(value)).over(_earlier(slices)),
+        F.greatest,
+    )
+
+
+def upcoming_min(value: Column) -> Step:
+    """The smallest non-null value from each row onwards."""
+    return Step(
+        lambda rows: F.min(value).over(_so_far(rows)),
+        lambda slices, _: F.min(F.min(value)).over(_earlier(slices)),
+        F.least,
+        backwards=True,
+    )
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], place: Column) -> tuple[DataFrame, int]:

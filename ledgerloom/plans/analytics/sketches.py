@@ -18,7 +18,7 @@ REGISTER_BITS = 14
 
 # A frequent-items sketch that tracks k items is off by at most 3.5 / k of all rows.
 _ERROR_FACTOR = 3.5
-_SKETCH_GROUPS = 256
+_TASKS_PER_MERGE = 1_000
 
 _METRIC = ["statement_type", "metric_name"]
 _MONTHLY_SKETCHES = (
@@ -70,7 +70,7 @@ def heavy_companies(staged: DataFrame, share: float = 0.002) -> DataFrame:
     """
     tracked = math.ceil(_ERROR_FACTOR * 8 / share)
     reported = math.ceil(2 / share)
-    sketches = staged.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+    sketches = staged.groupBy(F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)).agg(
         F.expr(f"approx_top_k_accumulate(company_id, {tracked})").alias("sketch"),
         F.count("*").alias("rows"),
     )

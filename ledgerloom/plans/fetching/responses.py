@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ordering import OrderedGroups
+from ledgerloom.operators.ordering import OrderedGroups, previous, running_count
 from ledgerloom.operators.responses import (
     apply_retry_rule,
     classify,
@@ -35,8 +35,8 @@ def unchanged_sequences(payloads: DataFrame) -> DataFrame:
     kept = statement_payloads(payloads).where(loadable())
     return (
         _histories(delivered_once(kept, *_STATEMENT, "fetched_at", digest))
-        .previous("previous_digest", "digest")
-        .running_count("sequence", ~F.col("digest").eqNullSafe(F.col("previous_digest")))
+        .with_columns(previous_digest=previous("digest"))
+        .with_columns(sequence=running_count(~F.equal_null("digest", "previous_digest")))
         .rows.groupBy(*_STATEMENT, "sequence")
         .agg(
             F.min(F.struct(*_ARRIVAL))["response_id"].alias("response_id"),
@@ -65,7 +65,7 @@ def streaks_of_failure(payloads: DataFrame, shortest: int = 2) -> DataFrame:
     success = F.col("loadable")
     counted = _histories(
         delivered_once(statement_payloads(payloads), *_STATEMENT, "fetched_at", loadable())
-    ).running_count("successes", success)
+    ).with_columns(successes=running_count(success))
     # Counting only earlier successes puts a streak in one group with the success that ends it.
     streak = (F.col("successes") - success.cast("int")).alias("streak")
     first = F.min(F.struct(*_ARRIVAL))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ordering import OrderedGroups
+from ledgerloom.operators.ordering import OrderedGroups, previous, running_count, running_max
 from ledgerloom.operators.responses import delivered_once, has_all_statements, loadable
 from ledgerloom.schemas import STATEMENT_TYPES
 from ledgerloom.sources.scratch import materialize
@@ -54,7 +54,7 @@ def last_successes(runs: DataFrame) -> DataFrame:
     succeeded = runs.where((F.col("exit_code") == 0) & F.col("finished_at").isNotNull())
     finishes = (
         OrderedGroups.of(succeeded, ["account"], ["finished_at", "run_id"])
-        .previous("finished_before", "finished_at")
+        .with_columns(finished_before=previous("finished_at"))
         .rows.select(
             "account",
             "run_id",
@@ -74,7 +74,7 @@ def last_successes(runs: DataFrame) -> DataFrame:
     )
     return (
         OrderedGroups.of(timeline, ["account"], ["time", "is_start", "run_id"])
-        .running_max("latest", F.col("success"))
+        .with_columns(latest=running_max(F.col("success")))
         .rows.where("is_start")
         .select("run_id", finished.alias("last_success_at"))
     )
@@ -93,8 +93,7 @@ def quota_usage(
     )
     days = (
         OrderedGroups.of(calls, day, ["fetched_at", "response_id"])
-        .previous("previous_at", "fetched_at")
-        .running_count("call", F.lit(True))
+        .with_columns(previous_at=previous("fetched_at"), call=running_count(F.lit(True)))
         .rows.groupBy(*day)
         .agg(
             F.count("*").alias("calls"),

@@ -5,13 +5,14 @@ Whatever was committed before a stop is simply not staged again, so loads need n
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.facts import first_per_key, unstored
-from ledgerloom.operators.joins import touched_by, with_company_id
+from ledgerloom.operators.joins import ids_of, touched_by, with_company_id
 from ledgerloom.operators.ordering import number_written_rows
 from ledgerloom.operators.responses import report_facts
 from ledgerloom.sources.store import Store, Table
@@ -25,32 +26,37 @@ _SKIPPED = (
 )
 
 
-def stage_new_facts(
+def new_facts(
     store: Store, offered: DataFrame, precedence: Sequence[str], companies: DataFrame
-) -> int:
-    """Stage the first offered value of each fact key that the store lacks; return how many.
+) -> DataFrame:
+    """The first offered value, by ``precedence``, of each fact key that the store lacks.
 
     ``companies`` holds at least the offered ``company_id`` values. A small load is compared with
-    those companies' facts only, so that its cost doesn't grow with the store.
+    those companies' facts only, so that it doesn't shuffle the whole store.
     """
     stored = touched_by(store.facts.read(), companies, "company_id", exact=False)
-    return store.staging.replace(unstored(first_per_key(offered, precedence), stored))
+    return unstored(first_per_key(offered, precedence), stored)
 
 
-def stage_reports(store: Store, reports: DataFrame) -> int:
-    """Stage the new facts of reports: the earliest response wins, then the earlier report."""
-    known = with_company_id(reports, store.companies.read())
-    return stage_new_facts(store, report_facts(known), ["response_id", "report_position"], known)
+def stage_reports(store: Store, reports: DataFrame, companies: DataFrame) -> int:
+    """Stage the new facts of reports that have a ``company_id``, and return their number.
+
+    The earliest response wins, then the earlier listed report.
+    """
+    precedence = ["response_id", "report_position"]
+    return store.staging.replace(new_facts(store, report_facts(reports), precedence, companies))
 
 
 def commit_staging_in_parts(store: Store, staged: int, parts: int) -> Iterator[int]:
     """Append the ``staged`` facts under fresh ids in equal parts, yielding the size of each."""
     if staged == 0:
         return
-    numbered = number_written_rows(store.staging.read(), "place")
-    facts = numbered.withColumn("id", F.col("place") + store.highest_fact_id())
-    for part in range(min(parts, staged)):
-        yield store.facts.append(facts.where((F.col("place") - 1) % parts == part))
+    last_id, place = store.highest_fact_id(), F.col("place")
+    facts = number_written_rows(store.staging.read(), "place").withColumn("id", place + last_id)
+    size = math.ceil(staged / parts)
+    for done in range(0, staged, size):
+        part = facts.where(place.between(done + 1, done + size))
+        yield store.facts.append(part, label=str(last_id + staged))
 
 
 def commit_staging(store: Store, staged: int, parts: int = 1) -> int:
@@ -62,7 +68,9 @@ def commit_staging(store: Store, staged: int, parts: int = 1) -> int:
 
 def load_reports(store: Store, reports: DataFrame) -> int:
     """Insert the new facts of registered companies' reports, and return their number."""
-    return commit_staging(store, stage_reports(store, reports))
+    companies = store.companies.read()
+    identified = with_company_id(reports, companies)
+    return commit_staging(store, stage_reports(store, identified, ids_of(reports, companies)))
 
 
 def skipped_table(store: Store) -> Table:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import parse_date
 from ledgerloom.operators.facts import dated, unstored, with_parsed_date
-from ledgerloom.operators.joins import flag_orphans, of_companies, with_company
-from ledgerloom.plans.loading.inserts import commit_staging, stage_new_facts
+from ledgerloom.operators.joins import flag_orphans, of_companies, touched_by, with_company
+from ledgerloom.plans.loading.inserts import commit_staging, new_facts
 from ledgerloom.schemas import FACT_KEY, STAGED_FACTS
 from ledgerloom.sources.store import Store, Table, trial_store
 from ledgerloom.sources.tables import read_table, read_tables
@@ -23,10 +23,11 @@ def rejected_table(store: Store) -> Table:
 
 def rejected_rows(staged: DataFrame, companies: DataFrame) -> DataFrame:
     """The staged rows without a real date or a known company, with the first such ``reason``."""
-    no_date = parse_date(F.col("fiscal_date_ending")).isNull()
-    reason = F.when(no_date, "bad_date").when(F.col("is_orphan"), "unknown_company")
-    judged = flag_orphans(staged, companies).withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull()).drop("is_orphan")
+    has_date = parse_date(F.col("fiscal_date_ending")).isNotNull()
+    unknown = flag_orphans(staged.select("company_id").distinct(), companies).where("is_orphan")
+    undated = staged.where(~has_date).withColumn("reason", F.lit("bad_date"))
+    orphans = touched_by(staged, unknown, "company_id").where(has_date)
+    return undated.unionByName(orphans.withColumn("reason", F.lit("unknown_company")))
 
 
 def append_staged(store: Store, staged: DataFrame) -> int:
@@ -34,8 +35,8 @@ def append_staged(store: Store, staged: DataFrame) -> int:
     companies = store.companies.read()
     rejected = rejected_table(store).insert_absent(rejected_rows(staged, companies))
     log.info("Rejected %d staged rows", rejected)
-    accepted = of_companies(dated(staged), companies)
-    return commit_staging(store, stage_new_facts(store, accepted, ["row_id"], staged))
+    accepted = of_companies(new_facts(store, dated(staged), ["row_id"], staged), companies)
+    return commit_staging(store, store.staging.replace(accepted))
 
 
 def count_load(staged: DataFrame, companies: DataFrame, facts: DataFrame) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.facts import dated, filled, newest_per_key
 from ledgerloom.operators.joins import of_companies, touched_by
-from ledgerloom.operators.ordering import OrderedGroups, number_written_rows
+from ledgerloom.operators.ordering import (
+    OrderedGroups,
+    following,
+    number_written_rows,
+    previous,
+    running_count,
+)
 from ledgerloom.schemas import FACT_KEY, FACT_KEY_COLUMNS
 from ledgerloom.sources.scratch import materialize, scratch_scope
 from ledgerloom.sources.store import Store, Table, trial_store
@@ -39,14 +45,15 @@ def merge_staged(store: Store, staged: DataFrame) -> DataFrame:
 
     Only changed facts are written, and updated ones keep their id. Returns those changes.
     """
-    winners = newest_per_key(of_companies(dated(staged), store.companies.read()))
     stored = touched_by(store.facts.read(), staged, "company_id", exact=False)
-    planned = number_written_rows(materialize(plan_merge(winners, stored)), "place")
-    fact_id = F.coalesce("id", F.col("place") + store.highest_fact_id())
+    wanted = of_companies(plan_merge(newest_per_key(dated(staged)), stored), store.companies.read())
+    planned = number_written_rows(materialize(wanted), "place")
+    last_id = store.highest_fact_id()
+    fact_id = F.coalesce("id", F.col("place") + last_id)
     changes = planned.withColumn("id", fact_id).withColumnRenamed("row_id", "source_id")
     counts = dict(changes.groupBy("merge_action").count().collect())
     if counts:
-        store.facts.upsert(changes)
+        store.facts.upsert(changes, label=str(last_id + sum(counts.values())))
     log.info("Inserted %d facts, updated %d", counts.get("inserted", 0), counts.get("updated", 0))
     return changes.drop("place")
 
@@ -63,10 +70,9 @@ def value_versions(staged: DataFrame) -> DataFrame:
     )
     return (
         OrderedGroups.of(materialize(moments), FACT_KEY, ["valid_from"])
-        .previous("previous_value", "metric_value")
+        .with_columns(previous_value=previous("metric_value"))
         .where(~F.col("metric_value").eqNullSafe(F.col("previous_value")))
-        .following("valid_to", "valid_from")
-        .running_count("version_number", F.lit(True))
+        .with_columns(valid_to=following("valid_from"), version_number=running_count(F.lit(True)))
         .rows.select(
             *FACT_KEY, F.col("version_number").cast("int"), "metric_value", "valid_from", "valid_to"
         )

@@ -7,7 +7,7 @@ from ledgerloom.functions import bodies
 from ledgerloom.functions.arithmetic import change_pct
 from ledgerloom.functions.parsing import is_integer, parse_integer, pinned
 from ledgerloom.operators.expectations import with_expectations
-from ledgerloom.operators.joins import splittable, with_company_id
+from ledgerloom.operators.joins import splittable, with_company, with_company_id
 from ledgerloom.operators.responses import (
     delivered_once,
     distinct_statements,
@@ -123,21 +123,18 @@ def restated_since_stored(payloads: DataFrame, companies: DataFrame, facts: Data
     )
     latest = (
         report_facts(readable_reports(responses))
-        .groupBy(*FACT_KEY, "ticker")
+        .groupBy(*FACT_KEY)
         .agg(F.max(recency).alias("latest"))
     )
     stored, observed = F.col("metric_value"), F.col("latest.metric_value")
-    return (
-        latest.join(facts, FACT_KEY)
-        .where(stored != observed)
-        .select(
-            "ticker",
-            *FACT_KEY[1:],
-            stored.alias("stored_value"),
-            observed.alias("latest_value"),
-            "latest.response_id",
-            change_pct(observed, stored).alias("change_pct"),
-        )
+    restated = latest.join(facts, FACT_KEY).where(stored != observed)
+    return with_company(restated, companies).select(
+        "ticker",
+        *FACT_KEY[1:],
+        stored.alias("stored_value"),
+        observed.alias("latest_value"),
+        "latest.response_id",
+        change_pct(observed, stored).alias("change_pct"),
     )
 
 

@@ -13,24 +13,28 @@ from ledgerloom.sources.tables import read_tables
 
 def constraint_breaches(staged: DataFrame, companies: DataFrame) -> DataFrame:
     """The batches with bad dates, unknown companies or a fact key that occurs twice in them."""
-    per_key = (
-        flag_orphans(with_parsed_date(staged), companies)
-        .groupBy("batch_id", *FACT_KEY, "is_orphan")
+    has_date = F.col("fiscal_date_ending").isNotNull()
+    per_company = (
+        with_parsed_date(staged)
+        .groupBy("batch_id", *FACT_KEY)
         .agg(
             F.count("*").alias("rows"),
             (F.min("metric_value") != F.max("metric_value")).alias("conflicting"),
         )
-    )
-    has_date = F.col("fiscal_date_ending").isNotNull()
-    return (
-        per_key.groupBy("batch_id")
+        .groupBy("batch_id", "company_id")
         .agg(
             F.sum("rows").alias("staged"),
             sum_if(~has_date, "rows").alias("bad_dates"),
-            sum_if(F.col("is_orphan"), "rows").alias("orphans"),
             F.count_if(has_date & (F.col("rows") > 1)).alias("repeated_keys"),
             F.count_if(has_date & F.col("conflicting")).alias("conflicting_keys"),
         )
+    )
+    counts = ["staged", "bad_dates", "orphans", "repeated_keys", "conflicting_keys"]
+    return (
+        flag_orphans(per_company, companies)
+        .withColumn("orphans", F.when(F.col("is_orphan"), F.col("staged")).otherwise(0))
+        .groupBy("batch_id")
+        .agg(*[F.sum(name).alias(name) for name in counts])
         .where(F.greatest("bad_dates", "orphans", "repeated_keys") > 0)
     )
 

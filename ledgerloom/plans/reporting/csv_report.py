@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.kpis import format_report, with_kpis
-from ledgerloom.operators.ordering import OrderedGroups, number_rows
+from ledgerloom.operators.ordering import OrderedGroups, number_rows, previous
 from ledgerloom.operators.statements import pivot_mean
 from ledgerloom.schemas import NAMED_PERIOD
 from ledgerloom.sources.long_csv import complete_lines, read_long_csv
@@ -21,7 +21,7 @@ def kpis_of_long_rows(long_rows: DataFrame) -> DataFrame:
     """The measures and KPIs per ticker, name and date. Growth follows the date, then the name."""
     wide = materialize(pivot_mean(long_rows, NAMED_PERIOD))
     history = OrderedGroups.of(wide, ["ticker"], _TICKER_ORDER)
-    lagged = history.previous("previous_revenue", "total_revenue").rows
+    lagged = history.with_columns(previous_revenue=previous("total_revenue")).rows
     return with_kpis(lagged, F.col("previous_revenue")).drop("previous_revenue")
 
 

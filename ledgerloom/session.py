@@ -11,6 +11,9 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept for a few hundred groups, which is no reason to sort the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A job is one session, and its steps and micro-batches can share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -99,9 +99,9 @@ class Table:
         """Make the rows the table's whole content, and return their number."""
         return self._write(rows, versions.FULL, label)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, label: str = "") -> int:
         """Add rows whose keys are known to be new, and return their number."""
-        return self._write(rows, versions.ADDED)
+        return self._write(rows, versions.ADDED, label)
 
     def insert_absent(self, rows: DataFrame) -> int:
         """Add the rows whose key the table lacks, and return their number. Nulls are equal.
@@ -180,7 +180,13 @@ class Store:
         self.facts.create()
 
     def highest_fact_id(self) -> int:
-        """The highest id given to a fact so far. Archived facts keep theirs."""
+        """The highest id given to a fact so far, whether live or archived.
+
+        Loads leave it as the label of their write, which spares the next one a scan of all ids.
+        """
+        noted = self.facts.label()
+        if noted:
+            return int(noted)
         return highest_id(self.facts.read().unionByName(self.archived_facts.read()))
 
     def _main_table(self, name: str, schema: str) -> Table:

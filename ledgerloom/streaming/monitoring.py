@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.bodies import is_loadable, is_throttled
 from ledgerloom.operators.joins import touched_by
-from ledgerloom.operators.ordering import OrderedGroups
+from ledgerloom.operators.ordering import OrderedGroups, upcoming_min
 from ledgerloom.operators.responses import delivered_once, loadable, statement_payloads
 from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, INCOME_STATEMENT, REQUEST_KEY
 from ledgerloom.sources.scratch import materialize
@@ -114,7 +114,7 @@ def match_retries(calls: DataFrame, window: timedelta = RETRY_WINDOW) -> DataFra
     outcome = F.when(retry.isNull(), "owed").when(retry["loadable"], "recovered")
     return (
         OrderedGroups.of(calls, REQUEST_KEY, ["fetched_at", "attempt", "response_id"])
-        .upcoming_min("next", as_retry)
+        .with_columns(next=upcoming_min(as_retry))
         .rows.where(F.col("attempt") == 1)
         .select(
             "response_id",

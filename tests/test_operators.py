@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import joins
 from ledgerloom.operators.components import component_roots
-from ledgerloom.operators.ordering import OrderedGroups, number_rows
+from ledgerloom.operators.ordering import (
+    OrderedGroups,
+    following,
+    number_rows,
+    previous,
+    running_count,
+    running_max,
+    upcoming_min,
+)
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import small_table
 from tests.support import plan_of, rows_of, settings
@@ -33,13 +41,13 @@ def test_a_hot_group_is_cut_into_small_slices(events):
     assert max(size for (size,) in rows_of(slices, "count")) < 6_000 / 10
 
 
-def test_sliced_windows_equal_plain_windows(events):
+@pytest.mark.parametrize("shuffle_width", ["8", "5000"])
+def test_sliced_windows_equal_plain_windows(spark, events, shuffle_width):
     value = F.col("value")
-    sliced = (
-        OrderedGroups.of(events, ["key"], ["time"])
-        .previous("previous", "value")
-        .running_count("rises", value > F.col("previous"))
-    )
+    with settings(spark, {"spark.sql.shuffle.partitions": shuffle_width}):
+        groups = OrderedGroups.of(events, ["key"], ["time"])
+    sliced = groups.with_columns(previous=previous("value"))
+    sliced = sliced.with_columns(rises=running_count(value > F.col("previous")))
     window = Window.partitionBy("key").orderBy("time")
     plain = events.withColumn("previous", F.lag(value).over(window))
     plain = plain.withColumn("rises", F.count_if(value > F.col("previous")).over(window))
@@ -52,13 +60,16 @@ def test_values_are_carried_across_slices_that_have_none(events):
     groups = OrderedGroups.of(events, ["key"], ["time"])
     window = Window.partitionBy("key").orderBy("time")
     pairs = [
-        (groups.running_max("x", rare), events.withColumn("x", F.max(rare).over(window))),
         (
-            groups.upcoming_min("x", rare),
+            groups.with_columns(x=running_max(rare)),
+            events.withColumn("x", F.max(rare).over(window)),
+        ),
+        (
+            groups.with_columns(x=upcoming_min(rare)),
             events.withColumn("x", F.min(rare).over(window.orderBy(F.desc("time")))),
         ),
         (
-            groups.where(is_rare).following("x", "time"),
+            groups.where(is_rare).with_columns(x=following("time")),
             events.where(is_rare).withColumn("x", F.lead("time").over(window)),
         ),
     ]
