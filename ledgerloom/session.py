@@ -11,6 +11,11 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept for a few hundred groups, which is no reason to sort the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Streams remember every key, however late its next row, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job is one session, and its steps and micro-batches can share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

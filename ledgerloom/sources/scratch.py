@@ -21,6 +21,7 @@ _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", de
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a one-machine session may leave it unset."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    configured = configured or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     master = spark.conf.get("spark.master")

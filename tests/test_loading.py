@@ -9,7 +9,7 @@ from ledgerloom.plans.loading.ingest import backfill_history, ingest
 from ledgerloom.plans.loading.inserts import skipped_table
 from ledgerloom.plans.loading.staged import append_staged, rejected_table
 from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, INCOME_STATEMENT, OVERVIEW
-from ledgerloom.sources.database import embedded_database
+from ledgerloom.sources.database import Database, embedded_database
 from tests.awkward import THROTTLED
 from tests.support import (
     report,
@@ -130,8 +130,10 @@ def test_quarantined_reports_load_nothing_until_they_are_released(store, table):
     assert stored_values(store) == [(1, "totalRevenue", 8), (1, "totalRevenue", 10)]
 
 
-def test_the_database_takes_each_exact_key_once(spark, table):
-    companies = table("companies", [(1, "AAA", None, None)] * 2)
+def test_the_database_takes_each_exact_key_once_even_if_tasks_run_twice(spark, table, monkeypatch):
+    append = Database.append
+    monkeypatch.setattr(Database, "append", lambda *call: [append(*call), append(*call)])
+    companies = table("companies", [(1, "AAA", None, None)])
     first = [staged_row(1, 1, metric="m"), staged_row(2, 2, metric="m ")]
     second = [staged_row(3, 3, metric="m"), staged_row(4, 4, metric="M")]
     with embedded_database(spark) as target:
@@ -142,5 +144,5 @@ def test_the_database_takes_each_exact_key_once(spark, table):
         assert rows_of(held, "metric_name", "metric_value", "fiscal_date_ending") == [
             (name, value, year_end(2024)) for name, value in [("M", 4), ("m", 1), ("m ", 2)]
         ]
-        with pytest.raises(Exception, match="duplicate key"):
-            target.execute("UPDATE financial_statements SET metric_name = 'm'")
+        with pytest.raises(Exception, match="duplicate key"), target.transaction() as execute:
+            execute("UPDATE financial_statements SET metric_name = 'm'")

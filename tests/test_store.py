@@ -86,8 +86,10 @@ def test_a_scope_frees_its_own_scratch_space_only(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
+    session = mock.Mock(conf={"spark.master": "yarn"})
+    session.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(mock.Mock(conf={"spark.master": "yarn"}))
+        shared_folder(session)
 
 
 def test_any_text_survives_the_export(spark, tmp_path):
