@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.parsing import json_object, let, parse_integer
+from ledgerloom.functions.evaluation import let
+from ledgerloom.functions.parsing import json_object, parse_integer
 
 # Keys and phrases of the provider's response format.
 REPORTS_KEY = "annualReports"

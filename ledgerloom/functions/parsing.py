@@ -1,10 +1,10 @@
 """Strict parsers for text from outside. Whatever doesn't parse becomes null."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.evaluation import let
+
 _INTEGER = r"^[+-]?[0-9]+\z"
 _PADDED_INTEGER = r"^ *[+-]?[0-9]+ *\z"
 _DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -19,20 +19,6 @@ _STRICT_JSON = {
 }
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly ``value`` once per row, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def pinned(**columns: Column) -> Column:
-    """Select costly columns so that each is computed once per row.
-
-    Spark copies a plain column's expression into every filter that uses it, but can't push a
-    filter below a generator.
-    """
-    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
-
-
 def is_integer(text: Column, padded: bool = False) -> Column:
     """Whether the text is an optional sign and ASCII digits; ``padded`` allows outer spaces."""
     return text.rlike(_PADDED_INTEGER if padded else _INTEGER)

@@ -6,7 +6,7 @@ a factor of 1,000 stands out at any size. The model learns for each metric where
 lies across all companies, and how far it usually moves from one period to the next.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.facts import filled
@@ -16,7 +16,7 @@ from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table
 
 # Scores are in robust standard deviations. Accounts have heavy tails, hence the high bar.
-REVIEW_SCORE = 12.0
+REVIEW_SCORE = 8.0
 # No metric is taken to vary by less than this, or a constant one would make any change infinite.
 MIN_SPREAD = 0.05
 
@@ -33,16 +33,22 @@ def fact_levels(facts: DataFrame) -> DataFrame:
     Taking the closest keeps a wrong value from casting suspicion on its neighbours.
     """
     complete = facts.where(filled(*FACT_KEY, "metric_value"))
-    value, level = F.col("metric_value").cast("double"), F.col("level")
+    value = F.col("metric_value").cast("double")
     sizes = complete.groupBy("company_id").agg(F.exp(F.avg(F.log(F.abs(value)))).alias("size"))
-    # Spark's asinh turns large negative numbers into minus infinity, so the sign is kept apart.
-    magnitude = F.asinh(F.abs(value) / F.coalesce("size", F.lit(1.0)))
     series = Window.partitionBy("company_id", *_METRIC).orderBy("fiscal_date_ending")
-    steps = [F.abs(level - F.lag(level, offset).over(series)) for offset in (-2, -1, 1, 2)]
+    nearby = {f"nearby_{lag + 2}": F.lag(value, lag).over(series) for lag in (-2, -1, 1, 2)}
+
+    def level_of(amount: Column) -> Column:
+        # Spark's asinh turns large negative numbers into minus infinity, so the sign is kept apart.
+        return F.signum(amount) * F.asinh(F.abs(amount) / F.coalesce("size", F.lit(1.0)))
+
+    step = F.least(*[F.abs(F.col("level") - level_of(F.col(name))) for name in nearby])
     return (
-        complete.join(splittable(sizes), "company_id")
-        .withColumn("level", (F.signum(value) * magnitude).cast("float"))
-        .select(*FACT_KEY, "metric_value", "level", F.least(*steps).alias("step"))
+        complete.withColumns(nearby)
+        .join(splittable(sizes), "company_id")
+        .withColumn("level", level_of(value))
+        .withColumn("step", step.cast("float"))
+        .select(*FACT_KEY, "metric_value", F.col("level").cast("float"), "step")
     )
 
 

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.parsing import pinned
+from ledgerloom.functions.evaluation import pinned
 from ledgerloom.session import shuffle_width
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import small_table
@@ -38,7 +38,7 @@ def number_written_rows(scan: DataFrame, name: str) -> DataFrame:
     files = sorted(sizes, key=lambda file: (len(file), file))
     firsts = accumulate((sizes[file] for file in files), initial=1)
     offsets = small_table(scan.sparkSession, zip(files, firsts), "_file STRING, _first BIGINT")
-    numbered = located.join(F.broadcast(offsets), "_file")
+    numbered = located.join(offsets, "_file")
     return numbered.select(*scan.columns, (F.col("_first") + F.col(name)).alias(name))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import bodies
-from ledgerloom.functions.parsing import is_integer, let, parse_date
+from ledgerloom.functions.evaluation import let
+from ledgerloom.functions.parsing import is_integer, parse_date
 from ledgerloom.schemas import REQUEST_KEY, STATEMENT_TYPES
 
 # How many of a response's newest reports a regular load keeps.

@@ -56,8 +56,9 @@ def response_archive(store: Store) -> Table:
 @scratch_scope()
 def archive_changed_responses(store: Store, payloads: DataFrame) -> int:
     """Rebuild the archive from the landed responses, and return how many of them it keeps."""
-    firsts = payloads.join(materialize(unchanged_sequences(payloads)), "response_id")
-    return response_archive(store).replace(firsts.distinct())
+    responses = statement_payloads(payloads).dropDuplicates(["response_id"])
+    firsts = responses.join(unchanged_sequences(payloads), "response_id")
+    return response_archive(store).replace(firsts)
 
 
 def streaks_of_failure(payloads: DataFrame, shortest: int = 2) -> DataFrame:

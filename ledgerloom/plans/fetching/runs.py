@@ -87,9 +87,9 @@ def quota_usage(
     day = ["account", "call_date"]
     time = F.col("fetched_at")
     calls = materialize(
-        payloads.join(runs, "run_id")
+        delivered_once(payloads, "run_id", "fetched_at")
+        .join(runs, "run_id")
         .select("account", F.to_date(time).alias("call_date"), "fetched_at", "response_id")
-        .distinct()
     )
     days = (
         OrderedGroups.of(calls, day, ["fetched_at", "response_id"])

@@ -32,9 +32,10 @@ def new_facts(
     """The first offered value, by ``precedence``, of each fact key that the store lacks.
 
     ``companies`` holds at least the offered ``company_id`` values. A small load is compared with
-    those companies' facts only, so that it doesn't shuffle the whole store.
+    those companies' facts only, so that it doesn't shuffle the whole store. Archived facts count
+    as stored.
     """
-    stored = touched_by(store.facts.read(), companies, "company_id", exact=False)
+    stored = touched_by(store.all_facts(), companies, "company_id", exact=False)
     return unstored(first_per_key(offered, precedence), stored)
 
 
@@ -49,6 +50,8 @@ def stage_reports(store: Store, reports: DataFrame, companies: DataFrame) -> int
 
 def commit_staging_in_parts(store: Store, staged: int, parts: int) -> Iterator[int]:
     """Append the ``staged`` facts under fresh ids in equal parts, yielding the size of each."""
+    if parts < 1:
+        raise ValueError(f"A load needs at least one commit, not {parts}")
     if staged == 0:
         return
     last_id, place = store.highest_fact_id(), F.col("place")

@@ -13,7 +13,8 @@ from ledgerloom.functions.bodies import (
     is_empty_value,
     report_integer,
 )
-from ledgerloom.functions.parsing import parse_date, pinned
+from ledgerloom.functions.evaluation import pinned
+from ledgerloom.functions.parsing import parse_date
 from ledgerloom.functions.rules import broken_rules, business_rules
 from ledgerloom.operators.expectations import with_expectations
 from ledgerloom.operators.responses import LATEST_REPORTS, distinct_statements, split_reports

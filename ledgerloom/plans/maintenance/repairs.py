@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.bodies import overview_name
-from ledgerloom.functions.parsing import let
+from ledgerloom.functions.evaluation import let
 from ledgerloom.operators.joins import splittable
 from ledgerloom.schemas import FACT_KEY, MEASURES, OVERVIEW
 from ledgerloom.sources.scratch import materialize

@@ -20,15 +20,15 @@ def compare_with_store(lines: DataFrame, companies: DataFrame, facts: DataFrame)
     """
     metric = [*PERIOD_KEY, "metric_name"]
     value = [*metric, "metric_value"]
-    rows = with_company_id(complete_lines(lines), companies, "left")
-    rows = materialize(rows.select("file_id", "ticker", *value))
-    dates = rows.groupBy(*_IN_FILE, "fiscal_date_ending").agg(F.count("*").alias("lines"))
+    distinct = complete_lines(lines).groupBy("file_id", "ticker", *value[1:]).count()
+    rows = materialize(with_company_id(distinct, companies, "left"))
+    dates = rows.groupBy(*_IN_FILE, "fiscal_date_ending").agg(F.sum("count").alias("lines"))
     stored_dates = facts.select(*PERIOD_KEY).dropna().distinct().withColumn("held", F.lit(1))
     periods = stored_dates.groupBy("company_id").agg(F.count("*").alias("periods"))
 
     def lines_agreeing_on(key: list[str], name: str) -> DataFrame:
         agreeing = rows.join(facts, key, "left_semi")
-        return agreeing.groupBy("file_id", "ticker").agg(F.count("*").alias(name))
+        return agreeing.groupBy("file_id", "ticker").agg(F.sum("count").alias(name))
 
     return (
         dates.join(splittable(stored_dates), PERIOD_KEY, "left")

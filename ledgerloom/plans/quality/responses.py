@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import bodies
 from ledgerloom.functions.arithmetic import change_pct
-from ledgerloom.functions.parsing import is_integer, parse_integer, pinned
+from ledgerloom.functions.evaluation import pinned
+from ledgerloom.functions.parsing import is_integer, parse_integer
 from ledgerloom.operators.expectations import with_expectations
 from ledgerloom.operators.joins import splittable, with_company, with_company_id
 from ledgerloom.operators.responses import (

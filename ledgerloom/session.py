@@ -33,4 +33,5 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that share a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return int(adaptive_width or spark.conf.get("spark.sql.shuffle.partitions"))

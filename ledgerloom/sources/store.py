@@ -179,15 +179,17 @@ class Store:
         self.companies.create()
         self.facts.create()
 
+    def all_facts(self) -> DataFrame:
+        """The live and the archived facts together."""
+        return self.facts.read().unionByName(self.archived_facts.read())
+
     def highest_fact_id(self) -> int:
         """The highest id given to a fact so far, whether live or archived.
 
         Loads leave it as the label of their write, which spares the next one a scan of all ids.
         """
         noted = self.facts.label()
-        if noted:
-            return int(noted)
-        return highest_id(self.facts.read().unionByName(self.archived_facts.read()))
+        return int(noted) if noted else highest_id(self.all_facts())
 
     def _main_table(self, name: str, schema: str) -> Table:
         base = table_location(self.base_dir, name) if self.base_dir else None

@@ -10,18 +10,16 @@ from ledgerloom.sources.tables import INPUT_SCHEMAS, small_table
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session, in a zone with daylight saving time so that any use of the zone shows."""
-    # Tests are short, so the JVM's optimizing compiler would cost more time than it saves.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", QUICK_JVM)
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
     session = build_session(
         "tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -45,7 +45,8 @@ def test_archiving_survives_a_stop_between_its_two_writes(store, table):
     assert rows_of(store.facts.read(), "id") == [(1,), (2,), (3,)]
     assert rows_of(store.archived_facts.read(), "id") == [(4,), (5,)]
 
-    append_staged(store, table("staged_facts", [staged_row(1, 1, metric="new")]))
+    new_and_archived = [staged_row(1, 1, metric="new"), staged_row(2, 2, date="2020-12-31")]
+    assert append_staged(store, table("staged_facts", new_and_archived)) == 1
     assert rows_of(store.facts.read(), "id")[-1] == (6,)
 
 

@@ -97,7 +97,7 @@ def test_the_kpi_table_recomputes_only_companies_that_gained_facts(filled_store,
 def test_publishing_over_an_older_summary_leaves_one_row_per_ticker(filled_store, table):
     kpi_tables.publish_summary(filled_store)
     append_staged(filled_store, table("staged_facts", [staged_row(1, 30, 2, "2025-12-31")]))
-    kpi_tables.publish_summary(filled_store)
+    assert [kpi_tables.publish_summary(filled_store) for _ in range(2)] == [1, 0]
     summary = kpi_tables.summary_table(filled_store).read()
     assert rows_of(summary, "ticker", "revenue_yoy_growth_pct") == [("AAA", 25.0), ("BBB", 200.0)]
 

@@ -102,6 +102,13 @@ def test_any_text_survives_the_export(spark, tmp_path):
     assert rows_of(read_long_csv(spark, str(tmp_path))) == rows_of(expected)
 
 
+def test_a_stopped_export_is_never_read(spark, tmp_path):
+    location = str(tmp_path / "export")
+    with stop_before_commit("export"):
+        write_export(small_table(spark, [("A", "A", date.min, "m", 1)], LONG_ROWS), location)
+    assert rows_of(read_long_csv(spark, location)) == []
+
+
 def test_the_export_is_plain_csv_with_a_header(spark, tmp_path):
     row = ("AAA", 'A "B", Inc.', date(2024, 1, 2), "", None)
     write_export(small_table(spark, [row], LONG_ROWS), str(tmp_path))
