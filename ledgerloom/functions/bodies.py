@@ -61,6 +61,12 @@ def overview_name(body: Column) -> Column:
     return json_object(body, f"{NAME_KEY}: VARIANT")[NAME_KEY]
 
 
+def last_value(report: Column, key: str) -> Column:
+    """The last value of a key that may be repeated; null if it is absent."""
+    values = F.map_values(F.map_filter(report, lambda name, _: name == key))
+    return F.try_element_at(values, F.lit(-1))
+
+
 def last_value_wins(report: Column) -> Column:
     """The report with only the last value of a repeated key; ``from_json`` keeps them all."""
     keys = F.map_keys(report)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly ``value`` once per row, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+    """Evaluate a costly ``value`` once per row, however often ``use`` refers to it.
+
+    A fold over no elements hands its start value to its last step without copying it.
+    """
+    return F.aggregate(F.array(), value, lambda start, _: start, use)
 
 
 def pinned(**columns: Column) -> Column:

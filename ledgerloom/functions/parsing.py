@@ -39,18 +39,15 @@ def parse_date(text: Column) -> Column:
     return F.when(has_date_shape(text), text.try_cast("date"))
 
 
-def split_csv(line: Column, fields: int) -> Column:
-    """The raw fields of one RFC 4180 record; null if it has another number or broken quotes.
+def split_csv(line: Column) -> Column:
+    """The raw fields of one RFC 4180 record; null if its quotes are broken.
 
     ``from_csv`` repairs broken quotes and hides the number of fields, and a file that was edited
     by hand needs both checked.
     """
-    well_formed = line.rlike("^" + ",".join([_CSV_FIELD] * fields) + r"\z")
+    well_formed = line.rlike(rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), F.when(well_formed, quoted)).when(
-        commas == fields - 1, F.split(line, ",")
-    )
+    return F.when(line.contains('"'), F.when(well_formed, quoted)).otherwise(F.split(line, ","))
 
 
 def csv_text(field: Column) -> Column:

@@ -25,10 +25,10 @@ log = logging.getLogger(__name__)
 CLUSTERS = 8
 # The histogram that seeds are drawn from has this many steps per feature.
 GRID_STEPS = 10
-SEED_TRIALS = 24
+SEED_TRIALS = 12
 MAX_PASSES = 50
 # Centres have settled once none moves further than this, on features that run from 0 to 1.
-TOLERANCE = 1e-3
+TOLERANCE = 3e-3
 
 # Each feature's numerator and divisor.
 FEATURES = {

@@ -81,18 +81,15 @@ def stack_kpis(kpis: DataFrame, keep: Sequence[str], names: Sequence[str] = KPIS
 
 def format_report(kpis: DataFrame) -> DataFrame:
     """The report in long form: one formatted cell per company, period and KPI."""
-    return stack_kpis(kpis, ["ticker", "company_name", "fiscal_date_ending"]).select(
-        "ticker",
-        "company_name",
-        period_label(F.col("fiscal_date_ending")).alias("period_label"),
-        "kpi",
-        format_kpi(F.col("kpi"), F.col("kpi_value")).alias("formatted"),
-    )
+    labels = ["ticker", "company_name", "period_label"]
+    labelled = kpis.withColumn("period_label", period_label(F.col("fiscal_date_ending")))
+    formatted = format_kpi(F.col("kpi"), F.col("kpi_value")).alias("formatted")
+    return stack_kpis(labelled, labels).select(*labels, "kpi", formatted)
 
 
 def kpi_position() -> Column:
     """The place of a ``kpi`` in a report, from 1."""
-    return F.array_position(F.lit(KPIS), F.col("kpi")).cast("int")
+    return F.coalesce(*[F.when(F.col("kpi") == kpi, place) for place, kpi in enumerate(KPIS, 1)])
 
 
 def periods_across(report: DataFrame) -> DataFrame:

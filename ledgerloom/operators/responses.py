@@ -109,12 +109,12 @@ def split_reports(responses: DataFrame, latest: int | None = None) -> DataFrame:
     """
     body = F.col("body")
 
-    def place(report: Column, index: Column) -> Column:
-        return F.struct((index + 1).alias("report_position"), report.alias("report"))
-
     def unfold(reports: Column) -> Column:
-        placed = F.transform(F.transform(reports, bodies.last_value_wins), place)
-        kept = placed if latest is None else let(placed, lambda each: _newest(each, latest))
+        def numbered(index: Column) -> Column:
+            report = bodies.last_value_wins(reports[index])
+            return F.struct((index + 1).alias("report_position"), report.alias("report"))
+
+        kept = F.transform(_kept_indexes(reports, latest), numbered)
         return F.coalesce(kept, F.array(F.lit(None)))
 
     unreadable = F.col("report").isNull()
@@ -126,13 +126,16 @@ def split_reports(responses: DataFrame, latest: int | None = None) -> DataFrame:
     )
 
 
-def _newest(placed: Column, count: int) -> Column:
-    def sort_key(item: Column) -> Column:
-        date = item["report"][bodies.DATE_KEY]
-        return F.struct(date.alias("date"), (-item["report_position"]).alias("earliness"))
+def _kept_indexes(reports: Column, latest: int | None) -> Column:
+    if latest is None:
+        return F.transform(reports, lambda _, index: index)
+
+    def sort_key(report: Column, index: Column) -> Column:
+        date = bodies.last_value(report, bodies.DATE_KEY)
+        return F.struct(date.alias("date"), (-index).alias("earliness"))
 
-    best = F.slice(F.sort_array(F.transform(placed, sort_key), asc=False), 1, count)
-    return F.transform(best, lambda key: F.element_at(placed, -key["earliness"]))
+    best = F.slice(F.sort_array(F.transform(reports, sort_key), asc=False), 1, latest)
+    return F.transform(best, lambda key: -key["earliness"])
 
 
 def readable_reports(responses: DataFrame, latest: int | None = None) -> DataFrame:

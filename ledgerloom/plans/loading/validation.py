@@ -17,7 +17,7 @@ from ledgerloom.functions.evaluation import pinned
 from ledgerloom.functions.parsing import parse_date
 from ledgerloom.functions.rules import broken_rules, business_rules
 from ledgerloom.operators.expectations import with_expectations
-from ledgerloom.operators.responses import LATEST_REPORTS, distinct_statements, split_reports
+from ledgerloom.operators.responses import LATEST_REPORTS, split_reports, statement_payloads
 from ledgerloom.operators.tickers import distinct_tickers
 from ledgerloom.plans.loading.companies import register_tickers
 from ledgerloom.plans.loading.inserts import load_reports, record_skips
@@ -81,19 +81,20 @@ def ingest_validated(
     store: Store, payloads: DataFrame, expected_fields: DataFrame, latest: int = LATEST_REPORTS
 ) -> ValidatedLoad:
     """Quarantine the failing reports of all responses, and insert the new facts of the others."""
-    responses = distinct_statements(payloads)
+    responses = statement_payloads(payloads)
     checked = materialize(with_reasons(split_reports(responses, latest), expected_fields))
     record_skips(store, checked.where(F.col("report").isNull()))
 
     reports = checked.where(F.col("report").isNotNull())
     failed = F.col("reasons").isNotNull()
-    failing = reports.where(failed).withColumn("content", F.to_json("report"))
+    content = F.to_json("report").alias("content")
+    failing = reports.where(failed).select(*_REPORT, "reasons", content).distinct()
     quarantined = quarantine_table(store).insert_absent(failing)
     log.info("Quarantined %d reports", quarantined)
 
     register_tickers(store, distinct_tickers(checked, "response_id"), payloads)
     inserted = load_reports(store, reports.where(~failed))
-    verdicts = reports.select(*_REPORT, failed.alias("quarantined"), "reasons")
+    verdicts = reports.select(*_REPORT, failed.alias("quarantined"), "reasons").distinct()
     return ValidatedLoad(inserted, quarantined, verdicts)
 
 

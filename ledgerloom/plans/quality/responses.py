@@ -22,8 +22,11 @@ from ledgerloom.sources.tables import read_table, read_tables
 
 
 def field_problems(payloads: DataFrame, expected_fields: DataFrame) -> DataFrame:
-    """One row per report and field that is 'missing', 'empty', 'not_integer' or 'unexpected'."""
-    reports = with_expectations(readable_reports(distinct_statements(payloads)), expected_fields)
+    """One row per report and field that is 'missing', 'empty', 'not_integer' or 'unexpected'.
+
+    Redeliveries are removed from the few problems found, so that no body is shuffled.
+    """
+    reports = with_expectations(readable_reports(statement_payloads(payloads)), expected_fields)
     keys = F.map_keys("report")
     # The absent names follow the present ones, so their place is beyond the report's values.
     fields = reports.select(
@@ -41,9 +44,8 @@ def field_problems(payloads: DataFrame, expected_fields: DataFrame) -> DataFrame
         .when(bodies.is_empty_value(value), F.when(F.array_contains("required", name), "empty"))
         .when(parse_integer(value, padded=True).isNull(), "not_integer")
     )
-    return fields.select(
-        "response_id", "report_position", name, "ticker", "api_function", problem.alias("problem")
-    ).where(F.col("problem").isNotNull())
+    problems = fields.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return delivered_once(problems, "report_position", name, "ticker", "api_function", "problem")
 
 
 def _verdict(value: Column) -> Column:

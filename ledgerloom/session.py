@@ -1,6 +1,7 @@
-"""The Spark session that the command line runs on."""
+"""The session that the command line runs on, and access to any session's settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,12 +26,25 @@ TUNING = {
 }
 
 
-def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the tuning above; ``settings`` add to it or override it."""
-    builder = SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})})
+def build_session(name: str, extra: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the tuning above; ``extra`` settings add to it or override it."""
+    builder = SparkSession.builder.appName(name).config(map={**TUNING, **(extra or {})})
     return builder.getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that share a shuffle."""
     adaptive_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")

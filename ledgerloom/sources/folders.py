@@ -30,9 +30,3 @@ class Folder:
     def move_to(self, location: str) -> None:
         if not self._system.rename(self._path, self._new_path(location)):
             raise OSError(f"Could not move {self.location} to {location}")
-
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        self._system.deleteOnExit(self._path)

@@ -47,7 +47,8 @@ def read_long_csv(spark: SparkSession, location: str) -> DataFrame:
     """Read the current export at a location, or else the loose CSV files that lie there.
 
     Loose files may have been edited by hand. They are read line by line, so that one broken quote
-    can't swallow the lines after it. A missing location gives a warning and no rows.
+    can't swallow the lines after it, and only their complete lines are kept. A missing location
+    gives a warning and no rows.
     """
     if not Folder(spark, location).exists():
         log.warning("No CSV found at %s. Run the export first.", location)
@@ -55,27 +56,28 @@ def read_long_csv(spark: SparkSession, location: str) -> DataFrame:
     export = current_export(spark, location)
     if export:
         return spark.read.schema(LONG_ROWS).options(**_DIALECT, multiLine=True).csv(export.location)
-    lines = parse_lines(spark.read.schema("line_text STRING").text(location))
-    return lines.where(F.col("line_status") == "ok").select(*LONG_COLUMNS)
+    return complete_lines(spark.read.schema("line_text STRING").text(location)).drop("line_text")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add a line's ``raw`` fields and their five typed values, null where empty or unparsable."""
     ticker, name, date, metric, value = _field_texts()
-    return lines.select("*", pinned(raw=split_csv(F.col("line_text"), len(LONG_COLUMNS)))).select(
-        "*",
-        pinned(
-            ticker=ticker,
-            company_name=name,
-            fiscal_date_ending=parse_date(date),
-            metric_name=metric,
-            metric_value=parse_integer(value),
-        ),
+    typed = pinned(
+        ticker=ticker,
+        company_name=name,
+        fiscal_date_ending=parse_date(date),
+        metric_name=metric,
+        metric_value=parse_integer(value),
     )
+    return lines.select("*", pinned(raw=split_csv(F.col("line_text")))).select("*", typed)
 
 
 def _field_texts() -> list[Column]:
-    return [csv_text(F.col("raw")[place]) for place in range(len(LONG_COLUMNS))]
+    return [csv_text(F.get("raw", place)) for place in range(len(LONG_COLUMNS))]
+
+
+def _has_five_fields() -> Column:
+    return F.array_size("raw").eqNullSafe(len(LONG_COLUMNS))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         return F.col(name).isNotNull() | texts[name].isNull()
 
     status = (
-        F.when(F.col("raw").isNull(), "rejected")
+        F.when(~_has_five_fields(), "rejected")
         .when(is_readable("fiscal_date_ending") & is_readable("metric_value"), "ok")
         .when(F.array(*texts.values()) == F.lit(LONG_COLUMNS), "header")
         .otherwise("rejected")
@@ -109,4 +111,4 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def complete_lines(lines: DataFrame) -> DataFrame:
     """The lines with five good, non-empty fields, typed. These are the ones that reports use."""
-    return _with_fields(lines).drop("raw").dropna(subset=LONG_COLUMNS)
+    return _with_fields(lines).where(_has_five_fields()).drop("raw").dropna(subset=LONG_COLUMNS)

@@ -15,7 +15,22 @@ from ledgerloom.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
+class _ScratchFolder(Folder):
+    """A folder that this process has just made under a unique name, and so may remove."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark)}/ledgerloom-{uuid.uuid4().hex}")
+        self.make()
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
+
+
+_made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,21 +49,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, name: str) -> str:
     """An unused location that lasts until the enclosing ``scratch_scope``, or else Spark, ends."""
-    location = f"{shared_folder(spark)}/ledgerloom-{uuid.uuid4().hex}"
-    folder = Folder(spark, location)
-    folder.make()
+    folder = _ScratchFolder(spark)
     scope = _made_in_scope.get()
     if scope is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return f"{location}/{name}"
+    return f"{folder.location}/{name}"
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch space of a job or micro-batch whose results are all written elsewhere."""
-    made: list[Folder] = []
+    made: list[_ScratchFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield

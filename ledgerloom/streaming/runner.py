@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerloom.session import settings, shuffle_width
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.landing import LANDING_OPTIONS
 from ledgerloom.sources.scratch import scratch_location, scratch_scope
@@ -70,8 +71,14 @@ def replay(
     batch = sum(((F.col(arrival) > bound).cast("int") for bound in bounds), F.lit(0))
     rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
     Folder(spark, inbox).make()
+    # Adaptive execution doesn't shrink a stream's state, and each of its partitions costs files in
+    # every batch. Beyond one per core, more partitions than the input has files would be waste.
+    files = len(Folder(spark, waiting).find("*/*.parquet"))
+    width = min(shuffle_width(spark), max(files, spark.sparkContext.defaultParallelism))
     for number in range(batches):
         delivery = Folder(spark, f"{waiting}/batch={number}")
         if delivery.exists():
             delivery.move_to(f"{inbox}/{number}")
-            job(store, read_arrivals(spark, inbox, rows.schema, "parquet")).awaitTermination()
+            with settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
+                query = job(store, read_arrivals(spark, inbox, rows.schema, "parquet"))
+            query.awaitTermination()

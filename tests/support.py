@@ -15,10 +15,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.schemas import INCOME_STATEMENT
+from ledgerloom.session import settings
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.tables import INPUT_SCHEMAS, table_location
 
@@ -116,19 +117,6 @@ def assert_matches_sql(frame: DataFrame, sql: str, tables_dir: str) -> None:
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands for the sudden end of a job."""
 

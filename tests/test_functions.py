@@ -67,19 +67,19 @@ def test_csv_fields_survive_pythons_writer(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
     parsed = apply(
-        spark, lambda line: F.transform(split_csv(line, 3), csv_text), text.getvalue().splitlines()
+        spark, lambda line: F.transform(split_csv(line), csv_text), text.getvalue().splitlines()
     )
     assert parsed == [[field or None for field in record] for record in records]
 
 
-def test_csv_with_broken_quotes_or_another_width_is_refused(spark):
-    lines = ['"open,b', 'mid"dle,b', '"a"x,b', "a", "a,b,c", '"a,b"']
-    assert apply(spark, lambda line: split_csv(line, 2), lines) == [None] * len(lines)
+def test_csv_with_broken_quotes_is_refused_and_other_lines_keep_their_width(spark):
+    widths = {'"open,b': None, 'mid"dle,b': None, '"a"x,b': None, "a": 1, "a,b,": 3, '"a,b"': 1}
+    assert apply(spark, lambda line: F.array_size(split_csv(line)), widths) == [*widths.values()]
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     line = '"' + 'x"",' * 100_000 + '",b'
-    assert apply(spark, lambda text: csv_text(split_csv(text, 2)[0]), [line]) == ['x",' * 100_000]
+    assert apply(spark, lambda text: csv_text(split_csv(text)[0]), [line]) == ['x",' * 100_000]
 
 
 def test_mean_keeps_small_values_beside_huge_ones(spark):

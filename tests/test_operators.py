@@ -18,9 +18,10 @@ from ledgerloom.operators.ordering import (
     running_max,
     upcoming_min,
 )
+from ledgerloom.session import settings
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import small_table
-from tests.support import plan_of, rows_of, settings
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture(scope="module")

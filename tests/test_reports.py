@@ -11,7 +11,8 @@ from ledgerloom.plans.reporting.csv_report import report_from_csv
 from ledgerloom.plans.reporting.export import export_store
 from ledgerloom.plans.reporting.stored_report import report_from_store
 from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, KPIS, PERIOD_KEY
-from tests.support import facts_of, numbered, rows_of, settings, staged_row
+from ledgerloom.session import settings
+from tests.support import facts_of, numbered, rows_of, staged_row
 
 REPORT_COLUMNS = ["ticker", "company_name", "period_label", "kpi", "formatted"]
 
