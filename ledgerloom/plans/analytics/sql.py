@@ -114,6 +114,8 @@ reach AS (
 SELECT id AS company_id, ticker, min(member) AS group_id, count(*) AS group_size
 FROM reach JOIN companies USING (id) GROUP BY ALL"""
 
+# None of n values lies more than sqrt(n - 1) deviations from their mean, so ten or fewer are final.
+# Saying so keeps floating-point error from removing a value that lies on the limit.
 MARGIN_OUTLIER_LIMITS = f"""
 WITH RECURSIVE {STORED},
 clipping AS (
@@ -123,7 +125,8 @@ clipping AS (
     UNION ALL
     SELECT fiscal_year, periods, passes + 1,
         [x FOR x IN margins IF abs(x - list_avg(margins)) <= 3 * list_stddev_pop(margins)] AS inside
-    FROM clipping WHERE len(inside) < len(margins) AND list_min(margins) < list_max(margins))
+    FROM clipping WHERE len(inside) < len(margins)
+        AND len(margins) > 10 AND list_min(margins) < list_max(margins))
 SELECT fiscal_year, periods, periods - len(margins) AS outliers, passes AS rounds,
     list_avg(margins) AS mean_pct, mean_pct - 3 * list_stddev_pop(margins) AS lower_pct,
     mean_pct + 3 * list_stddev_pop(margins) AS upper_pct

@@ -1,10 +1,9 @@
 """Helpers for building inputs and comparing results."""
 
-import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -19,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.schemas import INCOME_STATEMENT
-from ledgerloom.session import settings
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.tables import INPUT_SCHEMAS, table_location
 
@@ -138,7 +136,4 @@ def stop_before_commit(table_name: str, after: int = 0) -> Iterator[None]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; once the DataFrame has run, the one that adaptive execution ended with."""
-    unabridged = {"spark.sql.maxMetadataStringLength": "1000"}
-    with settings(frame.sparkSession, unabridged), redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()

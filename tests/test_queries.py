@@ -2,6 +2,7 @@
 
 import importlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -34,6 +35,28 @@ def sql_of(name: str) -> str:
     return getattr(importlib.import_module(f"{package}.sql"), name.upper())
 
 
+def compare_with_sql(spark, name: str, tables_dir: str) -> None:
+    result = QUERIES[name](spark, tables_dir)
+    assert not UNSCALABLE_STEPS.search(plan_of(result))
+    assert_matches_sql(result, sql_of(name), tables_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected comparisons a few at a time, since small jobs leave most cores idle."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(compare_with_sql, spark, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(
     "tables",
     [
@@ -43,11 +66,8 @@ def sql_of(name: str) -> str:
     ],
 )
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_query_matches_its_sql(spark, request, name, tables):
-    tables_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, tables_dir)
-    assert not UNSCALABLE_STEPS.search(plan_of(result))
-    assert_matches_sql(result, sql_of(name), tables_dir)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
