@@ -75,8 +75,12 @@ def period_kpis(facts: DataFrame) -> DataFrame:
 
 
 def stack_kpis(kpis: DataFrame, keep: Sequence[str], names: Sequence[str] = KPIS) -> DataFrame:
-    """One row per KPI, as ``kpi`` and ``kpi_value``. Null values keep their row."""
-    return kpis.unpivot(list(keep), list(names), "kpi", "kpi_value")
+    """One row per KPI, as ``kpi`` and ``kpi_value``. Null values keep their row.
+
+    Unlike ``unpivot``, ``stack`` lets the next step reuse the rows' partitioning.
+    """
+    pairs = [part for name in names for part in (F.lit(name), F.col(name))]
+    return kpis.select(*keep, F.stack(F.lit(len(names)), *pairs).alias("kpi", "kpi_value"))
 
 
 def format_report(kpis: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.evaluation import pinned
-from ledgerloom.functions.formatting import PERIOD_FORMAT
 from ledgerloom.functions.parsing import csv_text, parse_date, parse_integer, split_csv
 from ledgerloom.schemas import LONG_COLUMNS, LONG_ROWS
 from ledgerloom.sources import versions
@@ -21,7 +20,7 @@ _DIALECT = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
-    "dateFormat": PERIOD_FORMAT,
+    "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -1,18 +1,20 @@
 """Properties of the physical plans that decide whether they hold up on large tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.responses import readable_reports, report_facts
 from ledgerloom.plans.analytics.market import top_revenue_growth
-from ledgerloom.plans.reporting.kpi_tables import financial_kpis
+from ledgerloom.plans.reporting.kpi_tables import financial_kpis, kpi_matrix
 from ledgerloom.plans.reporting.stored_report import company_drilldown
 from ledgerloom.sources.long_csv import complete_lines
 from ledgerloom.sources.tables import read_table
 from tests.support import plan_of
 
 
-def test_the_kpi_table_aggregates_before_its_two_shuffles(spark, small_dir):
-    plan = plan_of(financial_kpis(spark, small_dir))
+@pytest.mark.parametrize("query", [financial_kpis, kpi_matrix])
+def test_kpi_tables_aggregate_before_their_two_shuffles(spark, small_dir, query):
+    plan = plan_of(query(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.index("partial_sum") > plan.rindex("Exchange hashpartitioning")
 
