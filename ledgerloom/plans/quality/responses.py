@@ -8,7 +8,7 @@ from ledgerloom.functions.arithmetic import change_pct
 from ledgerloom.functions.evaluation import pinned
 from ledgerloom.functions.parsing import is_integer, parse_integer
 from ledgerloom.operators.expectations import with_expectations
-from ledgerloom.operators.joins import splittable, with_company, with_company_id
+from ledgerloom.operators.joins import splittable, with_company
 from ledgerloom.operators.responses import (
     delivered_once,
     distinct_statements,
@@ -120,20 +120,19 @@ def weekly_fields(payloads: DataFrame) -> DataFrame:
 
 def restated_since_stored(payloads: DataFrame, companies: DataFrame, facts: DataFrame) -> DataFrame:
     """The stored facts whose value differs from the one in the provider's latest response."""
-    responses = with_company_id(statement_payloads(payloads), companies)
+    key = ["ticker", *FACT_KEY[1:]]
     recency = F.struct(
         "fetched_at", "response_id", (-F.col("report_position")).alias("earliness"), "metric_value"
     )
     latest = (
-        report_facts(readable_reports(responses))
-        .groupBy(*FACT_KEY)
+        report_facts(readable_reports(statement_payloads(payloads)))
+        .groupBy(*key)
         .agg(F.max(recency).alias("latest"))
     )
     stored, observed = F.col("metric_value"), F.col("latest.metric_value")
-    restated = latest.join(facts, FACT_KEY).where(stored != observed)
-    return with_company(restated, companies).select(
-        "ticker",
-        *FACT_KEY[1:],
+    restated = latest.join(with_company(facts, companies), key).where(stored != observed)
+    return restated.select(
+        *key,
         stored.alias("stored_value"),
         observed.alias("latest_value"),
         "latest.response_id",

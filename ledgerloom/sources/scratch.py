@@ -42,9 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
     master = spark.conf.get("spark.master")
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    made = tempfile.mkdtemp(prefix="ledgerloom-")
-    spark.conf.set(SHARED_FOLDER_SETTING, made)
-    return made
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_location(spark: SparkSession, name: str) -> str:

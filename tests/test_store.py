@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -80,7 +81,7 @@ def test_a_scope_frees_its_own_scratch_space_only(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():
         inside = materialize(spark.range(3)).inputFiles()[0]
-    assert shared_folder(spark) in inside
+    assert urlparse(inside).path.startswith(urlparse(shared_folder(spark)).path)
     assert not Folder(spark, inside).exists()
     assert outside.count() == 3
 
@@ -92,6 +93,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = mock.Mock(conf={"spark.master": "local[2]"})
+    folders = [None]
+    session.sparkContext = mock.Mock(
+        setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1]
+    )
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(shared_folder(session)).parent == tmp_path
+
+
 def test_any_text_survives_the_export(spark, tmp_path):
     texts = ["NA", "null", "#1", " pad ", " ", "\t", "a,b", '"', '""', '"a"', 'a"b', "\\", '\\"']
     texts += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "é\U0001f600", "\ufeffa", "a\0b", "ticker"]
