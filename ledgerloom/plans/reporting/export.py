@@ -21,7 +21,12 @@ def long_rows(facts: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def export_store(store: Store, location: str) -> int:
-    """Export all stored facts in place of any earlier export, and return the number of rows."""
+    """Export all stored facts in place of any earlier export, and return the number of rows.
+
+    A missing store is an error, so that a mistyped location can't blank a good export.
+    """
+    if not store.facts.exists():
+        raise FileNotFoundError(f"There is no store at {store.location}")
     label = _fingerprint(store)
     exported = write_export(long_rows(store.facts.read(), store.companies.read()), location, label)
     log.info("Exported %d rows to %s", exported, location)

@@ -37,7 +37,8 @@ class Table:
     """A Parquet table whose every write shows completely or not at all.
 
     ``key`` identifies a row for ``upsert`` and ``insert_absent``. ``base`` names Parquet data that
-    the table starts out with; it is read in place and never changed.
+    the table starts out with; it is read in place and never changed. Writes take the
+    ``schema``'s columns from their rows by name, and leave those that the rows lack null.
     """
 
     spark: SparkSession
@@ -59,9 +60,13 @@ class Table:
         live = self.versions()
         return live[-1].label if live else None
 
+    def exists(self) -> bool:
+        """Whether the table has been created. One that hasn't reads as empty."""
+        return self.base is not None or bool(self.versions())
+
     def create(self) -> None:
         """Create the table empty, unless it exists."""
-        if self.base is None and not self.versions():
+        if not self.exists():
             self.replace(small_table(self.spark, [], self.schema))
 
     def read(self) -> DataFrame:
@@ -108,7 +113,7 @@ class Table:
 
         Only the part of the table that shares their first key column, never null, is compared.
         """
-        if self.base is None and not self.versions():
+        if not self.exists():
             return self.append(rows)
         held = touched_by(self.read(), rows, self.key[0], exact=False)
         same_key = [F.col(f"offered.{name}").eqNullSafe(F.col(f"held.{name}")) for name in self.key]

@@ -33,6 +33,7 @@ def test_ingest_export_and_report(run, table, tmp_path, capsys):
 def test_a_failure_gives_a_non_zero_exit_code(run, tmp_path):
     write_tables(tmp_path, {})
     assert run("ingest", store="store", landing="absent", watchlist="watchlist.parquet") == 1
+    assert run("export", store="mistyped", csv="csv") == 1
 
 
 def test_an_import_never_replaces_a_store(run, tmp_path):
