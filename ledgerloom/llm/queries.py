@@ -7,16 +7,36 @@ toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import line_dedup, mixing, neighbours, packing, quality, simhash
-from ledgerloom.llm.documents import text_or_empty, words
+from ledgerloom.llm import (
+    capture_index,
+    language,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    simhash,
+    toxicity,
+    warc,
+)
+from ledgerloom.llm.crf import Tagger
+from ledgerloom.llm.documents import in_fold, text_or_empty, words
+from ledgerloom.llm.pii_spans import BASE_KINDS
 from ledgerloom.llm.steps import saved
 from ledgerloom.llm.tokens import tokenizer_path
+from ledgerloom.sources.scratch import scratch_location, scratch_scope
 from ledgerloom.sources.tables import table_location
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 LINE_SIMILARITY = 0.8
 
+TOXIC_FROM = 0.7
+# The number of folds, and the one that a model never learns from so that it can be measured there.
+TOXICITY_HOLDOUT = (3, 1)
+LANGUAGE_HOLDOUT = (4, 2)
+
 QUERY_SPACING = 50
 NEIGHBOURS = 5
 RELAXATION = 2.0
@@ -56,6 +76,14 @@ def word_count() -> Column:
     return F.size(words(text_or_empty())).cast("long")
 
 
+def toxicity_tagger(spark: SparkSession, tables_dir: str) -> Tagger:
+    """A tagger trained on the folder's labelled documents outside the holdout."""
+    labels = read(spark, tables_dir, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
+    with scratch_scope():
+        tokens = toxicity.label_tokens(read(spark, tables_dir, "documents"), labels)
+        return toxicity.train_tagger(tokens)
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     pieces = packing.cut_into_pieces(docs, tokenizer_path(TOKENIZER), END_ID, SEQUENCE_TOKENS)
@@ -98,6 +126,54 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing_manifest(read(spark, tables_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score, verdict and offending spans."""
+    docs = read(spark, tables_dir, "documents")
+    return toxicity.score_documents(docs, toxicity_tagger(spark, tables_dir)).select(
+        "doc_id",
+        in_fold(*TOXICITY_HOLDOUT).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "spans",
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the base spans."""
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(entries, ",")
+
+    return pii.find_personal_data(read(spark, tables_dir, "documents")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def archived_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to trial WARC archives, read back and indexed as capture histories."""
+    location = scratch_location(spark, "archives")
+    with scratch_scope():
+        warc.write_archives(read(spark, tables_dir, "pages"), location)
+    index = capture_index.capture_histories(warc.read_archives(spark, location))
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index.select(*record, "url_key", "date", "position", "capture_no")
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, by models of the documents outside the holdout."""
+    docs, held_out = read(spark, tables_dir, "documents"), in_fold(*LANGUAGE_HOLDOUT)
+    predicted = language.identify(docs, language.train_identifier(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), *predicted.columns[1:])
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's counts and verdict, under cutoffs that are certified per language."""
     docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerloom.session import settings
 from ledgerloom.sources.scratch import scratch_location, scratch_scope
@@ -23,7 +23,12 @@ def saved_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
         return _write(build(), location)
 
 
+def write_releasing_shuffles(spark: SparkSession, writer: DataFrameWriter, location: str) -> None:
+    """Run a write, and free its shuffle files at once instead of at some later collection."""
+    with settings(spark, _RELEASE_SHUFFLES):
+        writer.save(location)
+
+
 def _write(rows: DataFrame, location: str) -> DataFrame:
-    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        rows.write.parquet(location)
+    write_releasing_shuffles(rows.sparkSession, rows.write.format("parquet"), location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
