@@ -8,7 +8,6 @@ the number of pieces of each length, so one small plan serves the whole corpus,
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +17,12 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.batches import bounds_of, by_text_size
 from ledgerloom.llm.documents import text_or_empty
 from ledgerloom.llm.steps import saved
-from ledgerloom.llm.tokens import Encoder
+from ledgerloom.llm.tokens import shared_encoder
 from ledgerloom.session import shuffle_width
 from ledgerloom.sources.tables import small_table
 
 ID_TYPE = np.dtype("<u4")
-_TEXT_BYTES_PER_STEP = 4 << 20
+_TEXT_BYTES_PER_STEP = 3 << 20
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 _SLOTS = (
     "length BIGINT, first_number BIGINT, end_number BIGINT, per_sequence BIGINT,"
@@ -39,15 +38,14 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     several epochs has them, and rows without an id give pieces like any other. Other columns are
     ignored. Only the submitting machine needs the tokenizer file.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in by_text_size(batches, _TEXT_BYTES_PER_STEP):
-            encoder = encoder or Encoder(definition)
-            ids, bounds = encoder(batch["text"])
+            ids, bounds = encoder()(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
             yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, _PIECES)

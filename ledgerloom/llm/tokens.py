@@ -1,16 +1,19 @@
 """Token ids of texts inside a task, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Callable
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.batches import bounds_of
 
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 750_000
 PARTS_PER_CALL = 10_000
 
 
@@ -19,6 +22,24 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], "Encoder"]:
+    """A function that gives a task the one ``Encoder`` of its Python worker.
+
+    The library never frees a tokenizer's per-thread caches, so one tokenizer per task would grow
+    without end. A worker keeps a broadcast value from task to task, so the encoder lives in one.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            # Spark already runs one task per core.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class Encoder:
     """Encodes batches of texts, without special tokens.
 
