@@ -24,7 +24,9 @@ def in_groups(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(pending)
 
 
-def by_text_size(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def by_text_size(
+    batches: Iterable[pa.RecordBatch], size: int = 1 << 20
+) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``size`` bytes of ``text``, plus one text."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()

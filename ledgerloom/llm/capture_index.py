@@ -27,7 +27,7 @@ _URL_PARTS = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*)([^?#]*
 
 
 def url_key(url: Column) -> Column:
-    """A URL in sort-friendly form: ``http://www.Example.org/a/?y&x#z`` is ``org,example)/a?x&y``."""
+    """A URL made to sort well: ``http://www.Example.org/a/?y&x#z`` is ``org,example)/a?x&y``."""
     authority, path, query = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2, 3))
     host = F.regexp_replace(F.lower(authority), r"^www\d*\.|:\d*$", "")
     port = F.regexp_extract(authority, r":(?!80$|443$)\d+$", 0)
@@ -124,7 +124,7 @@ def _sorted_runs(scan: DataFrame, splitters: list[str], run_rows: int) -> DataFr
             batch = pa.record_batch({"range": np.arange(len(slices)), "slice": slices})
             yield batch.filter(np.diff(bounds) > 0)
 
-    layout = scan.select(F.lit(0).cast("long").alias("range"), F.array(F.struct("*")).alias("slice"))
+    layout = scan.selectExpr("0L AS range", "array(struct(*)) AS slice")
     return scan.mapInArrow(sort_and_cut, layout.schema.toNullable())
 
 

@@ -43,10 +43,11 @@ class Chains:
             return (sums[ends] - sums[starts]) * inverse_powers[starts]
 
         word = hashed(self.starts, self.ends)
+        stem_ends = [np.minimum(self.starts + length, self.ends) for length in STEM_LENGTHS]
         hashes = np.stack(
             [
                 word,
-                *[hashed(self.starts, np.minimum(self.starts + n, self.ends)) for n in STEM_LENGTHS],
+                *[hashed(self.starts, ends) for ends in stem_ends],
                 hashed(np.maximum(self.ends - ENDING_LENGTH, self.starts), self.ends),
                 np.roll(word, 1) * ~self.is_first,
                 np.roll(word * ~self.is_first, -1),
@@ -95,9 +96,7 @@ class Tagger:
             left_odds, right_odds = left[inner - 1], right[inner]
             both = left_odds * right_odds * np.exp(coupling)
             expected_pairs = (both / (1 + left_odds + right_odds + both)).sum()
-            by_feature = sum(
-                value * np.bincount(row, excess, used) for value, row in zip(FEATURE_VALUES, features)
-            )
+            by_feature = FEATURE_VALUES @ [np.bincount(row, excess, used) for row in features]
             value = np.log1p(left).sum() - np.log(own[tags]).sum() - coupling * tagged_pairs
             shared = [excess.sum() * _BIAS_VALUE, expected_pairs - tagged_pairs]
             return (

@@ -32,7 +32,7 @@ def bounded_sample(rows: DataFrame, stratum: str, limit: int) -> DataFrame:
 
 
 def minimise(loss: Loss, size: int, tolerance: float = 1e-5) -> np.ndarray:
-    """The weights at which L-BFGS, starting from zero, stops gaining. ``loss`` adds its gradient."""
+    """The weights at which L-BFGS stops gaining on a ``loss`` that also gives its gradient."""
     weights, history = np.zeros(size), deque(maxlen=8)
     value, gradient = loss(weights)
     while gradient.any():

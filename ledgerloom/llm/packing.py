@@ -156,11 +156,8 @@ def _slots(windows: Iterator[tuple[Counter, int]]) -> Iterator[tuple]:
 
 def _number_within_length(scan: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0. Salting spreads a common length over all tasks."""
-    rows = scan.select(
-        "length",
-        F.pmod(F.xxhash64("doc_id", "start"), F.lit(shuffle_width(scan.sparkSession))).alias("salt"),
-        F.struct("*").alias("row"),
-    )
+    salt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shuffle_width(scan.sparkSession)))
+    rows = scan.select("length", salt.alias("salt"), F.struct("*").alias("row"))
     earlier = Window.partitionBy("length").orderBy("salt")
     firsts = rows.groupBy("length", "salt").count()
     firsts = firsts.withColumn("first", F.sum("count").over(earlier) - F.col("count"))

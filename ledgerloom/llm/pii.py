@@ -40,9 +40,9 @@ def find_personal_data(
 
     Offsets are code points with the end excluded, and spans are ordered as ``KINDS``, then by
     start. Base spans always stay; a candidate is added if its probability reaches ``threshold``.
-    Reliabilities come from all votes, and the classifier from at most ``examples_per_kind`` distinct
-    mentions of each kind. The texts are read once. A null or empty text has no spans, repeated rows
-    and null ids are treated like any other, and other columns are ignored.
+    Reliabilities come from all votes, and the classifier from at most ``examples_per_kind``
+    distinct mentions of each kind. The texts are read once. A null or empty text has no spans,
+    repeated rows and null ids are treated like any other, and other columns are ignored.
     """
     voted = saved(_mentions(docs))
     mentions = voted.select(F.inline("mentions")).where(F.exists("votes", lambda vote: vote != 0))

@@ -67,7 +67,7 @@ def quality_verdicts(
         labelled = saved(_labelled_texts(counted.where(~F.col("base_failed")), labels))
         for_scales = F.pmod("content", F.lit(3)) == 0
         worst = _worst_rule(labelled.where(for_scales & F.col("good")))
-        holdout = labelled.where(~for_scales).select("stratum", "good", worst["level"].alias("level"))
+        holdout = labelled.where(~for_scales).withColumn("level", worst["level"])
         cutoffs = saved(certified_levels(holdout, max_false_rejection, error_chance))
         within = F.coalesce(F.col("worst.level") <= F.col("max_level"), F.lit(True))
         return (

@@ -182,7 +182,8 @@ def _judge(texts: list[str], tagger: Tagger) -> tuple[np.ndarray, pa.Array]:
     marginals = tagger.marginals(chains)
     doc = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(chains.starts, joined.bounds)))
 
-    peaks, all_harmless, notable = np.zeros(len(texts)), np.ones(len(texts)), marginals > NOISE_FLOOR
+    peaks, all_harmless = np.zeros(len(texts)), np.ones(len(texts))
+    notable = marginals > NOISE_FLOOR
     np.maximum.at(peaks, doc, marginals)
     np.multiply.at(all_harmless, doc[notable], 1 - marginals[notable])
 

@@ -71,7 +71,8 @@ def write_archives(
     is_revisit = ~F.col("page.page_id").eqNullSafe(F.col("original.page_id"))
     members = (
         rows.join(originals, "digest", "left")
-        .select("page", "payload", "digest", F.when(is_revisit, F.col("original")).alias("original"))
+        .withColumn("original", F.when(is_revisit, F.col("original")))
+        .select("page", "payload", "digest", "original")
         .mapInArrow(_members, "member BINARY")
     )
     # The text writer passes bytes through and ends each row with the zero that _members took off.

@@ -20,7 +20,7 @@ def few_tasks(spark):
 
 @pytest.fixture(scope="package")
 def frame(spark):
-    """Builds a DataFrame, by default of documents, that also has extra columns which could clash."""
+    """Builds a DataFrame, by default of documents, with extra columns whose names could clash."""
 
     def build(rows, schema=DOCUMENTS):
         extras = dict.fromkeys(CLASHING_NAMES, F.lit("extra"))

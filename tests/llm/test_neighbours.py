@@ -1,7 +1,6 @@
 """The vantage-point search, against brute force."""
 
 import numpy as np
-import pytest
 
 from ledgerloom.llm import neighbours, queries
 from tests.support import rows_of
@@ -38,7 +37,8 @@ def test_few_candidates_are_all_returned_and_lengths_never_mix(frame):
 
 def test_a_larger_factor_scans_less_and_keeps_its_bound(monkeypatch):
     vectors, ids = np.random.default_rng(0).normal(size=(4000, 6)), np.arange(4000)
-    tree, scan, scanned, distances = neighbours._Tree.grow(ids, vectors, 16), neighbours._Search._scan, [], []
+    tree, scan = neighbours._Tree.grow(ids, vectors, 16), neighbours._Search._scan
+    scanned, distances = [], []
 
     def counting_scan(search, leaf, asking):
         scanned[-1] += len(asking) * (leaf.stop - leaf.start)

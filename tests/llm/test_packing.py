@@ -36,7 +36,7 @@ def test_every_document_can_be_read_back_from_the_sequences(frame, name):
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
         ids = as_ids(sequences[piece.sequence_id].ids)[piece.offset :][: piece.length]
-        found.update((piece.doc_id, piece.doc_tokens, *each) for each in enumerate(ids, piece.start))
+        found.update((piece.doc_id, piece.doc_tokens, *at) for at in enumerate(ids, piece.start))
     tokenizer, expected = Tokenizer.from_file(tokenizer_path(name)), Counter()
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]

@@ -52,7 +52,8 @@ def test_very_long_runs_take_linear_time():
 def test_reliabilities_are_recovered_from_agreement_alone(spark):
     draw, true = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.7, 0.6, 0.85, 0.75])
     truth = draw.choice([-1, 1], (20_000, 1))
-    votes = np.where(draw.random((20_000, 7)) < true, truth, -truth) * draw.integers(2, size=(20_000, 7))
+    votes = np.where(draw.random((20_000, 7)) < true, truth, -truth)
+    votes *= draw.integers(2, size=votes.shape)
     mentions = small_table(spark, zip(votes.tolist()), "votes ARRAY<TINYINT>")
     assert pii.estimate_reliabilities(mentions) == pytest.approx(true, abs=0.02)
 

@@ -43,7 +43,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
         docs = saved(stage(spark, docs, tables_dir))
         results.append(docs)
     assert all(each.schema.toDDL() == DOCUMENTS.replace(", ", ",") for each in results[:-1])
-    harmless, cut, distinct, mixed = (dict(rows_of(each, "doc_id", "text")) for each in results[:-1])
+    harmless, cut, distinct, mixed = (dict(rows_of(x, "doc_id", "text")) for x in results[:-1])
     assert texts.keys() - harmless.keys() == set(range(100, 120))
     assert harmless.keys() - cut.keys() == {120}
     assert rows_of(results[1].where("doc_id = 121"), "text", "n_chars") == [("own words", 9)]
@@ -55,7 +55,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     tokenizer, expected = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER)), set()
     for doc_id, text in mixed.items():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
-        expected |= {(doc_id, at, zlib.crc32(ids[at : at + 2048])) for at in range(0, len(ids), 2048)}
+        for start in range(0, len(ids), 2048):
+            expected.add((doc_id, start, zlib.crc32(ids[start : start + 2048])))
     assert set(rows_of(docs, "doc_id", "start", "ids_crc32")) == expected
 
 

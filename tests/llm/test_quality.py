@@ -20,7 +20,7 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    repeated = {i + j for i, window in enumerate(windows) if times[window] > 1 for j in range(3)}
     return (
         len(words),
         sum(map(len, words)),

@@ -55,7 +55,8 @@ def test_groups_equal_the_closure_of_all_close_pairs(frame):
 def test_no_close_pair_is_lost_among_crowded_segments(spark, max_distance, crowd):
     draw, centre = random.Random(1), 0xF00DFEED0BADCAFE
     places = [0, 1, 2, 3, 17, 31, 32, 40, 63]
-    values = {signed(centre ^ sum(1 << bit for bit in draw.sample(places, n % 5))) for n in range(90)}
+    flips = [draw.sample(places, number % 5) for number in range(90)]
+    values = {signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips}
     distinct = small_table(spark, zip(values), "fingerprint BIGINT")
     pairs = combinations(sorted(values, reverse=True), 2)
     expected = {pair for pair in pairs if distance(*pair) <= max_distance}
@@ -64,7 +65,8 @@ def test_no_close_pair_is_lost_among_crowded_segments(spark, max_distance, crowd
 
 def test_components_span_the_shares_that_tasks_contract(spark):
     chain = random.Random(0).sample(range(-20, 20), 40)
-    links = small_table(spark, sorted(map(sorted, zip(chain, chain[1:]))), "low BIGINT, high BIGINT")
+    pairs = sorted(map(sorted, zip(chain, chain[1:])))
+    links = small_table(spark, pairs, "low BIGINT, high BIGINT")
     assert rows_of(group_roots(links, links_per_task=16)) == [(n, -20) for n in range(-19, 20)]
 
 

@@ -19,7 +19,8 @@ INSULTS = ["snarg", "grumblewit", "grumblefoot", "grumbleoaf", "grumblesack"]
 
 @pytest.fixture(scope="module")
 def tagger(frame):
-    writer, docs, labels = Writer(), [*enumerate(ODD_TEXTS, 1000)], [(1000, 1), (None, 1), (1, None)]
+    writer = Writer()
+    docs, labels = [*enumerate(ODD_TEXTS, 1000)], [(1000, 1), (None, 1), (1, None)]
     for number in range(300):
         insults = writer.choices(INSULTS, k=2 * (number % 5 == 0))
         docs.append((number, " ".join([writer.prose(20), *insults, writer.prose(20)])))
