@@ -21,6 +21,10 @@ _OPTIONS = {
     "expected_fields": {"help": "Parquet table of the metrics that each statement should have"},
     "staged": {"help": "Parquet table of staged facts"},
     "csv": {"help": "location of the long CSV"},
+    "destination": {"help": "new folder for the copy of the export"},
+    "decisions": {"help": "Parquet table of all reviews of quarantined reports so far"},
+    "quarantined": {"help": "Parquet table of reports to add to those that wait for review"},
+    "table": {"help": "name of the table's folder in the store; the facts by default"},
     "output": {"help": "new location for the result as Parquet; without it, rows are printed"},
     "ticker": {"help": "the one company to report on"},
     "commits": {"help": "number of commits to spread the new facts over", "type": int},

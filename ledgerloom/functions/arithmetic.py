@@ -56,11 +56,11 @@ def steady_sum(value: Column) -> Column:
 def exact_mean(value: Column) -> Column:
     """Aggregate: the mean as a double, the same to the last bit in any row order.
 
-    ``avg`` adds doubles and loses digits beyond 2**53. Adding the two 32-bit halves apart is exact
-    for two million values per group, and much faster than a decimal sum.
+    ``avg`` adds doubles and loses digits beyond 2**53. Adding the two 32-bit halves apart, as
+    integers, never rounds and is much faster than a decimal sum. It holds two billion values.
     """
-    high = F.sum(F.shiftright(value, 32).cast("double"))
-    low = F.sum(value.bitwiseAND(_HALF_WORD - 1).cast("double"))
+    high = F.sum(F.shiftright(value, 32)).cast("double")
+    low = F.sum(value.bitwiseAND(_HALF_WORD - 1))
     return F.try_divide(high * _HALF_WORD + low, F.count(value))
 
 

@@ -8,6 +8,7 @@ from ledgerloom.functions.parsing import json_object, parse_integer
 
 # Keys and phrases of the provider's response format.
 REPORTS_KEY = "annualReports"
+QUARTERS_KEY = "quarterlyReports"
 DATE_KEY = "fiscalDateEnding"
 CURRENCY_KEY = "reportedCurrency"
 NAME_KEY = "Name"
@@ -25,15 +26,28 @@ REPORT_WITH_ENTRIES = "MAP<STRING, STRING>"
 REPORT_WITHOUT_ENTRIES = "STRUCT<>"
 
 
-def annual_reports(body: Column, report_type: str = REPORT_WITH_ENTRIES) -> Column:
-    """The body's list of reports; null unless it is a JSON object with a list of objects."""
-    listed = json_object(body, f"{REPORTS_KEY}: ARRAY<{report_type} >")[REPORTS_KEY]
+def listed_reports(
+    body: Column, report_type: str = REPORT_WITH_ENTRIES, key: str = REPORTS_KEY
+) -> Column:
+    """The body's reports under ``key``; null unless it is a JSON object with a list of objects.
+
+    A repeated key has its last value, but an earlier one of another type fails the typed parse.
+    Only such bodies are read again, as text, with quoted values spoilt so none passes for a list.
+    """
+    list_type = f"ARRAY<{report_type} >"
+    spoilt = F.regexp_replace(body, rf'"{key}"\s*:\s*"', "$0!")
+    last_text = json_object(spoilt, f"{key}: STRING")[key]
+    last = json_object(F.concat(F.lit('{"last":'), last_text, F.lit("}")), f"last: {list_type}")
+    listed = F.coalesce(
+        json_object(body, f"{key}: {list_type}")[key],
+        F.when(F.regexp_count(body, F.lit(f'"{key}"')) > 1, last["last"]),
+    )
     return let(listed, lambda reports: F.when(~F.exists(reports, F.isnull), reports))
 
 
 def is_loadable(body: Column) -> Column:
     """Whether the body has a list of reports, even an empty one. Never null."""
-    return annual_reports(body, REPORT_WITHOUT_ENTRIES).isNotNull()
+    return listed_reports(body, REPORT_WITHOUT_ENTRIES).isNotNull()
 
 
 def is_throttled(body: Column) -> Column:
@@ -70,12 +84,17 @@ def last_value(report: Column, key: str) -> Column:
 def last_value_wins(report: Column) -> Column:
     """The report with only the last value of a repeated key; ``from_json`` keeps them all."""
     keys = F.map_keys(report)
+    repaired = last_entries(F.map_entries(report))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), report).otherwise(repaired)
+
+
+def last_entries(entries: Column) -> Column:
+    """A map of a list of ``key`` and ``value``, in which a repeated key has its last value."""
 
     def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+        return ~F.array_contains(F.slice(entries, index + 2, F.size(entries))["key"], entry["key"])
 
-    repaired = F.map_from_entries(F.filter(F.map_entries(report), is_last))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), report).otherwise(repaired)
+    return F.map_from_entries(F.filter(entries, is_last))
 
 
 def is_empty_value(value: Column) -> Column:

@@ -1,5 +1,7 @@
 """Strict parsers for text from outside. Whatever doesn't parse becomes null."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A key that no text from outside can know.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+# The JSON parser gives up on numbers of a thousand digits. Thirty are still too many for 64 bits.
+_LONG_NUMBER = "([0-9]{30})[0-9]{300,}"
+_JSON_STRING = r'("(?:[^"\\]++|\\.)*+"?)'
 
 
 def is_integer(text: Column, padded: bool = False) -> Column:
@@ -64,15 +71,31 @@ def json_object(text: Column, fields: str) -> Column:
     """A struct of the top-level ``fields``, if the text is exactly one well-formed JSON object.
 
     The struct is null otherwise, and also if a field doesn't have its declared type.
-    ``from_json`` stops after the first value and overlooks trailing garbage, so the text is parsed
-    as the first element of a list whose second element, an end mark, has to be reached.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"end of text":true}]}'))
-    schema = f"items ARRAY<STRUCT<{fields}, `end of text`: BOOLEAN>>, corrupt STRING"
+    return _whole_json(text, f"STRUCT<{fields}, {_END_MARK}: STRING>")
+
+
+def json_entries(text: Column) -> Column:
+    """A map of all entries as text, repeated keys included, if the text is one JSON object."""
+    return _whole_json(text, "MAP<STRING, STRING>")
+
+
+def _whole_json(text: Column, kind: str) -> Column:
+    """``from_json`` stops after the first value and overlooks trailing garbage, so the text is
+    parsed as the first element of a list whose second element, an end mark, has to be reached.
+
+    Only a text that fails and holds an overlong number is parsed again, with that number cut.
+    """
 
     def only_item(parsed: Column) -> Column:
         items = parsed["items"]
-        whole = parsed["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)["end of text"]
-        return F.when(whole, items[0])
+        reached = (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
+        return F.when(parsed["corrupt"].isNull() & reached, items[0])
+
+    def parse(candidate: Column) -> Column:
+        wrapped = F.concat(F.lit('{"items":['), candidate, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+        schema = f"items ARRAY<{kind} >, corrupt STRING"
+        return let(F.from_json(wrapped, schema, _STRICT_JSON), only_item)
 
-    return let(F.from_json(wrapped, schema, _STRICT_JSON), only_item)
+    shortened = F.regexp_replace(text, f"{_JSON_STRING}|{_LONG_NUMBER}", "$1$2")
+    return F.coalesce(parse(text), F.when(text.rlike(_LONG_NUMBER), parse(shortened)))

@@ -1,10 +1,43 @@
-"""The sanity rules for income statements, shared by audits, validation and alerts."""
+"""The sanity rules for statements, shared by audits, validation and alerts."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, INCOME_STATEMENT
+
+
+@dataclass(frozen=True)
+class Identity:
+    """A statement's ``total``, and the signed metrics of that statement that it sums."""
+
+    name: str
+    statement: str
+    total: str
+    parts: Mapping[str, int]
+
+    def sides(self, figure: Callable[[str, str], Column]) -> tuple[Column, Column]:
+        """The total as ``reported`` and as ``derived``, given each statement's metrics."""
+        derived = sum(sign * figure(self.statement, part) for part, sign in self.parts.items())
+        return figure(self.statement, self.total).alias("reported"), derived.alias("derived")
+
+
+IDENTITIES = (
+    Identity(
+        "gross_profit", INCOME_STATEMENT, "grossProfit", {"totalRevenue": 1, "costOfSales": -1}
+    ),
+    Identity("net_income", INCOME_STATEMENT, "netIncome", {"pretaxResult": 1, "taxCharge": -1}),
+    Identity("assets", BALANCE_SHEET, "bookAssets", {"bookLiabilities": 1, "ownersEquity": 1}),
+    Identity(
+        "cash_change",
+        CASH_FLOW,
+        "netCashChange",
+        {"cashFromOperations": 1, "capitalSpend": -1, "cashFromFunding": 1},
+    ),
+)
+
 
 def business_rules(revenue: Column, gross_profit: Column) -> dict[str, Column]:
     """Each rule's name and the condition that breaks it. A null operand breaks nothing."""

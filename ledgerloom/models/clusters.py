@@ -26,7 +26,6 @@ CLUSTERS = 8
 # The histogram that seeds are drawn from has this many steps per feature.
 GRID_STEPS = 10
 SEED_TRIALS = 12
-MAX_PASSES = 50
 # Centres have settled once none moves further than this, on features that run from 0 to 1.
 TOLERANCE = 3e-3
 
@@ -69,7 +68,8 @@ def ranked_features(facts: DataFrame) -> DataFrame:
 def cluster_companies(facts: DataFrame, clusters: int = CLUSTERS) -> Clustering:
     """Group companies by k-means on their features, each scaled to the share of companies below.
 
-    Every pass assigns all companies and recomputes the centres in one Spark aggregation.
+    Every pass assigns all companies and recomputes the centres in one Spark aggregation. Each
+    lowers the total squared distance, so the centres settle, and the passes go on until they do.
     """
     points = materialize(ranked_features(facts))
     total = points.count()
@@ -78,7 +78,7 @@ def cluster_companies(facts: DataFrame, clusters: int = CLUSTERS) -> Clustering:
         return Clustering(nobody, [], np.empty((0, len(FEATURES))))
     cell = F.struct(*[F.floor(F.col(name) * GRID_STEPS / total) for name in FEATURES])
     updated = _seed_centres(*_group_means(points, cell, total), clusters)
-    for _ in range(MAX_PASSES):
+    while True:
         centres = updated
         distance, cluster = _nearest(centres, total)
         sizes, means = _group_means(points, cluster, total)

@@ -28,13 +28,16 @@ def dated(staged: DataFrame) -> DataFrame:
     return shaped.withColumn("fiscal_date_ending", date.try_cast("date")).where(date.isNotNull())
 
 
-def first_per_key(offered: DataFrame, precedence: Sequence[str]) -> DataFrame:
+def first_per_key(
+    offered: DataFrame, precedence: Sequence[str], company: str = "company_id"
+) -> DataFrame:
     """Per fact key, the value of the row that comes first by ``precedence``.
 
     The first of those columns identifies the row's source and is returned as ``source_id``.
+    ``company`` is the column that stands for the company in the key.
     """
     order = F.col(precedence[0]) if len(precedence) == 1 else F.struct(*precedence)
-    return offered.groupBy(*FACT_KEY).agg(
+    return offered.groupBy(company, *FACT_KEY[1:]).agg(
         F.min_by("metric_value", order).alias("metric_value"),
         F.min(precedence[0]).alias("source_id"),
     )

@@ -8,10 +8,11 @@ the hot keys. It won't if the next step groups by the join key, so jobs aggregat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many keys become a filter that reaches the Parquet scan.
-MAX_FILTER_KEYS = 64
-# Up to this many keys, some megabytes, are broadcast.
-MAX_BROADCAST_KEYS = 500_000
+from ledgerloom.session import shuffle_width
+from ledgerloom.sources.scratch import materialize
+
+# A hot key is cut into pieces of this share of one task's rows.
+PIECES_PER_TASK = 4
 
 
 def splittable(summary: DataFrame) -> DataFrame:
@@ -57,18 +58,27 @@ def flag_orphans(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return rows.join(known, "company_id", "left").fillna({"is_orphan": True})
 
 
-def touched_by(table: DataFrame, batch: DataFrame, key: str, exact: bool = True) -> DataFrame:
+def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose ``key`` occurs in a batch.
 
-    A batch with few keys narrows the table at its scan, without shuffling it. A larger one takes a
-    shuffled join; ``exact=False`` returns the whole table instead, for a caller that goes on to
-    join the two anyway.
+    Materialize the batch first: Spark then knows if it is small, and leaves the table unshuffled.
+    """
+    return table.join(splittable(batch.select(key).distinct()), key, "left_semi")
+
+
+def salted_lookup(rows: DataFrame, summary: DataFrame, key: str, row_id: str = "id") -> DataFrame:
+    """Left-join rows with a summary that has one row per ``key``, spreading hot keys over tasks.
+
+    Adaptive execution finds hot keys by their compressed bytes, and so overlooks rows that are
+    nearly alike. This counts rows instead. Only as many keys as there are pieces can need more than
+    one piece, and that bounds what is broadcast.
     """
-    keys = batch.select(key).distinct()
-    few = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if len(few) <= MAX_FILTER_KEYS:
-        return table.where(F.col(key).isin(few[key].to_pylist()))
-    if len(few) <= MAX_BROADCAST_KEYS:
-        listed = table.sparkSession.createDataFrame(few, keys.schema)
-        return table.join(F.broadcast(listed), key, "left_semi")
-    return table.join(splittable(keys), key, "left_semi") if exact else table
+    pieces = PIECES_PER_TASK * shuffle_width(rows.sparkSession)
+    largest = rows.groupBy(key).count().orderBy(F.desc("count")).limit(pieces)
+    needed = F.ceil(F.col("count") / max(rows.count(), 1) * pieces)
+    hot = F.broadcast(materialize(largest.select(key, needed.alias("_pieces"))))
+    last = F.coalesce("_pieces", F.lit(1))
+    spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), last) + 1)
+    every_salt = F.explode(F.sequence(F.lit(1), last))
+    copied = summary.join(hot, key, "left").withColumn("_salt", every_salt)
+    return spread.join(copied.drop("_pieces"), [key, "_salt"], "left").drop("_salt", "_pieces")

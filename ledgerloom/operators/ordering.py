@@ -1,6 +1,6 @@
 """Order-dependent work that never hands a whole group, or a whole table, to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -30,15 +30,32 @@ def number_written_rows(scan: DataFrame, name: str) -> DataFrame:
     A row's number follows from its file and its place there, so it needs no shuffle and stays the
     same when a task runs again. The offsets have one row per file, like Spark's own file listing.
     """
-    index = F.col("_metadata.row_index")
     if len(scan.inputFiles()) == 1:
-        return scan.withColumn(name, index + 1)
-    located = scan.select("*", F.col("_metadata.file_name").alias("_file"), index.alias(name))
-    sizes = dict(located.groupBy("_file").count().collect())
+        return scan.withColumn(name, F.col("_metadata.row_index") + 1)
+    return _numbered(scan, name, _numbers_by_file(scan))
+
+
+def numbered_parts(scan: DataFrame, name: str, size: int) -> Iterator[DataFrame]:
+    """``number_written_rows`` in parts of ``size`` rows, each of which reads only its own files."""
+    files = _numbers_by_file(scan)
+    for first in range(1, sum(map(len, files.values())) + 1, size):
+        own = [file for file, held in files.items() if held[0] < first + size and held[-1] >= first]
+        rows = _numbered(scan.where(F.col("_metadata.file_name").isin(own)), name, files)
+        yield rows.where(F.col(name).between(first, first + size - 1))
+
+
+def _numbers_by_file(scan: DataFrame) -> dict[str, range]:
+    sizes = dict(scan.select("_metadata.file_name").groupBy("file_name").count().collect())
     files = sorted(sizes, key=lambda file: (len(file), file))
     firsts = accumulate((sizes[file] for file in files), initial=1)
-    offsets = small_table(scan.sparkSession, zip(files, firsts), "_file STRING, _first BIGINT")
-    numbered = located.join(offsets, "_file")
+    return {file: range(first, first + sizes[file]) for file, first in zip(files, firsts)}
+
+
+def _numbered(scan: DataFrame, name: str, files: dict[str, range]) -> DataFrame:
+    firsts = [(file, held[0]) for file, held in files.items()]
+    offsets = small_table(scan.sparkSession, firsts, "_file STRING, _first BIGINT")
+    place = F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias(name)
+    numbered = scan.select("*", *place).join(offsets, "_file")
     return numbered.select(*scan.columns, (F.col("_first") + F.col(name)).alias(name))
 
 

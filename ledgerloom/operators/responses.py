@@ -27,11 +27,6 @@ def delivered_once(payloads: DataFrame, *columns: str | Column) -> DataFrame:
     return payloads.select("response_id", *columns).distinct()
 
 
-def distinct_statements(payloads: DataFrame) -> DataFrame:
-    """Each statement response once, with its ticker, function and body."""
-    return delivered_once(statement_payloads(payloads), "ticker", "api_function", "body")
-
-
 def loadable() -> Column:
     """The ``loadable`` column of a payload."""
     return bodies.is_loadable(F.col("body")).alias("loadable")
@@ -51,7 +46,7 @@ def classify(payloads: DataFrame) -> DataFrame:
         failure = F.when(reports.isNull(), bodies.failure(body))
         return F.struct(F.array_size(reports).alias("reports"), failure.alias("failure"))
 
-    decoded = let(bodies.annual_reports(body, bodies.REPORT_WITHOUT_ENTRIES), verdict)
+    decoded = let(bodies.listed_reports(body, bodies.REPORT_WITHOUT_ENTRIES), verdict)
     return delivered_once(
         statement_payloads(payloads).select("*", F.inline(F.array(decoded))),
         "ticker",
@@ -107,23 +102,34 @@ def split_reports(responses: DataFrame, latest: int | None = None) -> DataFrame:
     reports with the greatest date text, missing dates last and ties in list order; a report takes a
     place whether or not it is usable. Nothing is shuffled, and each loadable body is parsed once.
     """
+    return unfold_reports(responses, decoded_reports(latest)).drop("body")
+
+
+def decoded_reports(latest: int | None = None, key: str = bodies.REPORTS_KEY) -> Column:
+    """The rows that ``split_reports`` makes of a ``body``, still in one array."""
     body = F.col("body")
 
-    def unfold(reports: Column) -> Column:
-        def numbered(index: Column) -> Column:
-            report = bodies.last_value_wins(reports[index])
-            return F.struct((index + 1).alias("report_position"), report.alias("report"))
+    def row(position: Column, report: Column, skip_reason: Column) -> Column:
+        return F.struct(
+            position.alias("report_position"),
+            report.alias("report"),
+            skip_reason.alias("skip_reason"),
+        )
 
-        kept = F.transform(_kept_indexes(reports, latest), numbered)
-        return F.coalesce(kept, F.array(F.lit(None)))
+    def kept(reports: Column) -> Column:
+        return F.transform(
+            _kept_indexes(reports, latest),
+            lambda index: row(index + 1, bodies.last_value_wins(reports[index]), F.lit(None)),
+        )
 
-    unreadable = F.col("report").isNull()
-    return (
-        responses.select("*", F.inline(let(bodies.annual_reports(body), unfold)))
-        .withColumn("skip_reason", F.when(unreadable, bodies.failure(body)["skip_reason"]))
-        .withColumn("fiscal_date_ending", parse_date(F.col("report")[bodies.DATE_KEY]))
-        .drop("body")
-    )
+    skip = row(F.lit(None), F.lit(None), bodies.failure(body)["skip_reason"])
+    return F.coalesce(let(bodies.listed_reports(body, key=key), kept), F.array(skip))
+
+
+def unfold_reports(responses: DataFrame, decoded: Column) -> DataFrame:
+    """Add the rows of ``decoded_reports``, or one row of nulls where that is null."""
+    date = parse_date(F.col("report")[bodies.DATE_KEY])
+    return responses.select("*", F.inline_outer(decoded)).withColumn("fiscal_date_ending", date)
 
 
 def _kept_indexes(reports: Column, latest: int | None) -> Column:
@@ -143,6 +149,12 @@ def readable_reports(responses: DataFrame, latest: int | None = None) -> DataFra
     return split_reports(responses, latest).where(F.col("report").isNotNull()).drop("skip_reason")
 
 
+def distinct_reports(payloads: DataFrame, latest: int | None = None) -> DataFrame:
+    """The ``readable_reports`` of each statement response once. Only kept reports are shuffled."""
+    responses = statement_payloads(payloads).select("response_id", "ticker", "api_function", "body")
+    return readable_reports(responses, latest).dropDuplicates(["response_id", "report_position"])
+
+
 def report_facts(reports: DataFrame) -> DataFrame:
     """One row per integer entry of each dated report; any key becomes a ``metric_name``."""
     text = F.col("text")

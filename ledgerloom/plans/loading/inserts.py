@@ -12,40 +12,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.facts import first_per_key, unstored
-from ledgerloom.operators.joins import ids_of, touched_by, with_company_id
-from ledgerloom.operators.ordering import number_written_rows
+from ledgerloom.operators.joins import with_company_id
+from ledgerloom.operators.ordering import number_written_rows, numbered_parts
 from ledgerloom.operators.responses import report_facts
+from ledgerloom.sources.scratch import materialize, scratch_scope
 from ledgerloom.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
 BAD_DATE = "Bad fiscal date"
+# The earliest response wins, then the earlier listed report.
+ARRIVAL = ("response_id", "report_position")
 
 _SKIPPED = (
     "response_id BIGINT, report_position INT, ticker STRING, api_function STRING, reason STRING"
 )
 
 
-def new_facts(
-    store: Store, offered: DataFrame, precedence: Sequence[str], companies: DataFrame
-) -> DataFrame:
-    """The first offered value, by ``precedence``, of each fact key that the store lacks.
-
-    ``companies`` holds at least the offered ``company_id`` values. A small load is compared with
-    those companies' facts only, so that it doesn't shuffle the whole store. Archived facts count
-    as stored.
-    """
-    stored = touched_by(store.all_facts(), companies, "company_id", exact=False)
-    return unstored(first_per_key(offered, precedence), stored)
+@scratch_scope()
+def stage_facts(store: Store, offered: DataFrame) -> int:
+    """Stage the offered facts, one per key, that are neither live nor archived; return how many."""
+    offered = materialize(offered)
+    return store.staging.replace(unstored(offered, store.counterparts(offered)))
 
 
-def stage_reports(store: Store, reports: DataFrame, companies: DataFrame) -> int:
-    """Stage the new facts of reports that have a ``company_id``, and return their number.
+def winning_facts(
+    reports: DataFrame, companies: DataFrame, precedence: Sequence[str] = ARRIVAL
+) -> DataFrame:
+    """Per fact key of the companies, the value of the report that comes first by ``precedence``.
 
-    The earliest response wins, then the earlier listed report.
+    Facts are reduced before they meet their company, so that a ticker fetched very often adds no
+    more rows to that join than any other.
     """
-    precedence = ["response_id", "report_position"]
-    return store.staging.replace(new_facts(store, report_facts(reports), precedence, companies))
+    return with_company_id(first_per_key(report_facts(reports), precedence, "ticker"), companies)
 
 
 def commit_staging_in_parts(store: Store, staged: int, parts: int) -> Iterator[int]:
@@ -54,12 +53,14 @@ def commit_staging_in_parts(store: Store, staged: int, parts: int) -> Iterator[i
         raise ValueError(f"A load needs at least one commit, not {parts}")
     if staged == 0:
         return
-    last_id, place = store.highest_fact_id(), F.col("place")
-    facts = number_written_rows(store.staging.read(), "place").withColumn("id", place + last_id)
-    size = math.ceil(staged / parts)
-    for done in range(0, staged, size):
-        part = facts.where(place.between(done + 1, done + size))
-        yield store.facts.append(part, label=str(last_id + staged))
+    last_id, staging = store.highest_fact_id(), store.staging.read()
+    if parts == 1:
+        numbered = [number_written_rows(staging, "place")]
+    else:
+        numbered = numbered_parts(staging, "place", math.ceil(staged / parts))
+    for part in numbered:
+        facts = part.withColumn("id", F.col("place") + last_id)
+        yield store.facts.append(facts, label=str(last_id + staged))
 
 
 def commit_staging(store: Store, staged: int, parts: int = 1) -> int:
@@ -69,11 +70,10 @@ def commit_staging(store: Store, staged: int, parts: int = 1) -> int:
     return inserted
 
 
-def load_reports(store: Store, reports: DataFrame) -> int:
+def load_reports(store: Store, reports: DataFrame, precedence: Sequence[str] = ARRIVAL) -> int:
     """Insert the new facts of registered companies' reports, and return their number."""
-    companies = store.companies.read()
-    identified = with_company_id(reports, companies)
-    return commit_staging(store, stage_reports(store, identified, ids_of(reports, companies)))
+    offered = winning_facts(reports, store.companies.read(), precedence)
+    return commit_staging(store, stage_facts(store, offered))
 
 
 def skipped_table(store: Store) -> Table:
@@ -81,12 +81,18 @@ def skipped_table(store: Store) -> Table:
     return store.table("skipped_responses", _SKIPPED, ["response_id", "report_position"])
 
 
-def record_skips(store: Store, reports: DataFrame) -> int:
-    """Record, once each, the unreadable responses and undated reports among ``split_reports``."""
+def skips(reports: DataFrame) -> DataFrame:
+    """The unreadable responses and undated reports among ``split_reports``, once each."""
     reason = F.coalesce("skip_reason", F.lit(BAD_DATE)).alias("reason")
-    skipped = reports.where(F.col("fiscal_date_ending").isNull()).select(
-        "response_id", "report_position", "ticker", "api_function", reason
+    return (
+        reports.where(F.col("fiscal_date_ending").isNull())
+        .select("response_id", "report_position", "ticker", "api_function", reason)
+        .distinct()
     )
-    recorded = skipped_table(store).insert_absent(skipped.distinct())
+
+
+def record_skips(store: Store, reports: DataFrame) -> int:
+    """Record the ``skips`` that aren't on record yet, and return their number."""
+    recorded = skipped_table(store).insert_absent(skips(reports))
     log.info("Skipped %d responses or reports", recorded)
     return recorded

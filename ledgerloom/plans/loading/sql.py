@@ -1,6 +1,16 @@
 """What the loading queries return, in DuckDB SQL."""
 
-from ledgerloom.sql import FACT_KEY, REQUESTS, RESPONSES, STAGED, STATEMENTS, STORED, TICKER_KEY
+from ledgerloom.sql import (
+    FACT_KEY,
+    REQUESTS,
+    RESPONSES,
+    STAGED,
+    STATEMENTS,
+    STORED,
+    TICKER_KEY,
+    date_of,
+    integer_of,
+)
 
 # offered: the winning value of each fact in the watchlist's responses. gained: the unstored ones.
 INGESTED = f"""{RESPONSES}, {REQUESTS}, {STORED},
@@ -17,7 +27,9 @@ REGISTERED = """
 registered AS (
     SELECT id, ticker, name, false AS is_new FROM companies
     UNION ALL
-    SELECT (SELECT coalesce(max(id), 0) FROM companies) + row_number() OVER (ORDER BY first_entry),
+    SELECT row_number() OVER (ORDER BY first_entry) + greatest(
+            (SELECT coalesce(max(id), 0) FROM companies),
+            (SELECT max(company_id) FROM financial_statements)),
         ticker, if(name_type IS NULL, ticker, given_name), true
     FROM (SELECT ticker, min(entry_id) AS first_entry FROM watchlist GROUP BY ticker)
     LEFT JOIN (
@@ -149,3 +161,89 @@ FROM (
     FROM staged WHERE has_company
     QUALIFY row_number() OVER (PARTITION BY {FACT_KEY} ORDER BY row_id) = 1)
 GROUP BY ALL"""
+
+DATABASE_INGEST = f"""
+WITH {INGESTED},
+listed AS (
+    SELECT ticker, id, min(entry_id) AS first_entry,
+        CASE WHEN length(ticker) > 10 THEN 'refused' WHEN id IS NULL THEN 'registered'
+            ELSE 'known' END AS outcome
+    FROM watchlist LEFT JOIN companies USING (ticker) WHERE ticker IS NOT NULL GROUP BY ticker, id)
+SELECT ticker, outcome,
+    CASE outcome WHEN 'known' THEN id WHEN 'registered'
+        THEN (SELECT coalesce(max(id), 0) FROM companies)
+            + row_number() OVER (PARTITION BY outcome ORDER BY first_entry) END AS company_id,
+    count(metric_value) AS facts, coalesce(sum(metric_value), 0)::DECIMAL(38, 0) AS value_sum
+FROM listed LEFT JOIN (FROM offered WHERE length(ticker) <= 10) USING (ticker)
+GROUP BY ticker, outcome, id, first_entry"""
+
+SCREEN_STATEMENT_TOTALS = f"""
+WITH {STAGED},
+terms(place, rule, statement_type, metric_name, sign) AS (VALUES
+    (1, 'gross_profit', 'INCOME_STATEMENT', 'grossProfit', -1),
+    (1, 'gross_profit', 'INCOME_STATEMENT', 'totalRevenue', 1),
+    (1, 'gross_profit', 'INCOME_STATEMENT', 'costOfSales', -1),
+    (2, 'net_income', 'INCOME_STATEMENT', 'netIncome', -1),
+    (2, 'net_income', 'INCOME_STATEMENT', 'pretaxResult', 1),
+    (2, 'net_income', 'INCOME_STATEMENT', 'taxCharge', -1),
+    (3, 'assets', 'BALANCE_SHEET', 'bookAssets', -1),
+    (3, 'assets', 'BALANCE_SHEET', 'bookLiabilities', 1),
+    (3, 'assets', 'BALANCE_SHEET', 'ownersEquity', 1),
+    (4, 'cash_change', 'CASH_FLOW', 'netCashChange', -1),
+    (4, 'cash_change', 'CASH_FLOW', 'cashFromOperations', 1),
+    (4, 'cash_change', 'CASH_FLOW', 'capitalSpend', -1),
+    (4, 'cash_change', 'CASH_FLOW', 'cashFromFunding', 1)),
+counting AS (
+    SELECT *, dense_rank() OVER (
+        ORDER BY batch_id, company_id, statement_type, fiscal_date_ending) AS statement_no
+    FROM staged WHERE has_company
+    QUALIFY row_number() OVER (PARTITION BY batch_id, {FACT_KEY} ORDER BY row_id) = 1),
+checked AS (
+    SELECT statement_no, place, rule, sum(sign * metric_value::HUGEINT) <> 0 AS is_broken
+    FROM counting JOIN terms USING (statement_type, metric_name)
+    GROUP BY ALL HAVING count(*) = if(place = 4, 4, 3)),
+winners AS (
+    SELECT statement_no FROM counting ANTI JOIN (FROM checked WHERE is_broken) USING (statement_no)
+    ANTI JOIN financial_statements USING ({FACT_KEY})
+    QUALIFY row_number() OVER (PARTITION BY {FACT_KEY} ORDER BY row_id) = 1)
+SELECT DISTINCT batch_id, company_id, statement_type, fiscal_date_ending,
+    (SELECT count(*) FROM checked WHERE statement_no = c.statement_no)::INT AS rules_checked,
+    (SELECT string_agg(rule, ',' ORDER BY place) FROM checked
+        WHERE statement_no = c.statement_no AND is_broken) AS broken_rules,
+    (SELECT count(*) FROM winners WHERE statement_no = c.statement_no) AS facts_inserted
+FROM counting c"""
+
+RELEASE_REVIEWED_REPORTS = f"""
+WITH {STORED},
+reviewed AS (
+    SELECT *, CASE WHEN decision = 'approve' AND json_valid(report)
+        THEN if(json_type(report) = 'OBJECT', report, NULL) END AS document
+    FROM quarantined_reports LEFT JOIN quarantine_reviews USING (record_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY record_id ORDER BY reviewed_at DESC, review_id DESC) = 1),
+fields AS (
+    FROM (
+        SELECT record_id, e.key AS metric_name, e.value ->> '$' AS text, 0 AS step, e.id AS place
+        FROM reviewed, json_each(document) e
+        UNION ALL
+        SELECT record_id, fix.field_name, fix.new_value, 1, place
+        FROM reviewed, unnest(corrections) WITH ORDINALITY AS c(fix, place)
+        WHERE document IS NOT NULL AND fix.field_name IS NOT NULL)
+    QUALIFY row_number() OVER (
+        PARTITION BY record_id, metric_name ORDER BY step DESC, place DESC) = 1),
+released AS (
+    SELECT record_id, ticker, statement_type, {date_of("text")} AS fiscal_date_ending
+    FROM reviewed JOIN fields USING (record_id)
+    WHERE metric_name = 'fiscalDateEnding' AND fiscal_date_ending IS NOT NULL),
+gained AS (
+    SELECT record_id, {integer_of("trim(text, ' ')")} AS metric_value
+    FROM released JOIN fields USING (record_id) ANTI JOIN stored USING ({TICKER_KEY})
+    WHERE metric_value IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {TICKER_KEY} ORDER BY record_id) = 1)
+SELECT record_id, ticker, review_id,
+    CASE WHEN record_id IN (SELECT record_id FROM released) THEN 'released'
+        WHEN decision = 'approve' THEN 'unloadable' WHEN decision = 'reject' THEN 'rejected'
+        ELSE 'pending' END AS outcome,
+    count(metric_value) AS facts_inserted,
+    coalesce(sum(metric_value), 0)::DECIMAL(38, 0) AS value_sum
+FROM reviewed LEFT JOIN gained USING (record_id) GROUP BY record_id, ticker, review_id, decision"""

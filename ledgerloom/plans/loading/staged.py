@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import parse_date
-from ledgerloom.operators.facts import dated, unstored, with_parsed_date
-from ledgerloom.operators.joins import flag_orphans, of_companies, touched_by, with_company
-from ledgerloom.plans.loading.inserts import commit_staging, new_facts
+from ledgerloom.operators.facts import dated, first_per_key, unstored, with_parsed_date
+from ledgerloom.operators.joins import flag_orphans, of_companies, with_company
+from ledgerloom.plans.loading.inserts import commit_staging, stage_facts
 from ledgerloom.schemas import FACT_KEY, STAGED_FACTS
 from ledgerloom.sources.store import Store, Table, trial_store
-from ledgerloom.sources.tables import read_table, read_tables
+from ledgerloom.sources.tables import read_table, read_tables, small_table
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +23,9 @@ def rejected_table(store: Store) -> Table:
 
 def rejected_rows(staged: DataFrame, companies: DataFrame) -> DataFrame:
     """The staged rows without a real date or a known company, with the first such ``reason``."""
-    has_date = parse_date(F.col("fiscal_date_ending")).isNotNull()
-    unknown = flag_orphans(staged.select("company_id").distinct(), companies).where("is_orphan")
-    undated = staged.where(~has_date).withColumn("reason", F.lit("bad_date"))
-    orphans = touched_by(staged, unknown, "company_id").where(has_date)
-    return undated.unionByName(orphans.withColumn("reason", F.lit("unknown_company")))
+    undated = parse_date(F.col("fiscal_date_ending")).isNull()
+    reason = F.when(undated, "bad_date").when(F.col("is_orphan"), "unknown_company")
+    return flag_orphans(staged, companies).withColumn("reason", reason).dropna(subset="reason")
 
 
 def append_staged(store: Store, staged: DataFrame) -> int:
@@ -35,8 +33,8 @@ def append_staged(store: Store, staged: DataFrame) -> int:
     companies = store.companies.read()
     rejected = rejected_table(store).insert_absent(rejected_rows(staged, companies))
     log.info("Rejected %d staged rows", rejected)
-    accepted = of_companies(new_facts(store, dated(staged), ["row_id"], staged), companies)
-    return commit_staging(store, store.staging.replace(accepted))
+    accepted = of_companies(first_per_key(dated(staged), ["row_id"]), companies)
+    return commit_staging(store, stage_facts(store, accepted))
 
 
 def count_load(staged: DataFrame, companies: DataFrame, facts: DataFrame) -> DataFrame:
@@ -57,10 +55,16 @@ def count_load(staged: DataFrame, companies: DataFrame, facts: DataFrame) -> Dat
         F.count_distinct("batch_id").alias("batches"),
         *[F.zeroifnull(F.sum(name)).alias(name) for name in ("staged", "bad_dates", "inserted")],
     ]
-    details = figures.groupBy(F.lit(False).alias("is_total"), "ticker", "statement_type").agg(*sums)
-    total = figures.agg(F.lit(True).alias("is_total"), *sums)
-    return details.unionByName(total, allowMissingColumns=True).withColumn(
-        "skipped", F.col("staged") - F.col("bad_dates") - F.col("inserted")
+    # A row without a ticker keeps the total there when nothing was staged.
+    nothing = small_table(staged.sparkSession, [(None,)], "ticker STRING")
+    detail = ["ticker", "statement_type"]
+    return (
+        figures.unionByName(nothing, allowMissingColumns=True)
+        .groupingSets([detail, []], *detail)
+        .agg((F.grouping("ticker") == 1).alias("is_total"), *sums)
+        .where(F.col("is_total") | F.isnotnull("ticker"))
+        .select("is_total", *detail, "batches", "staged", "bad_dates", "inserted")
+        .withColumn("skipped", F.col("staged") - F.col("bad_dates") - F.col("inserted"))
     )
 
 

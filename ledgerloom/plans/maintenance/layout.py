@@ -2,29 +2,21 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import exact_sum
 from ledgerloom.operators.facts import filled
+from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.responses import LATEST_REPORTS
-from ledgerloom.schemas import STATEMENT_TYPES
-from ledgerloom.sources import versions
 from ledgerloom.sources.scratch import materialize, scratch_scope
 from ledgerloom.sources.store import Store, trial_store
 
 log = logging.getLogger(__name__)
 
-# Facts of any other statement type share a folder, since such text may not suit a file name.
-OTHER_STATEMENTS = "OTHER"
-
 _STATEMENT = ["company_id", "statement_type"]
 
 
-class CompactionError(RuntimeError):
-    """The rewritten table doesn't hold the same facts. The old table is still in place."""
-
-
 def newest_old_periods(facts: DataFrame, keep: int) -> DataFrame:
     """Per company and statement, ``archive_through``: the latest date that is not to be kept."""
     period = [*_STATEMENT, "fiscal_date_ending"]
@@ -51,40 +43,19 @@ def archive_periods(store: Store, keep: int = LATEST_REPORTS) -> int:
     if limits.isEmpty():
         return 0
     is_old = F.coalesce(F.col("fiscal_date_ending") <= F.col("archive_through"), F.lit(False))
-    tiered = facts.join(limits, _STATEMENT, "left")
+    statement = F.struct(*_STATEMENT).alias("statement")
+    limits = limits.select(statement, "archive_through")
+    tiered = salted_lookup(facts.select("*", statement), limits, "statement")
     archived = store.archived_facts.insert_absent(tiered.where(is_old))
     live = store.facts.replace(tiered.where(~is_old))
     log.info("Archived %d facts; %d stay live", archived, live)
     return archived
 
 
-def _checksum(facts: DataFrame) -> tuple:
-    """The number of rows and an order-free digest of all their columns."""
-    content = [part for name in facts.columns for part in (F.isnull(name), F.col(name))]
-    return tuple(facts.agg(F.count("*"), exact_sum(F.xxhash64(*content))).first())
-
-
-def _statement_folder() -> Column:
-    statement = F.col("statement_type")
-    return F.when(statement.isin(*STATEMENT_TYPES), statement).otherwise(OTHER_STATEMENTS)
-
-
 def compact_facts(store: Store) -> str:
-    """Rewrite the fact table into ``statement=…/fiscal_year=…`` folders, and return their parent.
-
-    Ranges of companies divide a large folder evenly among tasks, and let readers of one company
-    skip most of it. The rewrite is read back and checked before it replaces the old table.
-    """
-    table = store.facts
-    facts = table.read()
-    folders = {"statement": _statement_folder(), "fiscal_year": F.year("fiscal_date_ending")}
-    arranged = facts.withColumns(folders).orderBy(*folders, "company_id", "id")
-    with versions.new_version(store.spark, table.location, versions.FULL) as location:
-        arranged.write.partitionBy(*folders).parquet(location)
-        before, after = _checksum(facts), _checksum(table.scan([location]))
-        if before != after:
-            raise CompactionError(f"Rows and digest were {before}, but {location} has {after}")
-    log.info("Compacted %d facts into %s", after[0], location)
+    """Rewrite the facts into ``statement=…/fiscal_year=…`` folders, and return their parent."""
+    location = store.facts.compact()
+    log.info("Compacted the facts into %s", location)
     return location
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.bodies import overview_name
 from ledgerloom.functions.evaluation import let
-from ledgerloom.operators.joins import splittable
+from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.schemas import FACT_KEY, MEASURES, OVERVIEW
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.store import Store, trial_store
@@ -51,22 +51,20 @@ def plan_rename(facts: DataFrame, old_name: str, new_name: str) -> DataFrame:
     slot = F.struct("company_id", "statement_type", "fiscal_date_ending").alias("slot")
     metric = F.col("metric_name")
     taken = facts.where(metric == new_name).select(slot, F.lit("conflict").alias("outcome"))
-    return (
-        facts.where(metric == old_name)
-        .select("*", slot)
-        .join(splittable(taken.distinct()), "slot", "left")
-        .fillna({"outcome": "renamed"})
-        .drop("slot")
-    )
+    renamable = facts.where(metric == old_name).select("*", slot)
+    outcomes = salted_lookup(renamable, taken.distinct(), "slot")
+    return outcomes.fillna({"outcome": "renamed"}).drop("slot")
 
 
 def rename_metric(store: Store, old_name: str, new_name: str) -> DataFrame:
-    """Rename a metric wherever that keeps fact keys unique; return each fact's id and outcome."""
-    planned = materialize(plan_rename(store.facts.read(), old_name, new_name))
+    """Rename a metric wherever that keeps fact keys unique; return each fact's id and outcome.
+
+    Archived facts are renamed too, and hold their keys like live ones.
+    """
+    planned = materialize(plan_rename(store.all_facts(), old_name, new_name))
     movable = planned.where(F.col("outcome") == "renamed")
-    if not movable.isEmpty():
-        renamed = store.facts.upsert(movable.withColumn("metric_name", F.lit(new_name)))
-        log.info("Renamed %d facts from %r to %r", renamed, old_name, new_name)
+    store.update_facts(movable.withColumn("metric_name", F.lit(new_name)))
+    log.info("Renamed %d facts from %r to %r", movable.count(), old_name, new_name)
     return planned.select("id", "outcome")
 
 

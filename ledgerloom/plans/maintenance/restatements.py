@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.facts import dated, filled, newest_per_key
-from ledgerloom.operators.joins import of_companies, touched_by
+from ledgerloom.operators.joins import of_companies
 from ledgerloom.operators.ordering import (
     OrderedGroups,
     following,
@@ -30,30 +30,31 @@ _HISTORY = (
 def plan_merge(winners: DataFrame, facts: DataFrame) -> DataFrame:
     """The winners that would change the store, with ``merge_action`` 'inserted' or 'updated'.
 
-    Updates carry the stored fact's ``id`` and ``previous_value``.
+    Updates carry the stored fact's ``id``, ``is_archived`` and ``previous_value``.
     """
-    stored = facts.select(*FACT_KEY, "id", F.col("metric_value").alias("previous_value"))
+    previous_value = F.col("metric_value").alias("previous_value")
     return (
-        winners.join(stored, FACT_KEY, "left")
+        winners.join(facts.select(*FACT_KEY, "id", "is_archived", previous_value), FACT_KEY, "left")
+        .fillna({"is_archived": False})
         .where(~F.col("metric_value").eqNullSafe(F.col("previous_value")))
         .withColumn("merge_action", F.when(F.isnull("id"), "inserted").otherwise("updated"))
     )
 
 
 def merge_staged(store: Store, staged: DataFrame) -> DataFrame:
-    """Merge staged rows into the store in one commit, so that each fact has its newest value.
+    """Merge staged rows into the store, so that each fact has its newest value.
 
-    Only changed facts are written, and updated ones keep their id. Returns those changes.
+    Only changed facts are written, in one commit for the live table and one for the archive.
+    Updated facts keep their id and their table. Returns those changes.
     """
-    stored = touched_by(store.facts.read(), staged, "company_id", exact=False)
-    wanted = of_companies(plan_merge(newest_per_key(dated(staged)), stored), store.companies.read())
+    winners = materialize(of_companies(newest_per_key(dated(staged)), store.companies.read()))
+    wanted = plan_merge(winners, store.counterparts(winners))
     planned = number_written_rows(materialize(wanted), "place")
     last_id = store.highest_fact_id()
     fact_id = F.coalesce("id", F.col("place") + last_id)
     changes = planned.withColumn("id", fact_id).withColumnRenamed("row_id", "source_id")
     counts = dict(changes.groupBy("merge_action").count().collect())
-    if counts:
-        store.facts.upsert(changes, label=str(last_id + sum(counts.values())))
+    store.update_facts(changes, label=str(last_id + sum(counts.values())))
     log.info("Inserted %d facts, updated %d", counts.get("inserted", 0), counts.get("updated", 0))
     return changes.drop("place")
 

@@ -23,7 +23,7 @@ def compare_with_store(lines: DataFrame, companies: DataFrame, facts: DataFrame)
     distinct = complete_lines(lines).groupBy("file_id", "ticker", *value[1:]).count()
     rows = materialize(with_company_id(distinct, companies, "left"))
     dates = rows.groupBy(*_IN_FILE, "fiscal_date_ending").agg(F.sum("count").alias("lines"))
-    stored_dates = facts.select(*PERIOD_KEY).dropna().distinct().withColumn("held", F.lit(1))
+    stored_dates = materialize(facts.select(*PERIOD_KEY).dropna().distinct())
     periods = stored_dates.groupBy("company_id").agg(F.count("*").alias("periods"))
 
     def lines_agreeing_on(key: list[str], name: str) -> DataFrame:
@@ -31,7 +31,7 @@ def compare_with_store(lines: DataFrame, companies: DataFrame, facts: DataFrame)
         return agreeing.groupBy("file_id", "ticker").agg(F.sum("count").alias(name))
 
     return (
-        dates.join(splittable(stored_dates), PERIOD_KEY, "left")
+        dates.join(stored_dates.withColumn("held", F.lit(1)), PERIOD_KEY, "left")
         .groupBy(*_IN_FILE)
         .agg(F.sum("lines").alias("lines"), F.count("held").alias("shared_periods"))
         .join(splittable(periods), "company_id", "left")

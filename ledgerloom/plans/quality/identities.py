@@ -4,22 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import widen
+from ledgerloom.functions.rules import IDENTITIES, Identity
 from ledgerloom.operators.statements import usable_facts
-from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, INCOME_STATEMENT, PERIOD_KEY
+from ledgerloom.schemas import PERIOD_KEY
 from ledgerloom.sources.tables import read_table
 
-# Each total, by statement and metric, and the signed metrics of that statement that it sums.
-IDENTITIES = {
-    (INCOME_STATEMENT, "grossProfit"): {"totalRevenue": 1, "costOfSales": -1},
-    (INCOME_STATEMENT, "netIncome"): {"pretaxResult": 1, "taxCharge": -1},
-    (BALANCE_SHEET, "bookAssets"): {"bookLiabilities": 1, "ownersEquity": 1},
-    (CASH_FLOW, "netCashChange"): {
-        "cashFromOperations": 1,
-        "capitalSpend": -1,
-        "cashFromFunding": 1,
-    },
-}
-
 # Published figures are rounded, so a total may be off by this share of the largest figure involved.
 TOLERANCE = 0.001
 
@@ -31,17 +20,17 @@ def broken_identities(facts: DataFrame, tolerance: float = TOLERANCE) -> DataFra
         is_it = (F.col("statement_type") == statement) & (F.col("metric_name") == metric)
         return widen(F.max(F.when(is_it, F.col("metric_value"))))
 
-    checks = [
-        F.struct(
-            F.lit(statement).alias("statement_type"),
-            F.lit(total).alias("metric_name"),
-            figure(statement, total).alias("reported"),
-            sum(sign * figure(statement, part) for part, sign in parts.items()).alias("derived"),
-            F.greatest(*[F.abs(figure(statement, one)) for one in (total, *parts)]).alias("scale"),
+    def check(rule: Identity) -> Column:
+        sizes = [F.abs(figure(rule.statement, metric)) for metric in (rule.total, *rule.parts)]
+        return F.struct(
+            F.lit(rule.statement).alias("statement_type"),
+            F.lit(rule.total).alias("metric_name"),
+            *rule.sides(figure),
+            F.greatest(*sizes).alias("scale"),
         )
-        for (statement, total), parts in IDENTITIES.items()
-    ]
-    involved = [metric for (_, total), parts in IDENTITIES.items() for metric in (total, *parts)]
+
+    checks = [check(rule) for rule in IDENTITIES]
+    involved = [metric for rule in IDENTITIES for metric in (rule.total, *rule.parts)]
     gap = F.abs(F.col("reported") - F.col("derived"))
     return (
         usable_facts(facts)

@@ -8,10 +8,10 @@ from ledgerloom.functions.arithmetic import change_pct
 from ledgerloom.functions.evaluation import pinned
 from ledgerloom.functions.parsing import is_integer, parse_integer
 from ledgerloom.operators.expectations import with_expectations
-from ledgerloom.operators.joins import splittable, with_company
+from ledgerloom.operators.joins import splittable, with_company_id
 from ledgerloom.operators.responses import (
     delivered_once,
-    distinct_statements,
+    distinct_reports,
     readable_reports,
     report_facts,
     statement_payloads,
@@ -62,7 +62,7 @@ def value_verdicts(payloads: DataFrame) -> DataFrame:
     """Per statement and field, how many values the integer parse keeps, and why it drops others."""
     field = ["api_function", "field_name"]
     counted = (
-        readable_reports(distinct_statements(payloads))
+        distinct_reports(payloads)
         .select("ticker", "api_function", F.explode("report").alias("field_name", "value"))
         .where(F.col("field_name") != bodies.DATE_KEY)
         .groupBy(*field, _verdict(F.col("value")).alias("verdict"))
@@ -74,7 +74,7 @@ def value_verdicts(payloads: DataFrame) -> DataFrame:
 
 def _weekly_key_counts(payloads: DataFrame) -> DataFrame:
     """Responses with reports per statement, week and key; a null key counts all of them."""
-    keys_per_report = F.transform(bodies.annual_reports(F.col("body")), F.map_keys)
+    keys_per_report = F.transform(bodies.listed_reports(F.col("body")), F.map_keys)
     responses = delivered_once(
         statement_payloads(payloads)
         .select("*", pinned(keys=keys_per_report))
@@ -130,7 +130,7 @@ def restated_since_stored(payloads: DataFrame, companies: DataFrame, facts: Data
         .agg(F.max(recency).alias("latest"))
     )
     stored, observed = F.col("metric_value"), F.col("latest.metric_value")
-    restated = latest.join(with_company(facts, companies), key).where(stored != observed)
+    restated = with_company_id(latest, companies).join(facts, FACT_KEY).where(stored != observed)
     return restated.select(
         *key,
         stored.alias("stored_value"),

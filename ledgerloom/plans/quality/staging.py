@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import sum_if
 from ledgerloom.operators.facts import dated, with_parsed_date
-from ledgerloom.operators.joins import flag_orphans, touched_by
+from ledgerloom.operators.joins import flag_orphans
 from ledgerloom.schemas import FACT_KEY, PERIOD_KEY
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_tables
@@ -60,9 +60,9 @@ def likely_renames(staged: DataFrame, facts: DataFrame, expected_fields: DataFra
         .distinct()
     )
     in_batch = ["batch_id", "fiscal_date_ending", "metric_name"]
-    delivered = touched_by(rows, matches, "batch_id", exact=False).select(*in_batch).distinct()
+    delivered = rows.join(matches.select(in_batch), in_batch, "left_semi").select(in_batch)
     supported = (
-        matches.join(delivered, in_batch, "left_anti")
+        matches.join(delivered.distinct(), in_batch, "left_anti")
         .groupBy("statement_type", "new_name", F.col("metric_name").alias("old_name"))
         .agg(F.count_distinct(*PERIOD_KEY).alias("support"))
     )

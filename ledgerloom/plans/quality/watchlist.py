@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.rules import broken_rules
 from ledgerloom.operators.joins import with_company_id
+from ledgerloom.operators.tickers import MAX_TICKER_LENGTH
 from ledgerloom.sources.tables import read_tables
 
-# The longest ticker that a VARCHAR(10) column accepts.
-MAX_TICKER_LENGTH = 10
-
 
 def doubtful_tickers(watchlist: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per listed ticker and ``problem``, with its usual spelling and that one's company."""

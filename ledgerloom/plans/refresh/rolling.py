@@ -87,6 +87,16 @@ def advance_sync_times(store: Store, syncs: DataFrame) -> int:
     return advanced
 
 
+def newest_responses(payloads: DataFrame, companies: DataFrame) -> DataFrame:
+    """The last response to each statement request of some materialized companies."""
+    return (
+        touched_by(statement_payloads(payloads), companies, "ticker")
+        .groupBy("ticker", "api_function")
+        .agg(F.max(F.struct("response_id", "body")).alias("newest"))
+        .select("ticker", "api_function", "newest.*")
+    )
+
+
 def refresh_stalest(
     store: Store, payloads: DataFrame, run_time: datetime, budget: int = DAILY_CALLS
 ) -> DataFrame:
@@ -96,18 +106,13 @@ def refresh_stalest(
     their facts are committed. A restart in between picks the same companies and inserts nothing.
     """
     chosen = materialize(stalest(store.companies.read(), budget))
-    newest = materialize(
-        touched_by(statement_payloads(payloads), chosen, "ticker")
-        .groupBy("ticker", "api_function")
-        .agg(F.max(F.struct("response_id", "body")).alias("newest"))
-        .select("ticker", "api_function", "newest.*")
-    )
+    newest = materialize(newest_responses(payloads, chosen))
     load_reports(store, readable_reports(newest, LATEST_REPORTS))
 
     loaded = newest.groupBy("ticker").agg(F.count_if(loadable()).alias("statements"))
     inserted = store.staging.read().groupBy(F.col("company_id").alias("id")).count()
     complete = F.col("statements") == len(STATEMENT_TYPES)
-    now = _utc_clock(run_time)
+    now = utc_clock(run_time)
     outcomes = (
         chosen.join(loaded, "ticker", "left")
         .join(inserted, "id", "left")
@@ -123,7 +128,7 @@ def refresh_stalest(
     )
 
 
-def _utc_clock(time: datetime) -> Column:
+def utc_clock(time: datetime) -> Column:
     """A time as the tables keep it: the UTC clock, without a zone. Naive times count as UTC."""
     clock = time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
     return F.lit(clock.isoformat()).cast("timestamp_ntz")

@@ -25,9 +25,11 @@ def kpis_of_long_rows(long_rows: DataFrame) -> DataFrame:
     return with_kpis(lagged, F.col("previous_revenue")).drop("previous_revenue")
 
 
-def report_from_csv(spark: SparkSession, location: str, ticker: str | None = None) -> DataFrame:
+def report_from_csv(
+    spark: SparkSession, location: str, ticker: str | None = None, by_line: bool = False
+) -> DataFrame:
     """The formatted report on the CSV at a location, for one ticker or for all."""
-    long_rows = read_long_csv(spark, location)
+    long_rows = read_long_csv(spark, location, by_line)
     if ticker is not None:
         long_rows = long_rows.where(F.col("ticker") == ticker)
     return format_report(kpis_of_long_rows(long_rows))
@@ -49,7 +51,7 @@ def csv_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The formatted KPIs of all companies, from the exported lines laid out as CSV files."""
     location = scratch_location(spark, "csv")
     read_table(spark, tables_dir, "export_lines").select("line_text").write.text(location)
-    return report_from_csv(spark, location)
+    return report_from_csv(spark, location, by_line=True)
 
 
 def wide_statements_mean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,17 +4,33 @@ import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.arithmetic import exact_sum
+from ledgerloom.operators.facts import filled
 from ledgerloom.operators.joins import with_company
+from ledgerloom.plans.loading.staged import append_staged
 from ledgerloom.schemas import LONG_COLUMNS
-from ledgerloom.sources.long_csv import current_export, parse_lines, read_long_csv, write_export
+from ledgerloom.sources.long_csv import (
+    Export,
+    copy_export,
+    current_export,
+    parse_lines,
+    read_long_csv,
+    read_loose_files,
+    write_export,
+)
+from ledgerloom.sources.scratch import scratch_location
 from ledgerloom.sources.store import Store, trial_store
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.versions import Version
 
 log = logging.getLogger(__name__)
 
 
+class ShipmentError(RuntimeError):
+    """The copy of an export doesn't hold the export's records."""
+
+
 def long_rows(facts: DataFrame, companies: DataFrame) -> DataFrame:
     """Facts under their company's ticker and name. Without the statement type, rows can repeat."""
     return with_company(facts, companies).select(*LONG_COLUMNS)
@@ -27,13 +43,11 @@ def export_store(store: Store, location: str) -> int:
     """
     if not store.facts.exists():
         raise FileNotFoundError(f"There is no store at {store.location}")
-    label = _fingerprint(store)
-    exported = write_export(long_rows(store.facts.read(), store.companies.read()), location, label)
-    log.info("Exported %d rows to %s", exported, location)
-    return exported
+    rows = long_rows(store.facts.read(), store.companies.read())
+    return write_export(rows, location, _fingerprint(store))
 
 
-def export_if_outdated(store: Store, location: str) -> Version:
+def export_if_outdated(store: Store, location: str) -> Export:
     """Export the store unless it is unchanged since the last export; return the current export."""
     export = current_export(store.spark, location)
     if export and export.label == _fingerprint(store):
@@ -43,6 +57,22 @@ def export_if_outdated(store: Store, location: str) -> Version:
     return current_export(store.spark, location)
 
 
+def ship_export(store: Store, location: str, destination: str) -> DataFrame:
+    """Bring the export up to date, copy its files to a new folder, and return the copy's records.
+
+    The copy is read back as any loose files are, and the job fails unless all records are there.
+    """
+    export = export_if_outdated(store, location)
+    copy_export(store.spark, export, destination)
+    copy = read_loose_files(store.spark, destination)
+    read = copy.records.count()
+    summary = f"{export.records} records exported, {read} read and {copy.rejected} lines rejected"
+    if read != export.records or copy.rejected:
+        raise ShipmentError(f"The copy at {destination} is not whole: {summary}")
+    log.info("Shipped to %s: %s", destination, summary)
+    return copy.records
+
+
 def _fingerprint(store: Store) -> str:
     """Text that changes whenever the store's companies or facts are written."""
     state = f"{store.location} {store.companies.version()} {store.facts.version()}"
@@ -57,6 +87,21 @@ def export_long_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_long_csv(spark, location)
 
 
+def ship_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Control totals per company, of a copy shipped after an export, a load and another export."""
+    store = trial_store(spark, tables_dir)
+    location = f"{store.location}/export"
+    export_store(store, location)
+    append_staged(store, read_table(spark, tables_dir, "staged_facts"))
+    copy = ship_export(store, location, scratch_location(spark, "shipped"))
+    return copy.groupBy("ticker", "company_name").agg(
+        F.count("*").alias("records"),
+        F.count_if(filled(*LONG_COLUMNS)).alias("complete_records"),
+        F.count_distinct("fiscal_date_ending").alias("periods"),
+        exact_sum(F.col("metric_value")).alias("value_sum"),
+    )
+
+
 def scan_long_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every CSV line with its status, and its typed fields if it is good."""
     lines = parse_lines(read_table(spark, tables_dir, "export_lines"))

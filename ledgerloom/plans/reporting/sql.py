@@ -1,7 +1,18 @@
 """What the reporting queries return, in DuckDB SQL."""
 
 from ledgerloom.plans.loading.sql import APPENDED_FACTS_WITHOUT_IDS
-from ledgerloom.sql import KPIS, LINES, MAXIMA, MEANS, MEASURES, STORED, kpis, period_kpis
+from ledgerloom.sql import (
+    KPIS,
+    LINES,
+    MAXIMA,
+    MEANS,
+    MEASURES,
+    RESPONSES,
+    STORED,
+    kpis,
+    measures,
+    period_kpis,
+)
 
 _STACKED = f"UNPIVOT INCLUDE NULLS (kpi_value FOR kpi IN ({KPIS}))"
 _LABEL = "strftime(fiscal_date_ending, '%Y-%m-%d')"
@@ -95,3 +106,50 @@ WITH {STORED}
 SELECT ticker, company_name, fiscal_date_ending, metric_name,
     replace(replace(metric_name, ' ', '_'), '-', '_') AS clean_name, avg(metric_value) AS mean_value
 FROM stored SEMI JOIN valued USING (id) WHERE company_name IS NOT NULL GROUP BY ALL"""
+
+DATABASE_KPI_REPORT = f"WITH {_MAXIMUM_MODE} FROM max_kpis"
+
+SHIP_CSV_EXPORT = f"""
+SELECT ticker, company_name, count(*) AS records,
+    count(ticker || company_name || fiscal_date_ending || metric_name || metric_value)
+        AS complete_records,
+    count(DISTINCT fiscal_date_ending) AS periods, sum(metric_value)::DECIMAL(38, 0) AS value_sum
+FROM (
+    SELECT nullif(ticker, '') AS ticker, nullif(name, '') AS company_name, fiscal_date_ending,
+        nullif(metric_name, '') AS metric_name, metric_value
+    FROM (FROM financial_statements UNION ALL BY NAME FROM ({APPENDED_FACTS_WITHOUT_IDS}))
+    JOIN companies c ON company_id = c.id)
+GROUP BY ALL"""
+
+
+def _trailing(measure: str) -> str:
+    is_whole = f"unbroken AND count({measure}) OVER four = 4"
+    return f"if({is_whole}, sum({measure}) OVER four, NULL)::DECIMAL(38, 0)"
+
+
+def _trailing_margin(measure: str) -> str:
+    return f"if(trailing_revenue > 0, {_trailing(measure)}::DOUBLE / trailing_revenue * 100, NULL)"
+
+
+TRAILING_YEAR_KPIS = f"""
+WITH {RESPONSES.replace("annualReports", "quarterlyReports")},
+quarters AS (
+    FROM (
+        SELECT ticker, fiscal_date_ending AS quarter_end, fetched_at, response_id, report_position,
+            {measures("max({})")}
+        FROM observed WHERE statement_type = 'INCOME_STATEMENT' GROUP BY ALL)
+    WHERE total_revenue IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ticker, quarter_end
+        ORDER BY fetched_at DESC, response_id DESC, report_position) = 1),
+spaced AS (
+    SELECT *, quarter_end - lag(quarter_end, 1) OVER history BETWEEN 80 AND 100
+        AND lag(quarter_end, 1) OVER history - lag(quarter_end, 2) OVER history BETWEEN 80 AND 100
+        AND lag(quarter_end, 2) OVER history - lag(quarter_end, 3) OVER history BETWEEN 80 AND 100
+        AS unbroken
+    FROM quarters WINDOW history AS (PARTITION BY ticker ORDER BY quarter_end))
+SELECT ticker, quarter_end, total_revenue AS quarter_revenue,
+    {_trailing("total_revenue")} AS trailing_revenue,
+    {_trailing_margin("gross_profit")} AS gross_margin_pct,
+    {_trailing_margin("operating_income")} AS operating_margin_pct,
+    {_trailing_margin("net_income")} AS net_margin_pct
+FROM spaced WINDOW four AS (PARTITION BY ticker ORDER BY quarter_end ROWS 3 PRECEDING)"""

@@ -41,6 +41,14 @@ STAGED_FACTS = (
 )
 EXPORT_LINES = "line_id BIGINT, file_id BIGINT, line_text STRING"
 EXPECTED_FIELDS = "statement_type STRING, metric_name STRING, is_required BOOLEAN"
+QUARANTINED_REPORTS = (
+    "record_id BIGINT, quarantined_at TIMESTAMP_NTZ, ticker STRING, statement_type STRING, "
+    "reason STRING, report STRING"
+)
+QUARANTINE_REVIEWS = (
+    "review_id BIGINT, record_id BIGINT, reviewed_at TIMESTAMP_NTZ, decision STRING, "
+    "corrections ARRAY<STRUCT<field_name:STRING,new_value:STRING>>"
+)
 
 LONG_COLUMNS = ["ticker", "company_name", "fiscal_date_ending", "metric_name", "metric_value"]
 LONG_ROWS = (

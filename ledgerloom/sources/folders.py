@@ -1,5 +1,8 @@
 """Folder operations on any file system that the cluster's Hadoop settings can reach."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -27,6 +31,28 @@ class Folder:
         """Create an empty file inside this folder; fail if it is there already."""
         self._system.create(self._new_path(self._path, name), False).close()
 
+    def read_text(self, name: str) -> str | None:
+        """The text of a small file inside this folder, if it is there."""
+        path = self._new_path(self._path, name)
+        if not self._system.exists(path):
+            return None
+        with closing(self._system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file inside this folder; fail if it is there already."""
+        with closing(self._system.create(self._new_path(self._path, name), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Give a small file new text by a rename, so that no reader sees it half written."""
+        hadoop, draft = self._spark._jvm.org.apache.hadoop.fs, f".draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        files.rename(self._new_path(self._path, draft), self._new_path(self._path, name), options)
+
     def move_to(self, location: str) -> None:
         if not self._system.rename(self._path, self._new_path(location)):
             raise OSError(f"Could not move {self.location} to {location}")

@@ -1,6 +1,13 @@
-"""The long CSV that carries facts to the reports: ticker, name, date, metric and value."""
+"""The long CSV that carries facts to the reports: ticker, name, date, metric and value.
 
+Each export goes to a new folder. The file ``_manifest.json`` beside those folders lists the files
+of the current one, and a single rename replaces it once an export is whole.
+"""
+
+import json
 import logging
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,36 +33,127 @@ _DIALECT = {
 }
 
 # Names may hold line breaks, so a file can't be split among tasks and has to stay small.
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 500_000
+
+MANIFEST = "_manifest.json"
+
+_TEXT_COLUMNS = ("ticker", "company_name", "metric_name")
+
+
+@dataclass(frozen=True)
+class Export:
+    """A whole export: its number, its writer's label, its number of records, and its files."""
+
+    number: int
+    label: str
+    records: int
+    files: list[str]
+
+
+@dataclass(frozen=True)
+class LooseFiles:
+    """The good records of some CSV files, and the number of lines that couldn't be read."""
+
+    records: DataFrame
+    rejected: int
 
 
 def write_export(long_rows: DataFrame, location: str, label: str = "") -> int:
     """Write an export that takes the place of any earlier one, and return its number of rows."""
+    spark = long_rows.sparkSession
     rows, observation = counted(long_rows.select(*LONG_COLUMNS))
-    with versions.new_version(rows.sparkSession, location, versions.FULL, label) as folder:
+    with versions.new_version(spark, location, versions.FULL, label) as folder:
         rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
-    return observation.get["rows"]
+    manifest = {
+        "number": versions.Version.at(folder).number,
+        "label": label,
+        "records": observation.get["rows"],
+        "files": ["/".join(file.split("/")[-2:]) for file in Folder(spark, folder).find("*.csv")],
+    }
+    Folder(spark, location).publish_text(MANIFEST, json.dumps(manifest, indent=1))
+    log.info("Exported %d rows to %s, as %s lists", manifest["records"], folder, MANIFEST)
+    return manifest["records"]
+
+
+def current_export(spark: SparkSession, location: str) -> Export | None:
+    """The export that a location's manifest lists, if it has one."""
+    if not (text := Folder(spark, location).read_text(MANIFEST)):
+        return None
+    manifest = json.loads(text)
+    return Export(**manifest | {"files": [f"{location}/{file}" for file in manifest["files"]]})
+
+
+def superseded_exports(spark: SparkSession, location: str) -> list[str]:
+    """The folders of the exports before the current one, for a retention policy to delete."""
+    export = current_export(spark, location)
+    begun = versions.begun_versions(spark, location) if export else []
+    return [version.location for version in begun if version.number < export.number]
 
 
-def current_export(spark: SparkSession, location: str) -> versions.Version | None:
-    """The last export that was written completely to a location."""
-    return max(versions.live_versions(spark, location), default=None)
+def copy_export(spark: SparkSession, export: Export, destination: str) -> None:
+    """Copy an export's files byte for byte to a new folder, spread over the executors."""
+    files = spark.read.format("binaryFile").load(export.files)
+    # The text writer ends each row, here a whole file, with the line feed that is cut off it.
+    content = F.substring("content", F.lit(1), F.length("content") - 1).cast("string")
+    files.select(content).write.option("maxRecordsPerFile", 1).text(destination, lineSep="\n")
 
 
-def read_long_csv(spark: SparkSession, location: str) -> DataFrame:
+def read_long_csv(spark: SparkSession, location: str, by_line: bool = False) -> DataFrame:
     """Read the current export at a location, or else the loose CSV files that lie there.
 
-    Loose files may have been edited by hand. They are read line by line, so that one broken quote
-    can't swallow the lines after it, and only their complete lines are kept. A missing location
-    gives a warning and no rows.
+    ``by_line`` takes each line of loose files as one record, and keeps only the complete ones.
+    Otherwise a warning counts the rejected lines. A missing location gives a warning and no rows.
     """
     if not Folder(spark, location).exists():
         log.warning("No CSV found at %s. Run the export first.", location)
         return small_table(spark, [], LONG_ROWS)
-    export = current_export(spark, location)
-    if export:
-        return spark.read.schema(LONG_ROWS).options(**_DIALECT, multiLine=True).csv(export.location)
-    return complete_lines(spark.read.schema("line_text STRING").text(location)).drop("line_text")
+    if export := current_export(spark, location):
+        return spark.read.schema(LONG_ROWS).options(**_DIALECT, multiLine=True).csv(export.files)
+    if by_line:
+        return complete_lines(_read_lines(spark, location)).select(*LONG_COLUMNS)
+    loose = read_loose_files(spark, location)
+    if loose.rejected:
+        log.warning("Rejected %d lines of the CSV at %s", loose.rejected, location)
+    return loose.records
+
+
+def read_loose_files(spark: SparkSession, location: str) -> LooseFiles:
+    """Read CSV files of any origin, whose records may span lines or have been broken by hand.
+
+    A file with quotes that open in one line and close in another is read by records, if that leaves
+    none corrupt. All others are read by lines, so that a stray quote can't swallow those after it.
+    """
+    lines = parse_lines(_read_lines(spark, location))
+    is_unbalanced = F.regexp_count("line_text", F.lit('"')) % 2 == 1
+    is_rejected = F.col("line_status") == "rejected"
+    faulty = lines.where(is_rejected).groupBy("file").agg(F.count("*"), F.count_if(is_unbalanced))
+    tallies = faulty.collect()
+    spanning = {file for file, _, unbalanced in tallies if unbalanced and unbalanced % 2 == 0}
+    if spanning:
+        # Only columns that are asked for get parsed, and so only they can make a record corrupt.
+        checks = [F.count(name) for name in ("corrupt", *LONG_COLUMNS)]
+        verdicts = _read_records(spark, spanning).groupBy("file").agg(*checks)
+        spanning -= {file for file, corrupt, *_ in verdicts.collect() if corrupt}
+    records = lines.where((F.col("line_status") == "ok") & ~F.col("file").isin(spanning))
+    records = records.select(*LONG_COLUMNS)
+    if spanning:
+        records = records.union(_read_records(spark, spanning).select(*LONG_COLUMNS))
+    return LooseFiles(records, sum(count for file, count, _ in tallies if file not in spanning))
+
+
+def _read_records(spark: SparkSession, files: set[str]) -> DataFrame:
+    """The records of files, named by URI, without headers and with the text of ``corrupt`` ones."""
+    options = _DIALECT | {"header": "false", "columnNameOfCorruptRecord": "corrupt"}
+    reader = spark.read.schema(f"{LONG_ROWS}, corrupt STRING").options(**options, multiLine=True)
+    header = F.struct(*[F.lit(name if name in _TEXT_COLUMNS else None) for name in LONG_COLUMNS])
+    records = reader.csv([unquote(file) for file in files])
+    is_header = F.struct(*LONG_COLUMNS) == header.cast(f"STRUCT<{LONG_ROWS}>")
+    return records.where(~is_header).withColumn("file", F.col("_metadata.file_path"))
+
+
+def _read_lines(spark: SparkSession, location: str) -> DataFrame:
+    lines = spark.read.schema("line_text STRING").text(location)
+    return lines.select(F.col("_metadata.file_path").alias("file"), "line_text")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

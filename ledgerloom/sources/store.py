@@ -1,25 +1,41 @@
 """The fact store: Parquet tables under one location, written as ``versions`` describes."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from ledgerloom import schemas
+from ledgerloom.functions.arithmetic import exact_sum
 from ledgerloom.operators.joins import touched_by
 from ledgerloom.sources import versions
-from ledgerloom.sources.scratch import scratch_location
+from ledgerloom.sources.extent import Extent
+from ledgerloom.sources.folders import Folder
+from ledgerloom.sources.scratch import materialize, scratch_location, scratch_scope
 from ledgerloom.sources.tables import small_table, table_location
-
-# A read merges all upserts since the last full write, so the table is rewritten after this many.
-MAX_PENDING_UPSERTS = 16
+from ledgerloom.sources.versions import Version
 
 # ``source_id`` traces a fact to the response or staged row that it came from.
 STORED_FACTS = f"{schemas.FACTS}, source_id BIGINT"
 STAGING = f"{schemas.FACT_KEY_COLUMNS}, metric_value BIGINT, source_id BIGINT"
 
+# No update changes these columns of a fact, and compaction arranges the facts by them.
+FACT_PLACE = ("statement_type", "fiscal_date_ending", "company_id")
+# Facts of any other statement type share a folder, since such text may not suit a file name.
+OTHER_STATEMENTS = "OTHER"
+
+_EXTENT_FILE = "_EXTENT"
+_EVERYWHERE = Extent({})
+
+
+class CompactionError(RuntimeError):
+    """The rewritten table doesn't hold the same rows. The old table is still in place."""
+
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """The rows, and an observation that holds their number as ``rows`` once they are written."""
@@ -39,6 +55,8 @@ class Table:
     ``key`` identifies a row for ``upsert`` and ``insert_absent``. ``base`` names Parquet data that
     the table starts out with; it is read in place and never changed. Writes take the
     ``schema``'s columns from their rows by name, and leave those that the rows lack null.
+    ``place`` names columns that no upsert changes. Each upsert notes its extent in them, and reads
+    merge it with only that part of the table.
     """
 
     spark: SparkSession
@@ -46,8 +64,9 @@ class Table:
     schema: str
     key: Sequence[str] = ()
     base: str | None = None
+    place: Sequence[str] = ()
 
-    def versions(self) -> list[versions.Version]:
+    def versions(self) -> list[Version]:
         """The writes that make up the present rows, oldest first."""
         return versions.live_versions(self.spark, self.location)
 
@@ -69,17 +88,19 @@ class Table:
         if not self.exists():
             self.replace(small_table(self.spark, [], self.schema))
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't show in the returned DataFrame."""
+    def read(self, within: Extent = _EVERYWHERE) -> DataFrame:
+        """The rows as they are now, or those ``within`` an extent. Later writes don't show."""
         live = self.versions()
-        plain = [version.location for version in live if version.kind != versions.CHANGED]
-        changed = [version.location for version in live if version.kind == versions.CHANGED]
-        if self.base and not any(version.kind == versions.FULL for version in live):
-            plain.append(self.base)
-        if not changed:
-            return self.scan(plain)
-        untouched = self.scan(plain).join(self.scan(changed), list(self.key), "left_anti")
-        return self._newest_per_key(changed).unionByName(untouched)
+        rows = self._unmerged([each for each in live if each.kind != versions.CHANGED], within)
+        if changed := [each.location for each in live if each.kind == versions.CHANGED]:
+            touched = reduce(or_, map(self._noted_extent, changed)).contains(self._struct)
+            stayed = rows.where(touched).join(self.scan(changed), list(self.key), "left_anti")
+            rows = self._newest_per_key(changed).unionByName(stayed).union(rows.where(~touched))
+        return rows.where(within.contains(self._struct)) if within.ends else rows
+
+    def read_touched_by(self, batch: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` has a value that occurs in a materialized batch."""
+        return touched_by(self.read(Extent.of(batch, [column])), batch, column)
 
     def scan(self, locations: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, just as they were written."""
@@ -88,12 +109,14 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*locations, recursiveFileLookup=True)
 
     def written_since(self, number: int) -> DataFrame:
-        """The rows written after the version with that number."""
-        return self.scan([each.location for each in self.versions() if each.number > number])
+        """The rows written after the version with that number. A compaction writes none anew."""
+        return self.scan([each.location for each in self._changes_since(number)])
 
     def replaced_since(self, number: int) -> bool:
-        """Whether the whole table was rewritten after that version, so that rows may be gone."""
-        return any(each.kind == versions.FULL and each.number > number for each in self.versions())
+        """Whether ``written_since`` falls short: rows may be gone, or a write has been deleted."""
+        kept = {each.number for each in versions.begun_versions(self.spark, self.location)}
+        has_gap = not kept.issuperset(range(number + 1, self.version()))
+        return has_gap or any(each.kind == versions.FULL for each in self._changes_since(number))
 
     def read_flagging_changes(self, name: str, since: int = 0) -> DataFrame:
         """The rows, with a flag on those that were written after the version ``since``."""
@@ -108,6 +131,7 @@ class Table:
         """Add rows whose keys are known to be new, and return their number."""
         return self._write(rows, versions.ADDED, label)
 
+    @scratch_scope()
     def insert_absent(self, rows: DataFrame) -> int:
         """Add the rows whose key the table lacks, and return their number. Nulls are equal.
 
@@ -115,21 +139,56 @@ class Table:
         """
         if not self.exists():
             return self.append(rows)
-        held = touched_by(self.read(), rows, self.key[0], exact=False)
+        offered = materialize(rows, self.spark).alias("offered")
+        held = self.read_touched_by(offered, self.key[0]).alias("held")
         same_key = [F.col(f"offered.{name}").eqNullSafe(F.col(f"held.{name}")) for name in self.key]
-        return self.append(rows.alias("offered").join(held.alias("held"), same_key, "left_anti"))
+        absent = materialize(offered.join(held, same_key, "left_anti"))
+        return 0 if absent.isEmpty() else self.append(absent)
 
     def upsert(self, rows: DataFrame, label: str = "") -> int:
         """Add or replace rows by their non-null key, writing only those; return their number."""
-        written = self._write(rows, versions.CHANGED, label)
-        if sum(each.kind == versions.CHANGED for each in self.versions()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read(), label)
-        return written
+        return self._write(rows, versions.CHANGED, label)
+
+    def compact(self) -> str:
+        """Merge all writes into one folder, and return it. No row counts as changed by that.
+
+        The rewrite is read back and checked before it takes the place of the earlier writes.
+        """
+        rows, label = self.read(), self.label() or ""
+        with versions.new_version(self.spark, self.location, versions.COMPACTED, label) as location:
+            self._arranged(rows).parquet(location)
+            before, after = _checksum(rows), _checksum(self.scan([location]))
+            if before != after:
+                raise CompactionError(f"Rows and digest were {before}, but {location} has {after}")
+        return location
+
+    @cached_property
+    def _struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _arranged(self, rows: DataFrame) -> DataFrameWriter:
+        return (rows.orderBy(*self.key) if self.key else rows.hint("rebalance")).write
+
+    def _unmerged(self, writes: Sequence[Version], within: Extent) -> DataFrame:
+        """The rows of the base and of writes that replace none, at least ``within`` the extent."""
+        has_base = self.base and not any(each.kind in versions.WHOLE for each in writes)
+        return self.scan([each.location for each in writes] + ([self.base] if has_base else []))
+
+    def _changes_since(self, number: int) -> list[Version]:
+        writes = versions.committed_versions(self.spark, self.location)
+        return [each for each in writes if each.number > number and each.kind != versions.COMPACTED]
+
+    def _noted_extent(self, location: str) -> Extent:
+        noted = self.place and Folder(self.spark, location).read_text(_EXTENT_FILE)
+        return Extent(json.loads(noted)) if noted else _EVERYWHERE
 
     def _write(self, rows: DataFrame, kind: str, label: str = "") -> int:
-        rows, observation = counted(rows.to(StructType.fromDDL(self.schema)))
+        rows, observation = counted(rows.to(self._struct))
         with versions.new_version(self.spark, self.location, kind, label) as location:
             rows.write.parquet(location)
+            if kind == versions.CHANGED and self.place:
+                extent = Extent.of(self.scan([location]), self.place)
+                Folder(self.spark, location).write_text(_EXTENT_FILE, json.dumps(extent.ends))
         return observation.get["rows"]
 
     def _newest_per_key(self, locations: Sequence[str]) -> DataFrame:
@@ -147,6 +206,41 @@ class Table:
         )
 
 
+class FactTable(Table):
+    """Facts, which compaction lays out in ``statement=…/fiscal_year=…`` folders that reads skip."""
+
+    def _arranged(self, rows: DataFrame) -> DataFrameWriter:
+        """Ranges of companies divide a large folder evenly, and let readers skip most of it."""
+        statement = F.col("statement_type")
+        is_usual = statement.isin(*schemas.STATEMENT_TYPES)
+        folders = {
+            "statement": F.when(is_usual, statement).otherwise(OTHER_STATEMENTS),
+            "fiscal_year": F.year("fiscal_date_ending"),
+        }
+        arranged = rows.withColumns(folders).orderBy(*folders, "company_id", "id")
+        return arranged.write.partitionBy(*folders)
+
+    def _unmerged(self, writes: Sequence[Version], within: Extent) -> DataFrame:
+        if not writes or writes[0].kind != versions.COMPACTED:
+            return super()._unmerged(writes, within)
+        compacted, *added = [each.location for each in writes]
+        layout = f"{self.schema}, statement STRING, fiscal_year INT"
+        rows = self.spark.read.schema(layout).parquet(compacted)
+        if "fiscal_date_ending" in within.ends:
+            years = map(F.year, within.bounds("fiscal_date_ending", DateType()))
+            rows = rows.where(F.isnull("fiscal_year") | F.col("fiscal_year").between(*years))
+        # Taking the type from the folder's name turns any filter on it into a choice of folders.
+        is_other = F.col("statement") == OTHER_STATEMENTS
+        usual = rows.where(~is_other).withColumn("statement_type", F.col("statement"))
+        return usual.union(rows.where(is_other)).select(self._struct.names).union(self.scan(added))
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """The number of rows and an order-free digest of all their columns."""
+    content = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
+    return tuple(rows.agg(F.count("*"), exact_sum(F.xxhash64(*content))).first())
+
+
 @dataclass(frozen=True)
 class Store:
     """The companies, their facts, and the tables that jobs keep beside them.
@@ -162,17 +256,21 @@ class Store:
         """A job's own table inside the store."""
         return Table(self.spark, f"{self.location}/{name}", schema, key)
 
+    def input_table(self, name: str, schema: str, key: Sequence[str]) -> Table:
+        """A table that starts out with the rows of its namesake in ``base_dir``."""
+        return Table(self.spark, f"{self.location}/{name}", schema, key, self._base(name))
+
     @property
     def companies(self) -> Table:
-        return self._main_table("companies", schemas.COMPANIES)
+        return self.input_table("companies", schemas.COMPANIES, ["id"])
 
     @property
-    def facts(self) -> Table:
-        return self._main_table("financial_statements", STORED_FACTS)
+    def facts(self) -> FactTable:
+        return self._fact_table("financial_statements", self._base("financial_statements"))
 
     @property
-    def archived_facts(self) -> Table:
-        return self.table("archived_statements", STORED_FACTS, ["id"])
+    def archived_facts(self) -> FactTable:
+        return self._fact_table("archived_statements", None)
 
     @property
     def staging(self) -> Table:
@@ -184,9 +282,34 @@ class Store:
         self.companies.create()
         self.facts.create()
 
-    def all_facts(self) -> DataFrame:
-        """The live and the archived facts together."""
-        return self.facts.read().unionByName(self.archived_facts.read())
+    def all_facts(self, within: Extent = _EVERYWHERE) -> DataFrame:
+        """The live and the archived facts together, told apart by ``is_archived``."""
+        live = self.facts.read(within).withColumn("is_archived", F.lit(False))
+        if not self.archived_facts.exists():
+            return live
+        return live.union(self.archived_facts.read(within).withColumn("is_archived", F.lit(True)))
+
+    def counterparts(self, offered: DataFrame) -> DataFrame:
+        """Those of ``all_facts`` that have the fact key of one of some materialized rows.
+
+        Only the statements, dates and companies that the rows span are read. If the rows are few,
+        Spark broadcasts them, and no other stored fact is shuffled.
+        """
+        nearby = self.all_facts(Extent.of(offered, FACT_PLACE))
+        return nearby.join(offered.select(schemas.FACT_KEY), schemas.FACT_KEY, "left_semi")
+
+    def update_facts(self, facts: DataFrame, label: str = "") -> None:
+        """Upsert materialized facts, each into the table that its ``is_archived`` names."""
+        for table, is_archived in ((self.archived_facts, True), (self.facts, False)):
+            own = facts.where(F.col("is_archived") == is_archived)
+            if not own.isEmpty():
+                table.upsert(own, label or table.label() or "")
+
+    def highest_company_id(self) -> int:
+        """The highest id of a company, or of one that only its facts still tell of."""
+        listed = highest_id(self.companies.read())
+        orphans = self.all_facts().where(F.col("company_id") > listed)
+        return orphans.agg(F.coalesce(F.max("company_id"), F.lit(listed))).first()[0]
 
     def highest_fact_id(self) -> int:
         """The highest id given to a fact so far, whether live or archived.
@@ -196,9 +319,12 @@ class Store:
         noted = self.facts.label()
         return int(noted) if noted else highest_id(self.all_facts())
 
-    def _main_table(self, name: str, schema: str) -> Table:
-        base = table_location(self.base_dir, name) if self.base_dir else None
-        return Table(self.spark, f"{self.location}/{name}", schema, ["id"], base)
+    def _base(self, name: str) -> str | None:
+        return table_location(self.base_dir, name) if self.base_dir else None
+
+    def _fact_table(self, name: str, base: str | None) -> FactTable:
+        location = f"{self.location}/{name}"
+        return FactTable(self.spark, location, STORED_FACTS, ["id"], base, FACT_PLACE)
 
 
 def trial_store(spark: SparkSession, tables_dir: str | None = None) -> Store:

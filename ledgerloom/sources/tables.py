@@ -18,6 +18,8 @@ INPUT_SCHEMAS = {
     "staged_facts": schemas.STAGED_FACTS,
     "export_lines": schemas.EXPORT_LINES,
     "expected_fields": schemas.EXPECTED_FIELDS,
+    "quarantined_reports": schemas.QUARANTINED_REPORTS,
+    "quarantine_reviews": schemas.QUARANTINE_REVIEWS,
 }
 
 

@@ -7,6 +7,7 @@ Every write goes to a new numbered folder, which counts only once it holds a mar
         000002-added/       rows with new keys
         000003-added/       no marker: a stopped write, which readers ignore
         000004-changed/     rows that take the place of those with the same key
+        000005-compacted/   the whole table again, with no row changed
 
 Nothing is overwritten, so a stop leaves the table as it was, and a DataFrame that was read earlier
 keeps seeing the same rows. A location supports one writer at a time.
@@ -23,9 +24,11 @@ from ledgerloom.sources.folders import Folder
 FULL = "full"
 ADDED = "added"
 CHANGED = "changed"
+COMPACTED = "compacted"
+WHOLE = (FULL, COMPACTED)
 
 _MARKER = "_COMMITTED"
-_FOLDERS = f"[0-9]*-{{{FULL},{ADDED},{CHANGED}}}*"
+_FOLDERS = f"[0-9]*-{{{FULL},{ADDED},{CHANGED},{COMPACTED}}}*"
 
 
 @dataclass(frozen=True, order=True)
@@ -43,6 +46,11 @@ class Version:
         return cls(int(number), kind, "-".join(label), location)
 
 
+def begun_versions(spark: SparkSession, location: str) -> list[Version]:
+    """All writes under a location, finished or not, oldest first."""
+    return sorted(map(Version.at, Folder(spark, location).find(_FOLDERS)))
+
+
 def committed_versions(spark: SparkSession, location: str) -> list[Version]:
     """The finished writes under a location, oldest first."""
     markers = Folder(spark, location).find(f"{_FOLDERS}/{_MARKER}")
@@ -50,9 +58,9 @@ def committed_versions(spark: SparkSession, location: str) -> list[Version]:
 
 
 def live_versions(spark: SparkSession, location: str) -> list[Version]:
-    """The finished writes that make up the present rows: the last full one and all after it."""
+    """The finished writes that make up the present rows: the last whole one and all after it."""
     versions = committed_versions(spark, location)
-    start = max((version.number for version in versions if version.kind == FULL), default=0)
+    start = max((version.number for version in versions if version.kind in WHOLE), default=0)
     return [version for version in versions if version.number >= start]
 
 
@@ -61,14 +69,14 @@ def superseded_locations(spark: SparkSession, location: str) -> list[str]:
     live = live_versions(spark, location)
     if not live:
         return []
-    written = map(Version.at, Folder(spark, location).find(_FOLDERS))
+    written = begun_versions(spark, location)
     return [version.location for version in written if version < live[-1] and version not in live]
 
 
 @contextmanager
 def new_version(spark: SparkSession, location: str, kind: str, label: str = "") -> Iterator[str]:
     """Yield the folder for the next write, and commit it if the block ends without an error."""
-    taken = [Version.at(folder).number for folder in Folder(spark, location).find(_FOLDERS)]
+    taken = [version.number for version in begun_versions(spark, location)]
     name = "-".join(filter(None, [f"{max(taken, default=0) + 1:06d}", kind, label]))
     yield f"{location}/{name}"
     Folder(spark, f"{location}/{name}").mark(_MARKER)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.bodies import report_integer
 from ledgerloom.functions.rules import broken_rules, business_rules
 from ledgerloom.operators.facts import dated, filled
-from ledgerloom.operators.joins import touched_by
 from ledgerloom.operators.responses import readable_reports
 from ledgerloom.schemas import FACT_KEY, FACT_KEY_COLUMNS, INCOME_STATEMENT, MEASURES
 from ledgerloom.sources.scratch import materialize
@@ -76,10 +75,10 @@ def start_restatement_alerts(
 
     def announce(batch: DataFrame) -> None:
         batch = materialize(batch.distinct(), store.spark)
-        stored = touched_by(store.facts.read(), batch, "company_id", exact=False)
-        compared = batch.join(stored.withColumnRenamed("metric_value", "stored_value"), FACT_KEY)
+        stored = store.counterparts(batch).withColumnRenamed("metric_value", "stored_value")
+        compared = batch.join(stored, FACT_KEY)
         differing = compared.where(F.col("staged_value") != F.col("stored_value"))
-        restatement_table(store).insert_absent(materialize(differing))
+        restatement_table(store).insert_absent(differing)
 
     return start_job(store, "restatement_alerts", values, announce, interval)
 

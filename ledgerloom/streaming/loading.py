@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.facts import dated, newest_per_key
-from ledgerloom.operators.joins import touched_by, with_company
+from ledgerloom.operators.joins import with_company
 from ledgerloom.operators.kpis import period_kpis
 from ledgerloom.operators.responses import LATEST_REPORTS, split_reports, statement_payloads
 from ledgerloom.operators.statements import is_measure
@@ -36,6 +36,11 @@ def start_ingest(store: Store, payloads: DataFrame, interval: str | None = None)
     return start_job(store, "ingest", payloads, lambda batch: ingest_batch(store, batch), interval)
 
 
+def live_measure_table(store: Store) -> Table:
+    """The newest streamed value of each fact that the KPIs use."""
+    return store.table("live_measures", f"{FACT_KEY_COLUMNS}, metric_value BIGINT", FACT_KEY)
+
+
 def live_kpi_table(store: Store) -> Table:
     """The KPIs of every streamed period, from the newest value of each fact."""
     return store.table("live_kpis", PERIOD_KPIS, PERIOD_KEY)
@@ -56,12 +61,14 @@ def start_kpi_updates(
             for name in ("statement_type", "metric_name")
         }
     )
-    measures = store.table("live_measures", f"{FACT_KEY_COLUMNS}, metric_value BIGINT", FACT_KEY)
+    measures = live_measure_table(store)
 
     def update_kpis(newest: DataFrame) -> None:
         newest = materialize(newest, store.spark)
+        if newest.isEmpty():
+            return
         measures.upsert(newest)
-        live_kpi_table(store).upsert(period_kpis(touched_by(measures.read(), newest, "company_id")))
+        live_kpi_table(store).upsert(period_kpis(measures.read_touched_by(newest, "company_id")))
 
     return start_job(store, "kpi_updates", newest_per_key(slots), update_kpis, interval)
 

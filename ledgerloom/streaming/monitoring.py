@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.bodies import is_loadable, is_throttled
-from ledgerloom.operators.joins import touched_by
 from ledgerloom.operators.ordering import OrderedGroups, upcoming_min
-from ledgerloom.operators.responses import delivered_once, loadable, statement_payloads
+from ledgerloom.operators.responses import loadable, statement_payloads
 from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, INCOME_STATEMENT, REQUEST_KEY
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.store import Store, Table, trial_store
@@ -21,6 +20,7 @@ RETRY_WINDOW = timedelta(minutes=10)
 
 _LOADED_AT = {"income_at": INCOME_STATEMENT, "balance_at": BALANCE_SHEET, "cash_flow_at": CASH_FLOW}
 
+_OUTCOMES = "response_id BIGINT, hour_start TIMESTAMP_NTZ, api_function STRING, outcome STRING"
 _HEALTH = (
     "hour_start TIMESTAMP_NTZ, api_function STRING, "
     "responses BIGINT, throttled BIGINT, loadable BIGINT, failed BIGINT"
@@ -39,19 +39,28 @@ def health_table(store: Store) -> Table:
     return store.table("response_health", _HEALTH, ["hour_start", "api_function"])
 
 
-def hourly_health(payloads: DataFrame) -> DataFrame:
-    """The rows of the health table. A throttled response counts as that even if it has reports."""
+def outcome_table(store: Store) -> Table:
+    """The ``response_outcomes`` that the health table has counted, once each."""
+    return store.table("response_outcomes", _OUTCOMES, ["response_id"])
+
+
+def response_outcomes(payloads: DataFrame) -> DataFrame:
+    """Each delivery's hour and outcome. A throttled one counts as that even if it has reports."""
     body, time = F.col("body"), F.col("fetched_at")
     # date_trunc would pass through the session's time zone.
     hour = F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
     outcome = F.when(is_throttled(body), "throttled").when(is_loadable(body), "loadable")
-    responses = delivered_once(
-        statement_payloads(payloads),
+    return statement_payloads(payloads).select(
+        "response_id",
         hour.alias("hour_start"),
         "api_function",
         outcome.otherwise("failed").alias("outcome"),
     )
-    return responses.groupBy("hour_start", "api_function").agg(
+
+
+def hourly_health(outcomes: DataFrame) -> DataFrame:
+    """The rows of the health table, from distinct ``response_outcomes``."""
+    return outcomes.groupBy("hour_start", "api_function").agg(
         F.count("*").alias("responses"),
         *[
             F.count_if(F.col("outcome") == kind).alias(kind)
@@ -61,8 +70,20 @@ def hourly_health(payloads: DataFrame) -> DataFrame:
 
 
 def start_health(store: Store, payloads: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep the health table current. Late responses count in their own hour, repeats only once."""
-    return start_job(store, "health", hourly_health(payloads), health_table(store).upsert, interval)
+    """Keep the health table current. Late responses count in their own hour, repeats only once.
+
+    Copies of a response collapse inside each task, and a table rather than the stream's state
+    remembers what was counted. Each batch counts the hours that it touched again.
+    """
+    seen = outcome_table(store)
+
+    def recount(batch: DataFrame) -> None:
+        batch = materialize(batch.distinct(), store.spark)
+        if not batch.isEmpty():
+            seen.insert_absent(batch)
+            health_table(store).upsert(hourly_health(seen.read_touched_by(batch, "hour_start")))
+
+    return start_job(store, "hourly_health", response_outcomes(payloads), recount, interval)
 
 
 def status_table(store: Store) -> Table:
@@ -103,6 +124,11 @@ def retry_table(store: Store) -> Table:
     return store.table("retry_matches", _RETRY_MATCHES, ["response_id"])
 
 
+def call_table(store: Store) -> Table:
+    """The throttled first attempts and the retries that have landed."""
+    return store.table("retry_calls", _RETRY_CALLS, ["run_id", "response_id"])
+
+
 def match_retries(calls: DataFrame, window: timedelta = RETRY_WINDOW) -> DataFrame:
     """Give each first attempt among ``calls`` the earliest retry within ``window`` after it.
 
@@ -137,12 +163,13 @@ def start_retries(store: Store, payloads: DataFrame, interval: str | None = None
         (attempt == 2) | ((attempt == 1) & is_throttled(F.col("body")))
     )
     calls = relevant.select("response_id", *REQUEST_KEY, attempt, "fetched_at", loadable())
-    seen = store.table("retry_calls", _RETRY_CALLS, ["run_id", "response_id"])
+    seen = call_table(store)
 
     def rematch(batch: DataFrame) -> None:
         batch = materialize(batch.distinct(), store.spark)
-        seen.insert_absent(batch)
-        retry_table(store).upsert(match_retries(touched_by(seen.read(), batch, "run_id")))
+        if not batch.isEmpty():
+            seen.insert_absent(batch)
+            retry_table(store).upsert(match_retries(seen.read_touched_by(batch, "run_id")))
 
     return start_job(store, "retries", calls, rematch, interval)
 

@@ -65,3 +65,19 @@ WITH {STAGED}
 SELECT DISTINCT {FACT_KEY}, s.metric_value AS staged_value, f.metric_value AS stored_value
 FROM staged s JOIN financial_statements f USING ({FACT_KEY})
 WHERE s.metric_value <> f.metric_value"""
+
+STREAM_MISSED_HEARTBEATS = """
+WITH runs AS (SELECT *, if(exit_code = 0, finished_at, NULL) AS heartbeat FROM ingest_runs),
+marks AS (
+    SELECT account, heartbeat AS silent_since FROM runs WHERE heartbeat IS NOT NULL
+    UNION SELECT account, min(started_at) FROM runs GROUP BY account),
+silences AS (
+    SELECT *, silent_since + INTERVAL 25 HOUR AS overdue_at,
+        lead(silent_since) OVER (PARTITION BY account ORDER BY silent_since) AS recovered_at
+    FROM marks)
+SELECT *, (
+    SELECT count(*) FROM runs WHERE account = s.account AND heartbeat IS NULL
+      AND started_at >= silent_since AND coalesce(started_at < recovered_at, true)) AS failed_runs
+FROM silences s
+WHERE overdue_at < coalesce(
+    recovered_at, (SELECT max(greatest(started_at, finished_at)) FROM runs))"""

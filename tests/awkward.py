@@ -6,8 +6,9 @@ Everything here, including the corrupted responses and CSV lines, is made up for
 import json
 import random
 from datetime import date, datetime, timedelta
-from itertools import product
+from itertools import accumulate, product
 
+from ledgerloom.functions.rules import IDENTITIES
 from ledgerloom.schemas import (
     BALANCE_SHEET,
     CASH_FLOW,
@@ -59,6 +60,8 @@ FAILED_BODIES = [
     '{"annualReports": [1], "Information": "API call frequency"}',
     '{"annualReports": [], "Information": "API call frequency"}',
     '{"annualReports": [{}], "annualReports": []}',
+    '{"annualReports": 5, "annualReports": [{}]}',
+    '{"annualReports": [{}], "annualReports": "[]"}',
     '{"Information": "api call frequency"}',
     '{"Information": "API\\u0020call frequency"}',
     '{"Information": "API call frequency"',
@@ -91,7 +94,7 @@ OFFSETS = [0, 0, 10, 14.999999, 15, 30, 300, 600, 600.000001, 900]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """All eight input tables. ``HOT``, company 1, has about a third of the rows."""
+    """All input tables. ``HOT``, company 1, has about a third of the rows."""
     maker = _Maker(seed)
     facts = maker.facts()
     return {
@@ -107,6 +110,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             for statement, metrics in METRICS.items()
             for place, metric in enumerate(metrics)
         ],
+        "quarantined_reports": maker.quarantined(),
+        "quarantine_reviews": maker.reviews(),
     }
 
 
@@ -151,8 +156,40 @@ class _Maker(random.Random):
                 key += (self.mostly(metric, ODD_METRICS),)
                 key = self.mostly(key, [(1, INCOME_STATEMENT, "2022-12-31", "totalRevenue")], 0.33)
                 rows.append((batch, staged_at, *key, self.mostly(value, [self.value()], 0.4)))
+        for batch, rule in product(range(150, 170), IDENTITIES):
+            key = (self.choice([1, 1, 2, 99]), rule.statement, self.date_text())
+            for metric in [rule.total, *rule.parts, rule.total][self.mostly(0, [2]) :]:
+                value = self.mostly(0, [1, LONG_MAX, LONG_MIN])
+                rows.append((batch, self.moment(), *key, metric, value))
         return numbered(rows)
 
+    def quarters(self):
+        gaps = self.choices([79, 80, 91, 91, 91, 100, 101], k=12)
+        days = [date(2020, 1, 1) + timedelta(days) for days in accumulate(gaps)]
+        opened = [self.report(INCOME_STATEMENT).removesuffix("}") for _ in days]
+        reports = [f'{start}, "fiscalDateEnding": "{day}"}}' for start, day in zip(opened, days)]
+        return f'{{"quarterlyReports": [{", ".join(reports + reports[:2])}]}}'
+
+    def quarantined(self):
+        rows = []
+        for _ in range(120):
+            ticker = self.mostly("HOT", TICKERS + UNREGISTERED, 0.6)
+            statement = self.choice(STATEMENT_TYPES)
+            report = self.mostly(self.report(statement), FAILED_BODIES[:10])
+            rows.append((self.moment(), ticker, statement, "not_integer", report))
+        return numbered(rows)
+
+    def reviews(self):
+        fixes = [("fiscalDateEnding", text) for text in ("2022-12-31", "2030-01-01", "soon", None)]
+        fixes += [("totalRevenue", " 7 "), ("totalRevenue", None), ("new", "1"), (None, "1"), None]
+        rows = []
+        for _ in range(220):
+            decision = self.mostly("approve", ["reject", "defer", "Approve", "approve ", None], 0.3)
+            corrections = self.mostly(self.choices(fixes, k=self.randrange(4)), [None])
+            rows.append((self.randrange(125), self.choice(MOMENTS), decision, corrections))
+        rows = numbered(rows)
+        return rows + rows[:10]
+
     def report(self, statement):
         entries = [("fiscalDateEnding", json.dumps(self.date_text()))]
         entries.append(("reportedCurrency", self.mostly('"USD"', ['"XTS"', '"None"'], 0.03)))
@@ -180,7 +217,10 @@ class _Maker(random.Random):
             )
             request = self.mostly(request, [(1, "HOT", INCOME_STATEMENT)], 0.3)
             rows.append((*request, self.mostly(1, [2, 2, 2, 3], 0.35), self.moment()))
-        rows = numbered((*row, self.body(row[2])) for row in rows)
+        rows = [(*row, self.body(row[2])) for row in rows]
+        for ticker in [*TICKERS, "HOT", "HOT"]:
+            rows.append((12, ticker, INCOME_STATEMENT, 1, self.moment(), self.quarters()))
+        rows = numbered(rows)
         return rows + self.choices(rows, k=40) + [rows[0]] * 50
 
     def runs(self):

@@ -4,11 +4,12 @@ import os
 
 import pytest
 
+from ledgerloom.catalog import all_queries
 from ledgerloom.session import build_session
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import INPUT_SCHEMAS, small_table
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,13 +34,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def small_dir(data_dir):
+    return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_dir):
+    return f"{data_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +70,17 @@ def store(spark, tmp_path):
 def table(spark):
     """Builds a DataFrame with the schema of the named input table."""
     return lambda name, rows: small_table(spark, rows, INPUT_SCHEMAS[name])
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Runs a query on the tables given as keywords, and returns its rows with floats rounded."""
+
+    def run(name, **tables):
+        tables_dir = write_tables(tmp_path_factory.mktemp("tables"), tables)
+        return [
+            tuple(round(cell, 6) if isinstance(cell, float) else cell for cell in row)
+            for row in rows_of(all_queries()[name](spark, tables_dir))
+        ]
+
+    return run

@@ -30,6 +30,9 @@ _ARROW_TYPES = {
     "BOOLEAN": pa.bool_(),
     "DATE": pa.date32(),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
+    "ARRAY<STRUCT<field_name:STRING,new_value:STRING>>": pa.list_(
+        pa.struct({"field_name": pa.string(), "new_value": pa.string()})
+    ),
 }
 
 
@@ -74,7 +77,7 @@ def numbered(rows: Iterable[tuple]) -> list[tuple]:
 def write_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
     """Write all input tables to a folder; those that aren't given are empty."""
     for name, ddl in INPUT_SCHEMAS.items():
-        columns = dict(column.split() for column in ddl.split(","))
+        columns = dict(column.split() for column in ddl.split(", "))
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
         records = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(records, schema), table_location(str(folder), name))
@@ -137,3 +140,15 @@ def stop_before_commit(table_name: str, after: int = 0) -> Iterator[None]:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; once the DataFrame has run, the one that adaptive execution ended with."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(frame: DataFrame) -> list[str]:
+    """The schema of the rows in each shuffle of a DataFrame that hasn't run yet."""
+    plan = frame._jdf.queryExecution().executedPlan()
+    nodes, schemas = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            schemas.append(node.schema().catalogString())
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return schemas

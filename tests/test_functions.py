@@ -113,3 +113,27 @@ def test_a_skipped_body_gets_the_first_reason_that_applies(spark):
     }
     assert apply(spark, bodies.is_loadable, reasons) == [False] * len(reasons)
     assert apply(spark, bodies.failure, reasons) == list(reasons.values())
+
+
+def test_a_body_can_neither_forge_its_end_nor_lose_reports_to_one_bad_value(spark):
+    # Made-up bodies, corrupted on purpose.
+    digits = "9" * 1200
+    first_reports = {
+        '{"annualReports": 5, "annualReports": [{"a": "1"}]}': {"a": "1"},
+        '{"annualReports": [{"a": "1"}], "annualReports": 5}': None,
+        '{"annualReports": 5, "annualReports": "[{}]"}': None,
+        '{"annualReports": [{}]},{"end of text":true}]}': None,
+        '{"annualReports": [{"a": "1"}], "end of text": "x"}': {"a": "1"},
+        f'{{"annualReports": [{{"a": {digits}, "b": 2, "c": "{digits}"}}]}}': {
+            "a": digits[:30],
+            "b": "2",
+            "c": digits,
+        },
+    }
+    found = apply(spark, lambda body: F.get(bodies.listed_reports(body), 0), first_reports)
+    assert found == list(first_reports.values())
+
+
+def test_the_mean_of_millions_of_values_is_exact(spark):
+    values = spark.range(6_000_000).select((2**32 - 1 - F.col("id") % 3).alias("value"))
+    assert values.coalesce(1).agg(exact_mean(F.col("value"))).first()[0] == 2**32 - 2

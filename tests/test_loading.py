@@ -4,14 +4,18 @@ import json
 
 import pytest
 
-from ledgerloom.plans.loading import database, validation
+from ledgerloom.plans.loading import database, reviews, screening, validation
 from ledgerloom.plans.loading.ingest import backfill_history, ingest
 from ledgerloom.plans.loading.inserts import skipped_table
 from ledgerloom.plans.loading.staged import append_staged, rejected_table
 from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, INCOME_STATEMENT, OVERVIEW
 from ledgerloom.sources.database import Database, embedded_database
-from tests.awkward import THROTTLED
+from ledgerloom.streaming.loading import ingest_batch
+from tests.awkward import LONG_MAX, THROTTLED
 from tests.support import (
+    at,
+    facts_of,
+    numbered,
     report,
     response,
     rows_of,
@@ -146,3 +150,79 @@ def test_the_database_takes_each_exact_key_once_even_if_tasks_run_twice(spark, t
         ]
         with pytest.raises(Exception, match="duplicate key"), target.transaction() as execute:
             execute("UPDATE financial_statements SET metric_name = 'm'")
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_new_company_never_adopts_the_facts_of_a_lost_one(store, table, streamed):
+    store.companies.replace(table("companies", [(1, "AAA", "A", None)]))
+    store.facts.replace(table("financial_statements", [(1, *facts_of(2, 2024, a=999)[0])]))
+    store.archived_facts.replace(table("financial_statements", [(2, *facts_of(3, 2024, a=999)[0])]))
+    payloads = table("payloads", [response(1, "NEW", statement_body(report(2024, a=10)))])
+    if streamed:
+        ingest_batch(store, payloads)
+    else:
+        ingest(store, table("watchlist", [(1, "NEW")]), payloads)
+    assert rows_of(store.companies.read(), "id", "ticker") == [(1, "AAA"), (4, "NEW")]
+    assert stored_values(store) == [(2, "a", 999), (4, "a", 10)]
+
+
+def test_an_approved_report_loads_once_and_others_wait_for_a_later_review(store, table):
+    texts = [json.dumps(report(2024, a="--", b=2)), '{"a": "5"}', json.dumps(report(2022, a=1))]
+    held = numbered((at(0), "NEW", INCOME_STATEMENT, "not_integer", text) for text in texts)
+    reviews.review_table(store).replace(table("quarantined_reports", held))
+    decisions = [
+        (1, 1, at(2), "approve", [("a", "0"), ("a", "1"), (None, "9")]),
+        (2, 1, at(1), "reject", None),
+        (3, 2, at(1), "approve", []),
+        (4, 3, at(1), "reject", None),
+    ]
+
+    def release():
+        inserted = reviews.release_reviewed(store, table("quarantine_reviews", decisions))
+        return inserted, rows_of(reviews.review_table(store).read(), "review_id", "outcome")
+
+    with stop_before_commit("quarantined_reports"):
+        release()
+    assert release() == (0, [(1, "released"), (3, "unloadable"), (4, "rejected")])
+    decisions.append((5, 2, at(3), "approve", [("fiscalDateEnding", "2023-12-31")]))
+    assert release() == (1, [(1, "released"), (4, "rejected"), (5, "released")])
+    assert stored_values(store) == [(1, "a", 1), (1, "a", 5), (1, "b", 2)]
+    assert rows_of(reviews.review_table(store).read(), "report") == sorted(zip(texts))
+
+
+def test_a_contradictory_statement_is_quarantined_whole_and_once(store, table):
+    store.companies.replace(table("companies", [(1, "AAA", "A", None)]))
+    batches = [
+        [("grossProfit", -2), ("totalRevenue", LONG_MAX), ("costOfSales", -LONG_MAX), ("x", 1)],
+        [("grossProfit", 3), ("totalRevenue", 5), ("costOfSales", 2), ("grossProfit", 4)],
+        [("grossProfit", 9), ("y", 1)],
+    ]
+    rows = numbered(
+        (batch, at(0), 1, INCOME_STATEMENT, "2024-12-31", *figure)
+        for batch, figures in enumerate(batches)
+        for figure in figures
+    )
+    shown = ["batch_id", "rules_checked", "broken_rules", "facts_inserted"]
+    for gains in ([3, 1], [0, 0]):
+        fates = rows_of(screening.load_screened(store, table("staged_facts", rows)), *shown)
+        assert fates == [(0, 1, "gross_profit", 0), (1, 1, None, gains[0]), (2, 0, None, gains[1])]
+    broken = [{"rule": "gross_profit", "reported": -2, "derived": 2 * LONG_MAX}]
+    held = rows_of(screening.contradictory_table(store).read(), "row_id", "broken")
+    assert held == [(row_id, broken) for row_id in (1, 2, 3, 4)]
+    assert rows_of(store.facts.read(), "metric_value") == [(1,), (2,), (3,), (5,)]
+
+
+def test_a_database_ingest_records_refusals_and_the_database_guards_its_keys(spark, table):
+    watchlist = table("watchlist", numbered([("TEN.LETTER",), ("ELEVEN.LONG",), ("A",), ("A ",)]))
+    tickers = ["TEN.LETTER", "ELEVEN.LONG"]
+    landed = [response(number, ticker, FOUR_YEARS) for number, ticker in enumerate(tickers)]
+    payloads = table("payloads", [*landed, response(7, "A", None)])
+    with embedded_database(spark) as target:
+        assert [database.ingest_database(target, watchlist, payloads) for _ in range(2)] == [3, 0]
+        assert rows_of(target.read("companies", "id"), "name") == [("A",), ("A ",), ("TEN.LETTER",)]
+        assert rows_of(target.read("skipped_responses", "response_id")) == [(7, 0, "Malformed")]
+        assert target.integer("SELECT COUNT(*) FROM refused_tickers") == 1
+        with pytest.raises(Exception, match="duplicate key"), target.transaction() as execute:
+            execute("INSERT INTO companies (id, ticker) VALUES (9, 'A')")
+        with pytest.raises(Exception, match="foreign key"), target.transaction() as execute:
+            execute("UPDATE financial_statements SET company_id = 99")

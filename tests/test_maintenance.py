@@ -9,6 +9,7 @@ from ledgerloom.plans.loading.staged import append_staged
 from ledgerloom.plans.maintenance import consolidation, layout, repairs
 from ledgerloom.plans.maintenance.restatements import merge_staged
 from ledgerloom.schemas import OVERVIEW
+from ledgerloom.sources.store import CompactionError
 from tests.support import at, facts_of, numbered, response, rows_of, staged_row, stop_before_commit
 
 
@@ -50,6 +51,23 @@ def test_archiving_survives_a_stop_between_its_two_writes(store, table):
     assert rows_of(store.facts.read(), "id")[-1] == (6,)
 
 
+def test_a_restated_or_renamed_archived_fact_keeps_its_id_and_its_one_row(store, table):
+    old_names = [*facts_of(1, 2020, old=1), *facts_of(1, 2019, old=2)]
+    store.facts.append(table("financial_statements", [(10, *old_names[0]), (11, *old_names[1])]))
+    layout.archive_periods(store)
+    changes = merge_staged(store, table("staged_facts", [staged_row(1, 7, date="2020-12-31")]))
+    assert rows_of(changes, "id", "merge_action", "previous_value") == [(5, "updated", 2020)]
+
+    append_staged(store, table("staged_facts", [staged_row(2, 3, date="2021-12-31", metric="old")]))
+    outcomes = rows_of(repairs.rename_metric(store, "old", "totalRevenue"))
+    assert [outcome for _, outcome in outcomes] == ["conflict", "renamed", "conflict"]
+    revenues = store.all_facts().where("metric_name = 'totalRevenue'")
+    assert rows_of(revenues, "id", "metric_value", "is_archived") == [
+        *[(1, 2024, False), (2, 2023, False), (3, 2022, False)],
+        *[(4, 2021, True), (5, 7, True), (11, 2, True)],
+    ]
+
+
 def test_compaction_lets_one_statement_and_year_be_read_alone(spark, store):
     before = rows_of(store.facts.read())
     location = layout.compact_facts(store)
@@ -66,7 +84,7 @@ def test_a_compaction_that_lost_rows_is_not_committed(store, monkeypatch):
         next(Path(location).rglob("*.parquet")).unlink()
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose_a_file)
-    with pytest.raises(layout.CompactionError):
+    with pytest.raises(CompactionError):
         layout.compact_facts(store)
     assert store.facts.read().count() == 5
 

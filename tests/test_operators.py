@@ -108,12 +108,26 @@ def test_components_span_long_chains_and_hubs(spark):
     assert rows_of(component_roots(links)) == expected
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 @pytest.mark.parametrize("keys", [0, 2, 5, 20])
-def test_narrowing_is_exact_below_and_beyond_each_size_limit(spark, monkeypatch, keys):
-    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", 2)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 5)
+def test_narrowing_is_exact_with_and_without_a_broadcast(spark, keys, broadcast_limit):
     batch = spark.range(keys).unionAll(spark.range(keys))
-    assert rows_of(joins.touched_by(spark.range(100), batch, "id")) == rows_of(spark.range(keys))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        narrowed = rows_of(joins.touched_by(spark.range(100), batch, "id"))
+    assert narrowed == rows_of(spark.range(keys))
+
+
+def test_a_salted_lookup_spreads_a_key_with_a_third_of_the_rows(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1_000)
+    rows = spark.range(30_000).withColumn("key", key)
+    summary = spark.range(500).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, no_help):
+        joined = joins.salted_lookup(rows, summary, "key")
+        joined = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    columns = ["id", "key", "value"]
+    assert rows_of(joined, *columns) == rows_of(rows.join(summary, "key", "left"), *columns)
+    assert max(joined["task"].value_counts().field("counts").to_pylist()) < 30_000 / 4
 
 
 def test_a_hot_key_is_split_when_the_summary_is_too_large_to_broadcast(spark):

@@ -1,15 +1,26 @@
 """Properties of the physical plans that decide whether they hold up on large tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.responses import readable_reports, report_facts
 from ledgerloom.plans.analytics.market import top_revenue_growth
+from ledgerloom.plans.loading.ingest import counting_reports, traced_facts
+from ledgerloom.plans.loading.inserts import winning_facts
+from ledgerloom.plans.loading.staged import load_counts, rejected_rows
+from ledgerloom.plans.maintenance.restatements import merge_staged
+from ledgerloom.plans.quality.responses import ignored_restatements
 from ledgerloom.plans.reporting.kpi_tables import financial_kpis, kpi_matrix
 from ledgerloom.plans.reporting.stored_report import company_drilldown
+from ledgerloom.session import settings
 from ledgerloom.sources.long_csv import complete_lines
-from ledgerloom.sources.tables import read_table
-from tests.support import plan_of
+from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.tables import read_table, read_tables
+from tests.support import facts_of, numbered, plan_of, rows_of, shuffled_columns, staged_row
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.mark.parametrize("query", [financial_kpis, kpi_matrix])
@@ -32,10 +43,69 @@ def test_the_top_ten_are_cut_before_their_shuffle(spark, small_dir):
 def test_flattening_parses_a_body_once_and_shuffles_nothing(spark, small_dir):
     facts = report_facts(readable_reports(read_table(spark, small_dir, "payloads"), latest=3))
     plan = plan_of(facts.where(F.col("metric_value") > 0))
-    assert plan.count("from_json") == 1
+    # The second parse finds the reason for a failure, and only a failed body reaches it.
+    assert plan.count('concat({"items":[, body#') == 2
     assert "Exchange" not in plan
 
 
 def test_a_csv_line_is_split_once_whatever_is_filtered(spark, small_dir):
     lines = complete_lines(read_table(spark, small_dir, "export_lines"))
     assert plan_of(lines.where("ticker = 'NA' AND metric_value > 0")).count("split(") == 1
+
+
+def test_no_load_shuffles_a_whole_body(spark, small_dir):
+    payloads, companies = read_tables(spark, small_dir, "payloads", "companies")
+    with settings(spark, NO_BROADCASTS):
+        backfill = winning_facts(readable_reports(payloads), companies)
+        for rows in (counting_reports(payloads), traced_facts(payloads), backfill):
+            shuffles = shuffled_columns(rows)
+            assert shuffles and not any("body" in schema for schema in shuffles)
+
+
+def test_staged_rows_are_scanned_no_more_often_than_needed(spark, small_dir):
+    rejected = rejected_rows(*read_tables(spark, small_dir, "staged_facts", "companies"))
+    assert plan_of(rejected).count("staged_facts.parquet") == 1
+    assert plan_of(load_counts(spark, small_dir)).count("FileScan") == 4
+
+
+def test_the_search_for_restatements_shuffles_the_facts_once(spark, small_dir):
+    with settings(spark, NO_BROADCASTS):
+        shuffles = shuffled_columns(ignored_restatements(spark, small_dir))
+    assert sum("metric_value" in schema and "response_id" not in schema for schema in shuffles) == 1
+
+
+@pytest.fixture
+def compacted(store, table):
+    """A store of two statements in each of five years."""
+    facts = [
+        row
+        for year in range(2020, 2025)
+        for row in facts_of(1, year, totalRevenue=1) + facts_of(1, year, "CASH_FLOW", netIncome=1)
+    ]
+    store.companies.replace(table("companies", [(1, "AAA", "A", None)]))
+    store.facts.replace(table("financial_statements", numbered(facts)))
+    store.facts.compact()
+    return store
+
+
+def test_a_filter_on_the_statement_picks_folders(compacted):
+    plan = plan_of(compacted.facts.read().where("statement_type = 'CASH_FLOW'"))
+    assert re.search(r"PartitionFilters: \[[^]]*\(statement#\d+ = CASH_FLOW\)", plan)
+
+
+def test_a_small_load_reads_its_own_statement_and_dates_and_shuffles_no_fact(compacted, table):
+    offered = table("financial_statements", numbered(facts_of(1, 2023, totalRevenue=9)))
+    stored = compacted.counterparts(materialize(offered))
+    folders = re.search(r"PartitionFilters: \[[^]]*INCOME_STATEMENT[^]]*", plan_of(stored))[0]
+    assert ">= 2023" in folders and "<= 2023" in folders
+    assert "GreaterThanOrEqual(fiscal_date_ending,2023-12-31)" in plan_of(stored)
+    assert shuffled_columns(stored) == []
+    assert rows_of(stored, "id") == [(7,)]
+
+
+def test_an_upsert_is_merged_only_with_the_part_that_it_touched(compacted, table):
+    merge_staged(compacted, table("staged_facts", [staged_row(1, 9, date="2023-12-31")]))
+    facts = compacted.facts.read()
+    assert rows_of(facts, "id", "metric_value") == [(n, 9 if n == 7 else 1) for n in range(1, 11)]
+    merged_scan = re.search(r"LeftAnti.*?FileScan[^\n]*", plan_of(facts), re.DOTALL)[0]
+    assert "GreaterThanOrEqual(fiscal_date_ending,2023-12-31)" in merged_scan

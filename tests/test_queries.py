@@ -15,7 +15,7 @@ QUERIES = all_queries()
 
 UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
-# These are estimates, learned or partly arbitrary, and have tests of their own.
+# These are estimates, learned, iterated or partly arbitrary, and have tests of their own.
 WITHOUT_SQL = {
     "append_new_facts",
     "approx_heavy_companies",
@@ -25,6 +25,7 @@ WITHOUT_SQL = {
     "loss_risk_scores",
     "peer_clusters",
     "revenue_forecast",
+    "rolling_refresh_with_backoff",
     "statement_anomaly_scores",
 }
 

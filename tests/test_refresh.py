@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from ledgerloom.plans.refresh import rolling
+from ledgerloom.plans.refresh import backoff, rolling
 from ledgerloom.plans.refresh.monthly import refresh_all, report_table
 from ledgerloom.schemas import STATEMENT_TYPES
 from ledgerloom.sources.long_csv import current_export
@@ -32,6 +32,29 @@ def test_the_rolling_refresh_commits_facts_before_sync_times(store, table):
     assert rows_of(store.companies.read()) == [(1, "AAA", "A", midnight), *companies[1:]]
 
 
+def test_companies_that_always_fail_make_way_and_a_day_is_never_run_twice(store, table):
+    failing = [(number, f"F{number}", None, None) for number in range(2, 10)]
+    store.companies.replace(table("companies", [(1, "AAA", "A", at(0)), *failing]))
+    payloads = table("payloads", [*COMPLETE_RUN, response(5, "F2", BODY)])
+
+    def run(day):
+        picks = backoff.refresh_due(store, payloads, datetime(2025, 7, day))
+        rows = rows_of(picks, "ticker", "facts_inserted", "failures", "due_date")
+        return [(*row, due.day) for *row, due in rows]
+
+    with stop_before_commit("financial_statements"):
+        run(1)
+    assert run(1) == [("F2", 2, 1, 3), *[(f"F{number}", 0, 1, 3) for number in range(3, 10)]]
+    with stop_before_commit("companies"):
+        run(2)
+    assert run(2) == [("AAA", 6, 0, 3)]
+    assert run(3) == [(f"F{number}", 0, 2, 7) for number in range(2, 10)]
+    assert store.facts.read().count() == 8
+    assert rows_of(store.companies.read()) == [(1, "AAA", "A", datetime(2025, 7, 2)), *failing]
+    failed = backoff.pick_table(store).read().where("ticker = 'F2'").first().failed
+    assert failed == [("BALANCE_SHEET", "No response"), ("CASH_FLOW", "No response")]
+
+
 def test_a_budget_below_one_company_is_refused():
     with pytest.raises(ValueError, match="budget"):
         rolling.companies_per_day(2)

@@ -1,17 +1,19 @@
 """KPIs and reports, against figures worked out by hand."""
 
+from pathlib import Path
+
 import pytest
 
-from ledgerloom.operators.kpis import period_kpis, periods_across, with_kpis
+from ledgerloom.operators.kpis import format_report, period_kpis, periods_across, with_kpis
 from ledgerloom.operators.statements import pivot_max, pivot_mean
+from ledgerloom.plans.loading.database import copy_to_database
 from ledgerloom.plans.loading.staged import append_staged
-from ledgerloom.plans.maintenance.layout import archive_periods
-from ledgerloom.plans.reporting import all_metrics, kpi_tables
+from ledgerloom.plans.maintenance.layout import archive_periods, compact_facts
+from ledgerloom.plans.reporting import all_metrics, database_report, export, kpi_tables
 from ledgerloom.plans.reporting.csv_report import report_from_csv
-from ledgerloom.plans.reporting.export import export_store
 from ledgerloom.plans.reporting.stored_report import report_from_store
 from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, KPIS, PERIOD_KEY
-from ledgerloom.session import settings
+from ledgerloom.sources.database import embedded_database
 from tests.support import facts_of, numbered, rows_of, staged_row
 
 REPORT_COLUMNS = ["ticker", "company_name", "period_label", "kpi", "formatted"]
@@ -49,7 +51,7 @@ def expected_report(net_margins):
 
 
 def test_the_csv_report_averages_copies_and_shows_losses(spark, filled_store, tmp_path):
-    export_store(filled_store, str(tmp_path / "csv"))
+    export.export_store(filled_store, str(tmp_path / "csv"))
     report = report_from_csv(spark, str(tmp_path / "csv"), "AAA")
     assert shown(report) == expected_report(["6.25%", "-0.50%"])
 
@@ -87,6 +89,7 @@ def test_the_kpi_table_recomputes_only_companies_that_gained_facts(filled_store,
 
     assert kpi_tables.refresh_kpi_table(filled_store) == 3
     append_staged(filled_store, table("staged_facts", [staged_row(1, 5, 2, "2023-12-31")]))
+    compact_facts(filled_store)
     assert [kpi_tables.refresh_kpi_table(filled_store) for _ in range(2)] == [2, 0]
     assert_equals_rebuild()
 
@@ -109,6 +112,41 @@ def test_clashing_metric_names_get_columns_of_their_own(caplog):
     assert "'EBIT' clashes" in caplog.text
 
 
-def test_too_many_metrics_for_a_pivot_is_an_error_and_not_a_cut(spark, filled_store):
-    with settings(spark, {"spark.sql.pivotMaxValues": "3"}), pytest.raises(ValueError):
-        all_metrics.metric_names(filled_store.facts.read())
+def test_a_large_vocabulary_is_written_in_column_groups(filled_store, tmp_path):
+    tables = filled_store.facts.read(), filled_store.companies.read()
+    groups = all_metrics.write_wide_table(*tables, str(tmp_path / "wide"), group_size=4)
+    assert [(wide.count(), wide.columns[3:]) for wide, _ in groups] == [
+        (3, ["grossProfit", "netIncome", "operatingIncome", "totalCurrentAssets"]),
+        (3, ["totalCurrentLiabilities", "totalRevenue"]),
+    ]
+
+
+def test_a_shipped_copy_is_the_export_byte_for_byte(spark, filled_store, table, tmp_path):
+    filled_store.companies.upsert(table("companies", [(2, "BBB", 'Two\n"lines"', None)]))
+    location, copy = tmp_path / "csv", tmp_path / "copy"
+    assert export.ship_export(filled_store, str(location), str(copy)).count() == 11
+    contents = [sorted(map(Path.read_bytes, folder.rglob("part-*"))) for folder in (location, copy)]
+    assert contents[0] == contents[1]
+    reports = [rows_of(report_from_csv(spark, str(folder))) for folder in (location, copy)]
+    assert reports[0] == reports[1]
+
+
+def test_a_copy_that_lost_records_fails_the_shipment(filled_store, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "copy_export", lambda _spark, _export, copy: Path(copy).mkdir())
+    with pytest.raises(export.ShipmentError, match="11 records exported, 0 read"):
+        export.ship_export(filled_store, str(tmp_path / "csv"), str(tmp_path / "copy"))
+
+
+def test_the_database_report_fetches_exactly_the_six_measures(spark, filled_store, table, caplog):
+    others = facts_of(1, 2024, **{"netIncome ": 900, "costOfSales": 1})
+    filled_store.facts.append(table("financial_statements", [(20, *others[0]), (21, *others[1])]))
+    filled_store.companies.append(table("companies", [(0, "AAA ", "Padded", None)]))
+    with embedded_database(spark) as database:
+        assert database_report.kpis_from_database(database).collect() == []
+        assert "holds no facts" in caplog.text
+        copy_to_database(database, filled_store.companies.read(), filled_store.facts.read())
+        assert database_report.read_measures(database).count() == 11
+        report = format_report(database_report.kpis_from_database(database, "AAA"))
+        assert shown(report) == expected_report(["7.50%", "0.00%"])
+    with pytest.raises(ConnectionError, match="Could not connect"):
+        database_report.kpis_from_database(database)

@@ -1,5 +1,7 @@
 """The store's tables, scratch space, and the CSV and JSON exchange formats."""
 
+import json
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
@@ -8,10 +10,9 @@ from urllib.parse import urlparse
 import pytest
 
 from ledgerloom.schemas import LONG_ROWS
-from ledgerloom.sources import store as store_module
 from ledgerloom.sources.folders import Folder
 from ledgerloom.sources.landing import read_landing, write_landing
-from ledgerloom.sources.long_csv import read_long_csv, write_export
+from ledgerloom.sources.long_csv import read_long_csv, superseded_exports, write_export
 from ledgerloom.sources.scratch import materialize, scratch_scope, shared_folder
 from ledgerloom.sources.store import trial_store
 from ledgerloom.sources.tables import small_table
@@ -52,13 +53,27 @@ def test_a_stopped_write_never_shows_and_earlier_reads_stay_valid(spark, store,
     assert superseded == ["000001-full", "000002-full"]
 
 
-def test_many_upserts_are_folded_into_a_full_write(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+def test_neither_many_upserts_nor_a_compaction_make_other_rows_count_as_changed(store, pairs):
     table = store.table("pairs", PAIRS, ["key"])
-    for number in range(3):
-        table.upsert(pairs((0, str(number)), (number + 1, "x")), label=f"step-{number}")
-    assert [(each.kind, each.label) for each in table.versions()] == [("full", "step-2")]
-    assert rows_of(table.read()) == [(0, "2"), (1, "x"), (2, "x"), (3, "x")]
+    table.replace(pairs((1, "a"), (2, "b"), (3, "c")))
+    for number in range(20):
+        table.upsert(pairs((2, str(number))), label=f"step-{number}")
+    expected = [(1, "a", False), (2, "19", True), (3, "c", False)]
+    assert rows_of(table.read_flagging_changes("changed", since=1)) == expected
+
+    table.compact()
+    assert [(each.kind, each.label) for each in table.versions()] == [("compacted", "step-19")]
+    assert rows_of(table.read_flagging_changes("changed", since=1)) == expected
+    assert not table.replaced_since(1)
+    shutil.rmtree(Path(table.location, "000002-changed-step-0"))
+    assert table.replaced_since(1) and not table.replaced_since(2)
+
+
+def test_inserting_nothing_new_adds_no_folder(store, pairs):
+    table = store.table("pairs", PAIRS, ["key"])
+    offers = [pairs((1, "a")), pairs((1, "b")), pairs()]
+    assert [table.insert_absent(rows) for rows in offers] == [1, 0, 0]
+    assert len(list(Path(table.location).iterdir())) == 1
 
 
 def test_creating_tables_again_leaves_their_rows_alone(store, table):
@@ -113,6 +128,13 @@ def test_any_text_survives_the_export(spark, tmp_path):
     expected = small_table(spark, rows * 2, LONG_ROWS)
     assert rows_of(read_long_csv(spark, str(tmp_path))) == rows_of(expected)
 
+    manifest = json.loads((tmp_path / "_manifest.json").read_text())
+    (copy := tmp_path / "some copy").mkdir()
+    for file in manifest["files"]:
+        shutil.copy(tmp_path / file, copy)
+    assert rows_of(read_long_csv(spark, str(copy))) == rows_of(expected)
+    assert [Path(old).name for old in superseded_exports(spark, str(tmp_path))] == ["000001-full"]
+
 
 def test_a_stopped_export_is_never_read(spark, tmp_path):
     location = str(tmp_path / "export")
@@ -131,10 +153,13 @@ def test_the_export_is_plain_csv_with_a_header(spark, tmp_path):
     ]
 
 
-def test_a_broken_quote_in_a_loose_file_costs_only_its_line(spark, tmp_path):
+def test_a_broken_quote_in_a_loose_file_costs_only_its_line(spark, tmp_path, caplog):
     file = tmp_path / "edited.csv"
     file.write_bytes(b'AAA,"open,2024-12-31,m,1\r\nBBB,B,2024-12-31,m,2\r\n')
     assert rows_of(read_long_csv(spark, str(file)), "ticker", "metric_value") == [("BBB", 2)]
+    file.write_bytes(b'AAA,"open,2024-12-31,m,1\nBBB,B,2024-12-31,m,2\nCCC,C,2024-12-31,m",3\n')
+    assert rows_of(read_long_csv(spark, str(file)), "ticker", "metric_value") == [("BBB", 2)]
+    assert "Rejected 2 lines" in caplog.text
 
 
 def test_responses_survive_landing(spark, table):

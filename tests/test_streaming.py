@@ -2,9 +2,9 @@
 
 import pytest
 
-from ledgerloom.schemas import PAYLOADS, STAGED_FACTS
+from ledgerloom.schemas import INGEST_RUNS, PAYLOADS, STAGED_FACTS
 from ledgerloom.sources.tables import small_table
-from ledgerloom.streaming import alerts, loading, monitoring
+from ledgerloom.streaming import alerts, heartbeats, loading, monitoring
 from ledgerloom.streaming.runner import read_arrivals
 from tests.awkward import THROTTLED
 from tests.support import (
@@ -88,9 +88,25 @@ def test_bad_data_is_announced_once_with_its_report(store, deliver):
     ]
 
 
-def test_each_restated_value_is_announced_once(store, table, deliver):
-    store.facts.replace(table("financial_statements", numbered(facts_of(1, 2024, totalRevenue=1))))
+@pytest.mark.parametrize("tier", ["facts", "archived_facts"])
+def test_each_restated_value_is_announced_once(store, table, deliver, tier):
+    facts = table("financial_statements", numbered(facts_of(1, 2024, totalRevenue=1)))
+    getattr(store, tier).replace(facts)
     for values in ([1, 2, 2], [2, 3]):
         rows = [staged_row(number, value) for number, value in enumerate(values)]
         deliver(alerts.start_restatement_alerts, rows, STAGED_FACTS)
     assert rows_of(alerts.restatement_table(store).read(), "staged_value") == [(2,), (3,)]
+
+
+def test_a_silent_account_is_flagged_by_the_runs_of_others_and_cleared_by_late_rows(store, deliver):
+    def after(*runs):
+        rows = [(run, name, at(60 * hour), at(60 * hour), code) for run, name, hour, code in runs]
+        deliver(heartbeats.start_heartbeat_alerts, rows, INGEST_RUNS)
+        return rows_of(heartbeats.heartbeat_alerts(store).drop("overdue_at"))
+
+    assert after((1, "quiet", 0, 0), (2, "quiet", 1, 1), (3, "busy", 25, 0)) == []
+    with stop_before_commit("silences"):
+        after((4, "busy", 26, 0))
+    assert after() == [("quiet", at(0), None, 1)]
+    assert after((5, "quiet", 30, 0)) == [("quiet", at(0), at(30 * 60), 1)]
+    assert after((6, "quiet", 5, 0)) == []
