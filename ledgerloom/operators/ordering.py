@@ -83,6 +83,9 @@ class OrderedGroups:
         """
         place = F.struct(*order)
         cuts, most_cuts = _choose_cuts(rows, keys, place)
+        if most_cuts == 0:
+            # With a slice that is a constant null, the optimizer drops every table of carries.
+            return cls(rows.withColumn(_SLICE, F.lit(None).cast("int")), keys, order)
         sliced = rows.join(F.broadcast(cuts), list(keys), "left")
         sliced = sliced.withColumn(_SLICE, F.when(F.col(_CUTS).isNotNull(), 0))
         # Count the cuts at or before each row by binary search, unrolled to stay in generated code.
