@@ -31,6 +31,10 @@ def bounded_sample(rows: DataFrame, stratum: str, limit: int) -> DataFrame:
     )
 
 
+def sigmoid(scores: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(scores / 2)) / 2
+
+
 def minimise(loss: Loss, size: int, tolerance: float = 1e-5) -> np.ndarray:
     """The weights at which L-BFGS stops gaining on a ``loss`` that also gives its gradient."""
     weights, history = np.zeros(size), deque(maxlen=8)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.llm.batches import by_text_size
 from ledgerloom.llm.documents import text_or_empty
-from ledgerloom.llm.fitting import bounded_sample, minimise
+from ledgerloom.llm.fitting import bounded_sample, minimise, sigmoid
 from ledgerloom.llm.pii_labelers import FEATURE_CELLS, LABELERS, Mention
 from ledgerloom.llm.pii_spans import KINDS, propose
 from ledgerloom.llm.steps import saved
@@ -90,11 +90,7 @@ def estimate_reliabilities(mentions: DataFrame) -> np.ndarray:
 
 def soft_labels(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
     """The chance that each row of votes is on personal data, if labelers err independently."""
-    return _sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
-
-
-def _sigmoid(scores: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(scores / 2)) / 2
+    return sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
@@ -127,7 +123,7 @@ def _train_classifier(
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         scores = np.bincount(rows, weights[cells], len(targets))
         value = (np.logaddexp(0, scores) - targets * scores).sum()
-        gradient = np.bincount(cells, (_sigmoid(scores) - targets)[rows], FEATURE_CELLS)
+        gradient = np.bincount(cells, (sigmoid(scores) - targets)[rows], FEATURE_CELLS)
         return value + penalty / 2 * (weights @ weights), gradient + penalty * weights
 
     return minimise(loss, FEATURE_CELLS)

@@ -20,7 +20,6 @@ from ledgerloom.llm import (
     toxicity,
     warc,
 )
-from ledgerloom.llm.crf import Tagger
 from ledgerloom.llm.documents import in_fold, text_or_empty, words
 from ledgerloom.llm.pii_spans import BASE_KINDS
 from ledgerloom.llm.steps import saved
@@ -76,12 +75,11 @@ def word_count() -> Column:
     return F.size(words(text_or_empty())).cast("long")
 
 
-def toxicity_tagger(spark: SparkSession, tables_dir: str) -> Tagger:
-    """A tagger trained on the folder's labelled documents outside the holdout."""
+def toxicity_detector(spark: SparkSession, tables_dir: str) -> toxicity.Detector:
+    """A detector trained on the folder's labelled documents outside the holdout."""
     labels = read(spark, tables_dir, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
     with scratch_scope():
-        tokens = toxicity.label_tokens(read(spark, tables_dir, "documents"), labels)
-        return toxicity.train_tagger(tokens)
+        return toxicity.train_detector(read(spark, tables_dir, "documents"), labels)
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
@@ -129,7 +127,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity score, verdict and offending spans."""
     docs = read(spark, tables_dir, "documents")
-    return toxicity.score_documents(docs, toxicity_tagger(spark, tables_dir)).select(
+    return toxicity.score_documents(docs, toxicity_detector(spark, tables_dir)).select(
         "doc_id",
         in_fold(*TOXICITY_HOLDOUT).alias("held_out"),
         "score",

@@ -1,12 +1,14 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 The field learns from labelled tokens. Where only whole documents are labelled, ``label_tokens``
-derives those: it finds the words and stems that hardly occur outside toxic documents, and tags them
-there. The field then also recognises their unseen variants.
+derives those: it finds the words and stems that are far more frequent in toxic documents, and tags
+them there. The field then also recognises their unseen variants. Such a word may also turn up in a
+harmless text, so a document's score weighs the number of toxic tokens against the text's length.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from ledgerloom.functions.evaluation import pinned
 from ledgerloom.llm.batches import CodePoints, bounds_of, by_text_size
 from ledgerloom.llm.crf import STEM_LENGTHS, Chains, Tagger
 from ledgerloom.llm.documents import text_or_empty
-from ledgerloom.llm.fitting import bounded_sample
+from ledgerloom.llm.fitting import bounded_sample, minimise, sigmoid
 from ledgerloom.llm.steps import saved
 
 # Training sees a token up to this length, and chains of this many tokens.
@@ -28,35 +30,63 @@ CHAIN_TOKENS = 128
 
 # What it takes for a word or stem to count as a sign of toxicity.
 MIN_CUE_USES = 5
-MIN_CUE_PRECISION = 0.9
+MIN_RATE_RATIO = 8
 MIN_TOXIC_SHARE = 0.2
 MAX_CUES = 5000
 
 # Marginals below this don't add up, or else every long text would seem toxic.
 NOISE_FLOOR = 0.25
 SPAN_THRESHOLD = 0.5
+# Until labels say otherwise, one clearly toxic token makes a text toxic, whatever its length.
+PRIOR_WEIGHTS = (-5.0, 8.0, 0.0, 0.0)
+USUAL_TOKENS = 200
 
 _SCORES = (
     "doc_id BIGINT, score DOUBLE, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>"
 )
 
 
-def label_tokens(
-    docs: DataFrame, labels: DataFrame, docs_per_class: int = 3000, max_chars: int = 12_000
-) -> DataFrame:
-    """Rows of ``tokens`` and their ``tags``, from labels of ``doc_id`` and ``toxic``, 1 or 0.
+@dataclass(frozen=True)
+class Detector:
+    """A tagger, and the weights of the logistic function that turns its evidence into a score."""
 
-    They come from a sample of at most ``docs_per_class`` labels of either value, less the texts
-    longer than ``max_chars``, and with near copies counted once. Null labels are ignored, and of
-    conflicting ones the toxic one counts.
+    tagger: Tagger
+    weights: Sequence[float] = PRIOR_WEIGHTS
+
+    def judge(self, texts: list[str]) -> tuple[np.ndarray, pa.Array]:
+        """The score and the spans of each text."""
+        evidence, spans = _examine(texts, self.tagger)
+        return sigmoid(evidence @ self.weights) * evidence[:, 0], spans
+
+
+def train_detector(docs: DataFrame, labels: DataFrame, docs_per_class: int = 3000) -> Detector:
+    """Learn from labels of ``doc_id`` and ``toxic``, at most ``docs_per_class`` each of 1 and 0.
+
+    Null labels are ignored, and of conflicting ones the toxic one counts. Rows that share an id
+    count once. Without any toxic label, nothing is found toxic.
     """
     known = labels.select("doc_id", "toxic").dropna()
-    verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
-    tokens = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    verdicts = saved(known.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic")))
     sample = saved(
-        docs.select("doc_id", "text")
+        docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(bounded_sample(verdicts, "toxic", docs_per_class)), "doc_id")
-        .select("toxic", pinned(tokens=F.when(F.length("text") <= max_chars, tokens)))
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
+    )
+    tagger = train_tagger(label_tokens(sample))
+    class_sizes = dict(verdicts.groupBy("toxic").count().collect())
+    return Detector(tagger, _calibrate(tagger, sample, class_sizes))
+
+
+def label_tokens(judged: DataFrame, max_chars: int = 12_000) -> DataFrame:
+    """Rows of ``tokens`` and their ``tags``, from rows of ``text`` and a boolean ``toxic``.
+
+    Near copies count once, and texts beyond ``max_chars`` are left out, so that no one document
+    makes its own vocabulary seem toxic.
+    """
+    tokens = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    sample = saved(
+        judged.select("toxic", pinned(tokens=F.when(F.length("text") <= max_chars, tokens)))
         .where(F.size("tokens") > 0)
         .groupBy("toxic", F.array_min(_uses(F.col("tokens"))).alias("min_hash"))
         .agg(F.min("tokens").alias("tokens"))
@@ -99,36 +129,59 @@ def train_tagger(labelled: DataFrame, examples_per_class: int = 8000) -> Tagger:
     return Tagger.fit(chains, np.array(table["tags"].combine_chunks().flatten(), bool))
 
 
-def score_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def score_documents(docs: DataFrame, detector: Detector) -> DataFrame:
     """Per row, without a shuffle: ``doc_id``, a ``score`` from 0 to 1, and the offending ``spans``.
 
-    The score is the chance that any token is toxic, and at least the greatest marginal. A span is a
-    run of tokens that are likelier toxic than not, in code points with its end excluded. A null or
-    empty text, or one without letters and digits, scores 0. Repeated rows and null ids are scored
-    like any other, and other columns are ignored.
+    A span is a run of tokens that are likelier toxic than not, in code points with its end
+    excluded. A null or empty text, or one without letters and digits, scores 0. Repeated rows and
+    null ids are scored like any other, and other columns are ignored.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
-            scores, spans = _judge(batch["text"].to_pylist(), tagger)
+            scores, spans = detector.judge(batch["text"].to_pylist())
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "spans": spans})
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(score, _SCORES)
 
 
-def drop_toxic(docs: DataFrame, tagger: Tagger, threshold: float) -> DataFrame:
+def drop_toxic(docs: DataFrame, detector: Detector, threshold: float) -> DataFrame:
     """The rows that score below the threshold, with all their columns and without a shuffle."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         shares = by_text_size([pa.record_batch({"text": texts})])
-        scores = [_judge(share["text"].to_pylist(), tagger)[0] for share in shares]
+        scores = [detector.judge(share["text"].to_pylist())[0] for share in shares]
         return pa.array(np.concatenate([[], *scores]))
 
     return docs.where(score(text_or_empty()) < threshold)
 
 
+def _calibrate(
+    tagger: Tagger, sample: DataFrame, class_sizes: dict[bool, int], penalty: float = 0.1
+) -> np.ndarray:
+    """Logistic regression on the sample's evidence, with each class weighted up to its size."""
+
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches):
+            evidence, _ = _examine(batch["text"].to_pylist(), tagger)
+            yield pa.record_batch({"toxic": batch["toxic"], "evidence": list(evidence)})
+
+    rows = sorted(sample.mapInArrow(examine, "toxic BOOLEAN, evidence ARRAY<DOUBLE>").collect())
+    toxic = np.array([row.toxic for row in rows], int)
+    evidence = np.array([row.evidence for row in rows]).reshape(-1, len(PRIOR_WEIGHTS))
+    stands_for = np.array([class_sizes[row.toxic] for row in rows]) / np.bincount(toxic)[toxic]
+
+    def loss(change: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = evidence @ (change + PRIOR_WEIGHTS)
+        value = stands_for @ (np.logaddexp(0, scores) - toxic * scores)
+        gradient = (stands_for * (sigmoid(scores) - toxic)) @ evidence
+        return value + penalty / 2 * (change @ change), gradient + penalty * change
+
+    return minimise(loss, len(PRIOR_WEIGHTS), tolerance=1e-8) + PRIOR_WEIGHTS
+
+
 def _uses(tokens: Column) -> Column:
     """Each token's hash together with its neighbours. Copies of a passage make no new uses."""
     return F.transform(
@@ -162,12 +215,12 @@ def _toxic_cues(sample: DataFrame) -> list[str]:
     tested, share = counts.agg(F.count("*"), F.sum(toxic) / F.sum(toxic + clean)).first()
     if not tested or share == 1:
         return []
+    is_frequent = toxic * (1 - share) >= clean * share * MIN_RATE_RATIO
     # By Chernoff's bound, so uneven a split has at most the chance exp(-surprise).
     share, total = max(share, MIN_TOXIC_SHARE), toxic + clean
     surprise = toxic * F.log(toxic / total / share)
     surprise += F.zeroifnull(clean * F.log(clean / total / (1 - share)))
-    is_precise = toxic / total >= max(MIN_CUE_PRECISION, share)
-    cues = counts.where(F.col("in_several") & is_precise & (surprise > math.log(2 * tested)))
+    cues = counts.where(F.col("in_several") & is_frequent & (surprise > math.log(2 * tested)))
     return [row.cue for row in cues.orderBy(toxic.desc(), "cue").take(MAX_CUES)]
 
 
@@ -175,18 +228,13 @@ def _symbol(character: str) -> int:
     return ord(character.lower()[0]) if character.isalnum() else 0
 
 
-def _judge(texts: list[str], tagger: Tagger) -> tuple[np.ndarray, pa.Array]:
-    """The score and the spans of each text."""
+def _examine(texts: list[str], tagger: Tagger) -> tuple[np.ndarray, pa.Array]:
+    """The ``_evidence`` and the spans of each text."""
     joined = CodePoints.of(texts)
     chains = _chains(joined)
     marginals = tagger.marginals(chains)
     doc = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(chains.starts, joined.bounds)))
 
-    peaks, all_harmless = np.zeros(len(texts)), np.ones(len(texts))
-    notable = marginals > NOISE_FLOOR
-    np.maximum.at(peaks, doc, marginals)
-    np.multiply.at(all_harmless, doc[notable], 1 - marginals[notable])
-
     tagged = marginals > SPAN_THRESHOLD
     continues = tagged & np.roll(tagged, 1) & ~chains.is_first
     firsts = np.flatnonzero(tagged & ~continues)
@@ -201,7 +249,20 @@ def _judge(texts: list[str], tagger: Tagger) -> tuple[np.ndarray, pa.Array]:
         ["start", "end", "score"],
     )
     span_bounds = np.searchsorted(doc[firsts], np.arange(len(texts) + 1))
-    return np.maximum(peaks, 1 - all_harmless), pa.ListArray.from_arrays(span_bounds, spans)
+    return _evidence(marginals, doc, len(texts)), pa.ListArray.from_arrays(span_bounds, spans)
+
+
+def _evidence(marginals: np.ndarray, doc: np.ndarray, texts: int) -> np.ndarray:
+    """Per text: whether it has tokens, the chance that any is toxic, the logarithm of how many are,
+    and that chance again, weighted by the logarithm of the text's length."""
+    tokens, notable = np.bincount(doc, minlength=texts), marginals > NOISE_FLOOR
+    peaks, all_harmless = np.zeros(texts), np.ones(texts)
+    np.maximum.at(peaks, doc, marginals)
+    np.multiply.at(all_harmless, doc[notable], 1 - marginals[notable])
+    any_toxic = np.maximum(peaks, 1 - all_harmless)
+    expected = np.bincount(doc[notable], marginals[notable], texts)
+    length = np.log(np.maximum(tokens, 1) / USUAL_TOKENS)
+    return np.column_stack([tokens > 0, any_toxic, np.log(expected.clip(1)), any_toxic * length])
 
 
 def _chains(joined: CodePoints) -> Chains:

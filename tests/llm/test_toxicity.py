@@ -1,4 +1,4 @@
-"""The random field against enumeration, and the tagger on documents that it never saw.
+"""The random field against enumeration, and the detector on documents that it never saw.
 
 The insults here are made up for the tests.
 """
@@ -18,15 +18,14 @@ INSULTS = ["snarg", "grumblewit", "grumblefoot", "grumbleoaf", "grumblesack"]
 
 
 @pytest.fixture(scope="module")
-def tagger(frame):
+def detector(frame):
     writer = Writer()
     docs, labels = [*enumerate(ODD_TEXTS, 1000)], [(1000, 1), (None, 1), (1, None)]
     for number in range(300):
         insults = writer.choices(INSULTS, k=2 * (number % 5 == 0))
         docs.append((number, " ".join([writer.prose(20), *insults, writer.prose(20)])))
         labels.append((number, int(bool(insults))))
-    labelled = toxicity.label_tokens(frame(docs + docs[:20]), frame(labels + labels[:9], LABELS))
-    return toxicity.train_tagger(labelled)
+    return toxicity.train_detector(frame(docs + docs[:20]), frame(labels + labels[:9], LABELS))
 
 
 def test_marginals_equal_a_sum_over_all_taggings():
@@ -40,10 +39,10 @@ def test_marginals_equal_a_sum_over_all_taggings():
     assert odds / (1 + odds) == pytest.approx(weights @ taggings / weights.sum())
 
 
-def test_spans_point_at_known_insults_and_unseen_variants_anywhere_in_a_text(frame, tagger):
+def test_spans_point_at_known_insults_and_unseen_variants_anywhere_in_a_text(frame, detector):
     long_text = Writer(1).prose(50_000)
     texts = ["\U0001f600 bade, SNARG!\nlemi", "go grumblenose snarg fi", f"{long_text} snarg"]
-    scored = toxicity.score_documents(frame(enumerate([*texts, long_text])), tagger)
+    scored = toxicity.score_documents(frame(enumerate([*texts, long_text])), detector)
     *toxic, clean = scored.orderBy("doc_id").collect()
     offending = [[texts[row.doc_id][start:end] for start, end, _ in row.spans] for row in toxic]
     assert offending == [["SNARG"], ["grumblenose snarg"], ["snarg"]]
@@ -51,19 +50,33 @@ def test_spans_point_at_known_insults_and_unseen_variants_anywhere_in_a_text(fra
     assert clean.score < 0.1 and clean.spans == []
 
 
-def test_odd_rows_are_harmless_and_stay_with_their_columns(frame, tagger):
+def test_a_word_that_harmless_texts_also_use_counts_only_when_it_is_frequent(frame):
+    writer = Writer()
+
+    def text(insults):
+        return " snarg ".join(writer.prose(60 // (insults + 1)) for _ in range(insults + 1))
+
+    insults = [4] * 60 + [1] * 30 + [0] * 300
+    labels = frame([(number, int(count > 1)) for number, count in enumerate(insults)], LABELS)
+    learned = toxicity.train_detector(frame(enumerate(map(text, insults))), labels)
+    scored = toxicity.score_documents(frame([(1, text(1)), (4, text(4))]), learned)
+    (_, once), (_, often) = rows_of(scored, "doc_id", "score")
+    assert once < 0.3 and often > 0.9
+
+
+def test_odd_rows_are_harmless_and_stay_with_their_columns(frame, detector):
     rows = [(None, "bade"), *enumerate(ODD_TEXTS), (6, ODD_TEXTS[6])]
-    scores = rows_of(toxicity.score_documents(frame(rows), tagger), "doc_id", "score")
+    scores = rows_of(toxicity.score_documents(frame(rows), detector), "doc_id", "score")
     assert scores[1:4] == [(0, 0.0), (1, 0.0), (2, 0.0)]
     assert len(scores) == len(rows) and all(0 <= score < 0.5 for _, score in scores)
     docs = frame([*rows, (9, "bade snarg lemi")])
-    kept = toxicity.drop_toxic(docs, tagger, 0.7)
+    kept = toxicity.drop_toxic(docs, detector, 0.7)
     assert (kept.columns, rows_of(kept, "doc_id", "text")) == (docs.columns, rows)
 
 
 def test_without_labels_nothing_is_toxic(frame):
-    untaught = toxicity.train_tagger(toxicity.label_tokens(frame([]), frame([], LABELS)))
-    assert toxicity.score_documents(frame([(1, "snarg")]), untaught).first().score < 1e-9
+    untaught = toxicity.train_detector(frame([]), frame([], LABELS))
+    assert toxicity.score_documents(frame([(1, "snarg")]), untaught).first().score < 0.01
     assert toxicity.score_documents(frame([]), untaught).collect() == []
 
 
