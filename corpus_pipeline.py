@@ -19,9 +19,9 @@ RECIPE = replace(queries.RECIPE, share=0.8, max_epochs=1)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a tagger trained on the folder's labels finds toxic. Null and empty texts stay."""
-    tagger = queries.toxicity_tagger(spark, sf_dir)
-    return toxicity.drop_toxic(docs.select(DOCUMENT_COLUMNS), tagger, queries.TOXIC_FROM)
+    """Drop what a model of the folder's labels finds toxic. Null and empty texts stay."""
+    detector = queries.toxicity_detector(spark, sf_dir)
+    return toxicity.drop_toxic(docs.select(DOCUMENT_COLUMNS), detector, queries.TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
