@@ -8,7 +8,7 @@ harmless text, so a document's score weighs the number of toxic tokens against t
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,6 @@ NOISE_FLOOR = 0.25
 SPAN_THRESHOLD = 0.5
 # Until labels say otherwise, one clearly toxic token makes a text toxic, whatever its length.
 PRIOR_WEIGHTS = (-5.0, 8.0, 0.0, 0.0)
-USUAL_TOKENS = 200
 
 _SCORES = (
     "doc_id BIGINT, score DOUBLE, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>"
@@ -48,15 +47,27 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class Detector:
-    """A tagger, and the weights of the logistic function that turns its evidence into a score."""
+    """A tagger, and the logistic function that turns its evidence into a score.
+
+    ``log_lengths`` are the least, mean and greatest of the toxic texts that it learned from.
+    A length beyond them counts as the nearest, since nothing is known about it.
+    """
 
     tagger: Tagger
     weights: Sequence[float] = PRIOR_WEIGHTS
+    log_lengths: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
     def judge(self, texts: list[str]) -> tuple[np.ndarray, pa.Array]:
         """The score and the spans of each text."""
         evidence, spans = _examine(texts, self.tagger)
-        return sigmoid(evidence @ self.weights) * evidence[:, 0], spans
+        features = self.features(evidence)
+        return sigmoid(features @ self.weights) * features[:, 0], spans
+
+    def features(self, evidence: np.ndarray) -> np.ndarray:
+        (tokens, any_toxic, toxic_tokens), (least, mean, greatest) = evidence.T, self.log_lengths
+        length = np.log1p(tokens).clip(least, greatest) - mean
+        count = np.log(toxic_tokens.clip(min=1))
+        return np.column_stack([tokens > 0, any_toxic, count, any_toxic * length])
 
 
 def train_detector(docs: DataFrame, labels: DataFrame, docs_per_class: int = 3000) -> Detector:
@@ -75,7 +86,7 @@ def train_detector(docs: DataFrame, labels: DataFrame, docs_per_class: int = 300
     )
     tagger = train_tagger(label_tokens(sample))
     class_sizes = dict(verdicts.groupBy("toxic").count().collect())
-    return Detector(tagger, _calibrate(tagger, sample, class_sizes))
+    return _calibrate(tagger, sample, class_sizes)
 
 
 def label_tokens(judged: DataFrame, max_chars: int = 12_000) -> DataFrame:
@@ -160,7 +171,7 @@ def drop_toxic(docs: DataFrame, detector: Detector, threshold: float) -> DataFra
 
 def _calibrate(
     tagger: Tagger, sample: DataFrame, class_sizes: dict[bool, int], penalty: float = 0.1
-) -> np.ndarray:
+) -> Detector:
     """Logistic regression on the sample's evidence, with each class weighted up to its size."""
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,16 +181,22 @@ def _calibrate(
 
     rows = sorted(sample.mapInArrow(examine, "toxic BOOLEAN, evidence ARRAY<DOUBLE>").collect())
     toxic = np.array([row.toxic for row in rows], int)
-    evidence = np.array([row.evidence for row in rows]).reshape(-1, len(PRIOR_WEIGHTS))
+    if not toxic.any():
+        return Detector(tagger)
+    evidence = np.array([row.evidence for row in rows])
+    lengths = np.log1p(evidence[toxic == 1, 0])
+    detector = Detector(tagger, log_lengths=(lengths.min(), lengths.mean(), lengths.max()))
+    features = detector.features(evidence)
     stands_for = np.array([class_sizes[row.toxic] for row in rows]) / np.bincount(toxic)[toxic]
 
     def loss(change: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = evidence @ (change + PRIOR_WEIGHTS)
+        scores = features @ (change + PRIOR_WEIGHTS)
         value = stands_for @ (np.logaddexp(0, scores) - toxic * scores)
-        gradient = (stands_for * (sigmoid(scores) - toxic)) @ evidence
+        gradient = (stands_for * (sigmoid(scores) - toxic)) @ features
         return value + penalty / 2 * (change @ change), gradient + penalty * change
 
-    return minimise(loss, len(PRIOR_WEIGHTS), tolerance=1e-8) + PRIOR_WEIGHTS
+    change = minimise(loss, len(PRIOR_WEIGHTS), tolerance=1e-8)
+    return replace(detector, weights=change + PRIOR_WEIGHTS)
 
 
 def _uses(tokens: Column) -> Column:
@@ -253,16 +270,14 @@ def _examine(texts: list[str], tagger: Tagger) -> tuple[np.ndarray, pa.Array]:
 
 
 def _evidence(marginals: np.ndarray, doc: np.ndarray, texts: int) -> np.ndarray:
-    """Per text: whether it has tokens, the chance that any is toxic, the logarithm of how many are,
-    and that chance again, weighted by the logarithm of the text's length."""
+    """Per text: its tokens, the chance that any is toxic, and the expected number of those."""
     tokens, notable = np.bincount(doc, minlength=texts), marginals > NOISE_FLOOR
     peaks, all_harmless = np.zeros(texts), np.ones(texts)
     np.maximum.at(peaks, doc, marginals)
     np.multiply.at(all_harmless, doc[notable], 1 - marginals[notable])
     any_toxic = np.maximum(peaks, 1 - all_harmless)
     expected = np.bincount(doc[notable], marginals[notable], texts)
-    length = np.log(np.maximum(tokens, 1) / USUAL_TOKENS)
-    return np.column_stack([tokens > 0, any_toxic, np.log(expected.clip(1)), any_toxic * length])
+    return np.column_stack([tokens, any_toxic, expected])
 
 
 def _chains(joined: CodePoints) -> Chains:
