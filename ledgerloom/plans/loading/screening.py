@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.arithmetic import widen
 from ledgerloom.functions.rules import IDENTITIES, Identity
-from ledgerloom.operators.facts import dated, first_per_key
-from ledgerloom.operators.joins import of_companies
+from ledgerloom.operators.facts import first_per_key
 from ledgerloom.plans.loading.inserts import commit_staging, stage_facts
-from ledgerloom.plans.loading.staged import rejected_rows, rejected_table
+from ledgerloom.plans.loading.staged import admit_staged
 from ledgerloom.schemas import FACT_KEY_COLUMNS
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.store import Store, Table, trial_store
@@ -54,10 +53,8 @@ def load_screened(
     store: Store, staged: DataFrame, rules: Sequence[Identity] = IDENTITIES
 ) -> DataFrame:
     """Quarantine the statements that break a rule, load the others, and return each one's fate."""
-    companies = store.companies.read()
-    rejected_table(store).insert_absent(rejected_rows(staged, companies))
-    rows = dated(staged)
-    verdicts = materialize(of_companies(check_statements(rows, rules), companies))
+    rows = admit_staged(store, staged)
+    verdicts = materialize(check_statements(rows, rules))
     failed = F.size("broken") > 0
     failing = rows.join(verdicts.where(failed), STATEMENT_KEY)
     held = contradictory_table(store).insert_absent(failing)

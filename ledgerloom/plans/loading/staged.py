@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.parsing import parse_date
 from ledgerloom.operators.facts import dated, first_per_key, unstored, with_parsed_date
-from ledgerloom.operators.joins import flag_orphans, of_companies, with_company
+from ledgerloom.operators.joins import flag_orphans, with_company
 from ledgerloom.plans.loading.inserts import commit_staging, stage_facts
 from ledgerloom.schemas import FACT_KEY, STAGED_FACTS
+from ledgerloom.sources.scratch import materialize, scratch_scope
 from ledgerloom.sources.store import Store, Table, trial_store
 from ledgerloom.sources.tables import read_table, read_tables, small_table
 
@@ -21,20 +22,33 @@ def rejected_table(store: Store) -> Table:
     return store.table("rejected_rows", f"{STAGED_FACTS}, reason STRING", ["row_id"])
 
 
-def rejected_rows(staged: DataFrame, companies: DataFrame) -> DataFrame:
-    """The staged rows without a real date or a known company, with the first such ``reason``."""
+def rejected_rows(staged: DataFrame, unknown: DataFrame) -> DataFrame:
+    """The staged rows with a bad date or an ``unknown`` company, and the first such ``reason``."""
     undated = parse_date(F.col("fiscal_date_ending")).isNull()
-    reason = F.when(undated, "bad_date").when(F.col("is_orphan"), "unknown_company")
-    return flag_orphans(staged, companies).withColumn("reason", reason).dropna(subset="reason")
+    return (
+        staged.join(unknown.withColumn("reason", F.lit("unknown_company")), "company_id", "left")
+        .withColumn("reason", F.when(undated, "bad_date").otherwise(F.col("reason")))
+        .dropna(subset="reason")
+    )
 
 
+def admit_staged(store: Store, staged: DataFrame) -> DataFrame:
+    """Record the ``rejected_rows``, and return the others with their dates parsed.
+
+    The unknown ids are found first. They are usually few, and then no staged row is shuffled.
+    """
+    ids = flag_orphans(staged.select("company_id").distinct(), store.companies.read())
+    unknown = materialize(ids.where("is_orphan").select("company_id"))
+    rejected = rejected_table(store).insert_absent(rejected_rows(staged, unknown))
+    log.info("Rejected %d staged rows", rejected)
+    return dated(staged).join(unknown, "company_id", "left_anti")
+
+
+@scratch_scope()
 def append_staged(store: Store, staged: DataFrame) -> int:
     """Insert the earliest staged row of each new fact key, and return how many there were."""
-    companies = store.companies.read()
-    rejected = rejected_table(store).insert_absent(rejected_rows(staged, companies))
-    log.info("Rejected %d staged rows", rejected)
-    accepted = of_companies(first_per_key(dated(staged), ["row_id"]), companies)
-    return commit_staging(store, stage_facts(store, accepted))
+    first = first_per_key(admit_staged(store, staged), ["row_id"])
+    return commit_staging(store, stage_facts(store, first))
 
 
 def count_load(staged: DataFrame, companies: DataFrame, facts: DataFrame) -> DataFrame:

@@ -63,7 +63,9 @@ def test_no_load_shuffles_a_whole_body(spark, small_dir):
 
 
 def test_staged_rows_are_scanned_no_more_often_than_needed(spark, small_dir):
-    rejected = rejected_rows(*read_tables(spark, small_dir, "staged_facts", "companies"))
+    unknown = spark.range(3).toDF("company_id")
+    rejected = rejected_rows(read_table(spark, small_dir, "staged_facts"), unknown)
+    assert shuffled_columns(rejected) == []
     assert plan_of(rejected).count("staged_facts.parquet") == 1
     assert plan_of(load_counts(spark, small_dir)).count("FileScan") == 4
 
