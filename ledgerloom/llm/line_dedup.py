@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,15 +109,22 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
 
 
+def _parts(line: Column) -> Column:
+    """A line's words, and empty strings. Spaces alone split much faster than a pattern does."""
+    has_others = reduce(or_, [line.contains(space) for space in "\t\v\f\r"])
+    return F.when(has_others, words(line)).otherwise(F.split(line, " "))
+
+
 def _rarity_levels(docs: DataFrame) -> Column:
-    """A scalar subquery: for each of the ``RARITY_CELLS``, its number of words on a log scale."""
-    cells = docs.select(F.explode_outer(words(F.col("text"))).alias("word")).select(
+    """A scalar subquery: for each of the ``RARITY_CELLS``, a log count of words in its top byte."""
+    parts = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
+    cells = docs.select(F.explode_outer(parts).alias("word")).select(
         F.xxhash64("word").bitwiseAND(RARITY_CELLS - 1).alias("id")
     )
     counts = cells.union(docs.sparkSession.range(RARITY_CELLS)).groupBy("id").count()
     level = F.least(F.floor(F.log2("count") * 3), F.lit(127))
     ordered = F.sort_array(F.collect_list(F.col("id") * 128 + level))
-    levels = F.transform(ordered, lambda cell: (cell % 128).cast("byte"))
+    levels = F.transform(ordered, lambda cell: F.shiftleft(cell % 128, 56))
     return saved(counts.agg(levels.alias("levels"))).scalar()
 
 
@@ -128,22 +136,24 @@ def _word_sets(docs: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
     def token(hashed: Column) -> Column:
         level = F.get("levels", hashed.bitwiseAND(RARITY_CELLS - 1).cast("int"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        # The level is never null, and if Spark knows that it sorts the tokens unboxed.
+        return F.coalesce(level, F.lit(0)).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     def bitmap(half: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            in_half = F.shiftright(token, 6).bitwiseAND(1).bitwiseXOR(half)
-            place = token.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", in_half, place))
-
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+        bits = [f"shiftleft({int(place // 64 == half)}L, {place % 64})" for place in range(128)]
+        bit_of = F.expr(f"array({', '.join(bits)})")
+        nothing = F.lit(0).cast("long")
+        return F.aggregate("tokens", nothing, lambda x, t: x.bitwiseXOR(bit_of[t.bitwiseAND(127)]))
 
-    hashes = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
+    hashes = F.array_distinct(F.transform(_parts(F.col("line")), lambda part: F.xxhash64(part)))
     size = F.size("tokens").cast("long")
+    # Pinning each step apart keeps it out of the next one's lambda, where it would be interpreted.
     return (
         _lines(docs)
+        .select(*LINE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+        .select(*LINE, pinned(hashes=F.col("hashes")))
         .withColumn("levels", _rarity_levels(docs))
-        .select(*LINE, F.sort_array(F.transform(hashes, token)).alias("tokens"))
+        .select(*LINE, F.sort_array(F.transform("hashes", token)).alias("tokens"))
         .select(*LINE, pinned(tokens=F.col("tokens")))
         .where(size > 0)
         .select(
@@ -233,9 +243,7 @@ def _verified(suspects: DataFrame, docs: DataFrame, jaccard: _Jaccard) -> Iterat
     The passes go on until every line that is still open has met the postings of every turn.
     """
     involved = _lines(docs).join(splittable(suspects.select(*LINE).distinct()), LINE, "left_semi")
-    word_sets = saved(involved.select(F.struct(*LINE).alias("place"), "line")).select(
-        "place", F.array_distinct(words(F.col("line")))
-    )
+    texts = saved(involved.select(F.struct(*LINE).alias("place"), "line"))
     turns = F.col("count") * jaccard.prefix_length(F.col("size"))
     queue = saved(
         suspects.join(splittable(suspects.groupBy("list").count()), "list")
@@ -243,6 +251,10 @@ def _verified(suspects: DataFrame, docs: DataFrame, jaccard: _Jaccard) -> Iterat
         .drop("count")
     )
     last_turn = queue.agg(F.max("turn")).first()[0]
+    word_sets = pinned(
+        later_words=F.array_except(_parts(F.col("later_line")), F.lit([""])),
+        earlier_words=F.array_except(_parts(F.col("earlier_line")), F.lit([""])),
+    )
     similar = jaccard.reached(
         F.size(F.array_intersect("later_words", "earlier_words")).cast("long"),
         (F.size("later_words") + F.size("earlier_words")).cast("long"),
@@ -257,8 +269,9 @@ def _verified(suspects: DataFrame, docs: DataFrame, jaccard: _Jaccard) -> Iterat
         )
         found = saved(
             pairs.distinct()
-            .join(word_sets.toDF("earlier", "earlier_words"), "earlier")
-            .join(word_sets.toDF("later", "later_words"), "later")
+            .join(texts.toDF("earlier", "earlier_line"), "earlier")
+            .join(texts.toDF("later", "later_line"), "later")
+            .select("later", word_sets)
             .where(similar)
             .select("later.*")
             .distinct()
