@@ -7,6 +7,9 @@ model that leaves out a tenth of the texts is measured on that tenth.
 
 Letters and their marks are lower-cased, and everything else is a space. An n-gram is one 64-bit
 number of 16-bit symbols, with its last character lowest.
+
+The models grow with the corpus and are never pruned. Tasks hold the most used contexts, and n-grams
+that need any other context are scored by a join with the whole table, to the same result.
 """
 
 import unicodedata
@@ -22,8 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import CodePoints, by_text_size
-from ledgerloom.llm.steps import saved
+from ledgerloom.llm.steps import saved, saved_result
+from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.sources.scratch import scratch_scope
+from ledgerloom.sources.tables import small_table
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -50,6 +55,8 @@ class HashArray:
         return cls(hashes[order], values[order])
 
     def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default)
         places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
         return np.where(self.hashes[places] == hashes, self.values[places], default)
 
@@ -71,12 +78,23 @@ class CharacterModel:
 
 @dataclass(frozen=True)
 class Identifier:
-    """The model of each language, and the cross-entropy beyond which a text isn't in it."""
+    """The model of each language, and the cross-entropy beyond which a text isn't in it.
+
+    ``models`` hold a context for all languages or for none. If they lack any, ``whole_table`` has
+    the ``weight`` of every ``lang`` and ``gram``.
+    """
 
     models: dict[str, CharacterModel]
+    whole_table: DataFrame | None = None
     max_entropy: dict[str, float] = field(default_factory=dict)
     sharpness: float = 1.0
 
+    def holds(self, grams: np.ndarray) -> np.ndarray:
+        """Whether ``models`` have every context that the chance of each n-gram depends on."""
+        held = np.concatenate([model.backoffs.hashes for model in self.models.values()])
+        contexts = [grams >> SYMBOL_BITS & np.uint64(_mask(order)) for order in range(ORDER)]
+        return np.isin(np.array(contexts) * _MULTIPLIER, held).all(axis=0)
+
     def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """Under each model, the chance of every n-gram's last character after the others."""
         orders = []
@@ -97,25 +115,26 @@ class Identifier:
 
 
 def train_identifier(
-    docs: DataFrame, rejection_rate: float = 0.01, max_grams: int = 2_000_000
+    docs: DataFrame, rejection_rate: float = 0.01, held_grams: int = 2_000_000
 ) -> Identifier:
     """Learn from every row whose ``lang`` isn't null and whose ``text`` has a letter.
 
     ``rejection_rate`` is the share of a language's own unseen texts that its threshold rejects.
-    ``max_grams`` bounds what is sent to every task: beyond it, the n-grams that are rarest within
-    their language hand their probability to the backoff, so each model still sums to 1.
+    ``held_grams`` bounds what is sent to every task. It changes the cost of scoring, but no score.
     """
     set_aside = F.xxhash64("text") % CALIBRATION_FOLDS == 0
     known = docs.select("lang", "text").where(F.isnotnull("lang") & _has_letter())
+    counts = _count_grams(known.withColumn("set_aside", set_aside))
+    weights = saved_result(docs.sparkSession, lambda: kneser_ney_weights(counts))
     with scratch_scope():
-        weights = saved(kneser_ney_weights(_count_grams(known.withColumn("set_aside", set_aside))))
-        trial = _load(weights.where("is_trial"), max_grams)
-        calibration = _calibrate(known.where(set_aside), trial, rejection_rate)
-        return replace(calibration, models=_load(weights.where("NOT is_trial"), max_grams).models)
+        trial = _load(weights.where("is_trial"), held_grams)
+        trial = _calibrate(known.where(set_aside), trial, rejection_rate)
+    full = _load(weights.where("NOT is_trial"), held_grams)
+    return replace(full, max_entropy=trial.max_entropy, sharpness=trial.sharpness)
 
 
 def identify(docs: DataFrame, identifier: Identifier) -> DataFrame:
-    """Per row, without a shuffle: ``doc_id``, ``lang_pred``, ``score``, ``entropy``, ``rejected``.
+    """Per row: ``doc_id``, ``lang_pred``, ``score``, ``entropy`` and ``rejected``.
 
     The score is the calibrated chance of ``lang_pred`` among the learned languages, and the entropy
     is in bits per character. A text is rejected if even that language fits it badly, or is less
@@ -150,7 +169,7 @@ def kneser_ney_weights(counts: DataFrame) -> DataFrame:
     endings = [
         F.struct(
             F.lit(order).alias("order"),
-            F.col("gram").bitwiseAND(_mask(order)).alias("gram"),
+            _ending(order).alias("gram"),
             F.shiftright("gram", order * SYMBOL_BITS).bitwiseAND(_mask(1)).alias("before"),
         )
         for order in range(1, ORDER)
@@ -164,7 +183,7 @@ def kneser_ney_weights(counts: DataFrame) -> DataFrame:
     orders = grams.groupBy(*model, "order").agg(
         (once / (once + 2 * twice)).alias("discount"), F.sum(count).alias("total")
     )
-    context = Window.partitionBy(*model, F.shiftrightunsigned("gram", SYMBOL_BITS))
+    context = Window.partitionBy(*model, _context())
     return grams.join(saved(orders), [*model, "order"]).select(
         *model,
         "gram",
@@ -194,6 +213,14 @@ def _mask(order: int) -> int:
     return (1 << order * SYMBOL_BITS) - 1
 
 
+def _ending(order: int) -> Column:
+    return F.col("gram") if order == ORDER else F.col("gram").bitwiseAND(_mask(order))
+
+
+def _context() -> Column:
+    return F.shiftrightunsigned("gram", SYMBOL_BITS)
+
+
 def _is_predicted(grams: np.ndarray) -> np.ndarray:
     """Of a run of spaces, only the first counts as a character."""
     return grams & np.uint64(_mask(2)) != _SPACE << SYMBOL_BITS | _SPACE
@@ -232,37 +259,101 @@ def _count_grams(known: DataFrame) -> DataFrame:
     )
 
 
-def _load(weights: DataFrame, max_grams: int) -> Identifier:
-    table = weights.orderBy(F.desc("share"), "lang", "gram").limit(max_grams).toArrow()
+def _load(weights: DataFrame, held_grams: int) -> Identifier:
+    """Hold as many whole contexts as fit in ``held_grams``, the most used ones first."""
+    names = sorted(row.lang for row in weights.select("lang").distinct().collect())
+    table = (
+        weights.withColumn("context", _context())
+        .withColumn("share", F.max("share").over(Window.partitionBy("context")))
+        .orderBy(F.desc("share"), "context", "lang", "gram")
+        .limit(held_grams + 1)
+        .toArrow()
+    )
+    whole_table = None
+    if len(table) > held_grams:
+        table = table.filter(pc.field("context") != table["context"][-1])
+        whole_table = weights.select("lang", "gram", "weight")
     models = {}
-    for lang in sorted(pc.unique(table["lang"]).to_pylist()):
+    for lang in names:
         own = table.filter(pc.field("lang") == lang)
         grams = own["gram"].to_numpy().view(np.uint64)
         models[lang] = CharacterModel.of(grams, own["weight"].to_numpy())
-    return Identifier(models)
+    return Identifier(models, whole_table)
 
 
 def _entropies(rows: DataFrame, key: str, identifier: Identifier) -> DataFrame:
     """Each row's ``key``, its text's ``characters``, and their ``entropies`` under all models."""
+    measured = _held_entropies(rows, key, identifier)
+    if identifier.whole_table is None:
+        return measured.drop("deferred")
+    measured = saved(measured.withColumn("row_id", F.monotonically_increasing_id()))
+    deferred = measured.select("row_id", F.explode("deferred").alias("gram"))
+    costs = saved(_looked_up_bits(saved(deferred.select("gram").distinct()), identifier))
+    sums = F.array(*[F.sum(F.col("bits")[i]) for i in range(len(identifier.models))])
+    rest = salted_lookup(deferred, costs, "gram", "row_id").groupBy("row_id")
+    added = F.zip_with("entropies", "bits", lambda held, bits: held + bits / F.col("characters"))
+    return measured.join(rest.agg(sums.alias("bits")), "row_id", "left").select(
+        key, "characters", F.coalesce(added, "entropies").alias("entropies")
+    )
+
+
+def _held_entropies(rows: DataFrame, key: str, identifier: Identifier) -> DataFrame:
+    """The part of the ``_entropies`` that a task knows, and the ``deferred`` n-grams it lacks."""
+    held, is_whole = Identifier(identifier.models), identifier.whole_table is None
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _TEXT_BYTES_PER_STEP):
             grams, starts = grams_of(batch["text"].to_pylist())
             gram, distinct = pd.factorize(grams, size_hint=1 << 16)
             counted = _is_predicted(distinct)
+            scored = counted & (is_whole or held.holds(distinct))
             characters = np.add.reduceat(counted.take(gram), starts, dtype=np.int64)
-            entropies = np.zeros((len(starts), len(identifier.models)))
-            for column, chances in zip(entropies.T, identifier.probabilities(distinct)):
-                bits = np.add.reduceat((-np.log2(chances) * counted).take(gram), starts)
+            entropies = np.zeros((len(starts), len(held.models)))
+            for column, chances in zip(entropies.T, held.probabilities(distinct)):
+                bits = np.add.reduceat((-np.log2(chances) * scored).take(gram), starts)
                 column[:] = bits / np.maximum(characters, 1)
+            deferred = np.flatnonzero((counted & ~scored).take(gram))
+            bounds = np.searchsorted(deferred, np.append(starts, len(grams)))
             yield pa.record_batch(
-                {key: batch[key], "characters": characters, "entropies": list(entropies)}
+                {
+                    key: batch[key],
+                    "characters": characters,
+                    "entropies": list(entropies),
+                    "deferred": pa.ListArray.from_arrays(bounds, grams[deferred].view(np.int64)),
+                }
             )
 
-    schema = f"{rows.select(key).schema.toDDL()}, characters BIGINT, entropies ARRAY<DOUBLE>"
+    measures = "characters BIGINT, entropies ARRAY<DOUBLE>, deferred ARRAY<BIGINT>"
+    schema = f"{rows.select(key).schema.toDDL()}, {measures}"
     return rows.select(key, "text").mapInArrow(measure, schema)
 
 
+def _looked_up_bits(grams: DataFrame, identifier: Identifier) -> DataFrame:
+    """Each distinct ``gram``'s ``bits`` under all models, from the whole table.
+
+    The recursion runs order by order over distinct endings, so no join key has more rows per
+    language than there are symbols.
+    """
+    names, weights = list(identifier.models), identifier.whole_table
+    contexts = weights.groupBy("lang", _context().alias("context"))
+    backoffs = saved(contexts.agg((1 - F.sum("weight")).alias("backoff")))
+    uniform = [(name, 0, 2.0**-SYMBOL_BITS) for name in names]
+    chances = small_table(grams.sparkSession, uniform, "lang STRING, gram BIGINT, chance DOUBLE")
+    chance = F.zeroifnull("weight") + F.coalesce("backoff", F.lit(1.0)) * F.col("chance")
+    for order in range(1, ORDER + 1):
+        chances = (
+            grams.select(_ending(order).alias("gram"))
+            .distinct()
+            .withColumns({"shorter": _ending(order - 1), "context": _context()})
+            .join(chances.withColumnRenamed("gram", "shorter"), "shorter")
+            .join(weights, ["lang", "gram"], "left")
+            .join(backoffs, ["lang", "context"], "left")
+            .select("lang", "gram", chance.alias("chance"))
+        )
+    bits = [F.max(F.when(F.col("lang") == name, -F.log2("chance"))) for name in names]
+    return chances.groupBy("gram").agg(F.array(*bits).alias("bits"))
+
+
 def _log_chance(entropy: Column, sharpness: float) -> Column:
     """A softmax over the languages, which sharpens with the square root of the text's length."""
     scale, lowest = F.sqrt("characters") * sharpness, F.array_min("entropies")

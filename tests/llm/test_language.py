@@ -76,12 +76,25 @@ def test_foreign_texts_are_rejected_and_those_without_letters_undetermined(frame
     assert found[5:] == [(number, "und", 0.0, True) for number in (4, 5, 6)]
 
 
-def test_a_pruned_model_still_sums_to_one(frame, corpus):
-    pruned = language.train_identifier(frame(corpus, KNOWN), max_grams=150)
-    assert sum(len(model.weights.hashes) for model in pruned.models.values()) == 150
+def test_each_model_sums_to_one(identifier):
     context = language.grams_of(["le"])[0][4] << language.SYMBOL_BITS
     every_ending = context + np.arange(1, 1 << language.SYMBOL_BITS, dtype=np.uint64)
-    assert [sum(each) for each in pruned.probabilities(every_ending)] == pytest.approx([1, 1], 1e-4)
+    totals = [sum(each) for each in identifier.probabilities(every_ending)]
+    assert totals == pytest.approx([1, 1], 1e-4)
+
+
+@pytest.mark.parametrize("held_grams", [0, 400])
+def test_models_too_large_for_a_task_give_the_same_results(frame, corpus, identifier, held_grams):
+    partial = language.train_identifier(frame(corpus, KNOWN), 0.05, held_grams)
+    held = sum(len(model.weights.hashes) for model in partial.models.values())
+    assert partial.whole_table is not None and held_grams / 2 <= held <= held_grams
+    assert partial.sharpness == identifier.sharpness
+    assert partial.max_entropy == pytest.approx(identifier.max_entropy)
+
+    texts = [text for _, text in corpus[::100]] + ["le", "щука \U00010400 한국어", "", None]
+    docs = frame([*enumerate(texts), (0, texts[0]), (None, "Bade, qfigo  HÜ!")])
+    expected = [pytest.approx(row) for row in rows_of(language.identify(docs, identifier))]
+    assert rows_of(language.identify(docs, partial)) == expected
 
 
 def test_with_nothing_learned_every_text_is_undetermined(frame):
