@@ -18,6 +18,8 @@ ENDING_LENGTH = 4
 FEATURE_VALUES = np.array([1.0, *[1.0 for _ in STEM_LENGTHS], 0.5, 0.25, 0.25])
 _BIAS_VALUE = 0.25
 _LOG_ODDS_LIMIT = 100
+# Messages set out from places this many tokens apart at once. It affects only speed.
+_FRONT_SPACING = 128
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
@@ -58,14 +60,6 @@ class Chains:
         hashes *= np.uint64(_BASE)
         return (hashes >> 64 - FEATURE_BITS).view(np.int64)
 
-    def steps(self) -> list[np.ndarray]:
-        """The second tokens of all chains, then the third ones, and so on."""
-        has_next = np.append(~self.is_first[1:], False)
-        tokens, steps = np.flatnonzero(self.is_first), []
-        while len(tokens := tokens[has_next[tokens]] + 1):
-            steps.append(tokens)
-        return steps
-
 
 @dataclass(frozen=True)
 class Tagger:
@@ -81,7 +75,7 @@ class Tagger:
         weights = np.zeros(1 << FEATURE_BITS, np.float32)
         if not tags.any():
             return cls(weights, -_LOG_ODDS_LIMIT, 0.0)
-        features, steps = chains.features(), chains.steps()
+        features = chains.features()
         is_used = np.bincount(features.ravel(), minlength=len(weights)) > 0
         features, used = (np.cumsum(is_used) - 1)[features], is_used.sum()
         inner = np.flatnonzero(~chains.is_first)
@@ -90,7 +84,7 @@ class Tagger:
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             bias, coupling = parameters[-2:]
             scores = FEATURE_VALUES @ parameters.take(features) + bias * _BIAS_VALUE
-            own, forward, backward = forward_backward(scores, coupling, steps)
+            own, forward, backward = forward_backward(scores, coupling, chains.is_first)
             left, right = own * forward, own * backward
             excess = _chance(left * backward) - tags
             left_odds, right_odds = left[inner - 1], right[inner]
@@ -113,21 +107,34 @@ class Tagger:
         scores = np.full(len(chains.starts), float(self.bias))
         for value, row in zip(FEATURE_VALUES, chains.features()):
             scores += value * self.weights.take(row)
-        own, forward, backward = forward_backward(scores, self.coupling, chains.steps())
+        own, forward, backward = forward_backward(scores, self.coupling, chains.is_first)
         return _chance(own * forward * backward)
 
 
 def forward_backward(
-    scores: np.ndarray, coupling: float, steps: list[np.ndarray]
+    scores: np.ndarray, coupling: float, is_first: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The odds of each token's tag: by its own score, and by all the tokens before and after it."""
     own, pull = np.exp(scores.clip(-_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT)), np.expm1(coupling)
-    forward, backward = np.ones(len(scores)), np.ones(len(scores))
-    for tokens in steps:
-        forward[tokens] = 1 + pull * _chance(own[tokens - 1] * forward[tokens - 1])
-    for tokens in reversed(steps):
-        backward[tokens - 1] = 1 + pull * _chance(own[tokens] * backward[tokens])
-    return own, forward, backward
+    backward = _messages(own[::-1], pull, np.roll(is_first, -1)[::-1])[::-1]
+    return own, _messages(own, pull, is_first), backward
+
+
+def _messages(own: np.ndarray, pull: float, is_first: np.ndarray) -> np.ndarray:
+    """The message that each token gets from all the earlier ones of its chain.
+
+    So that a long chain needs few steps, fronts also set out inside it, from a guess. The front
+    behind overwrites their messages until it arrives at the very same number, so none stays wrong.
+    """
+    has_next = np.append(~is_first[1:], False)
+    messages = np.where(is_first, 1.0, np.nan)
+    messages[::_FRONT_SPACING] = 1.0
+    fronts = np.flatnonzero(messages == 1.0)
+    while len(fronts := fronts[has_next[fronts]]):
+        sent, reached = 1 + pull * _chance(own[fronts] * messages[fronts]), fronts + 1
+        fronts = reached[sent != messages[reached]]
+        messages[reached] = sent
+    return messages
 
 
 def _chance(odds: np.ndarray) -> np.ndarray:

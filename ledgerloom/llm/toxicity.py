@@ -25,8 +25,6 @@ from ledgerloom.llm.steps import saved
 # Training sees a token up to this length, and chains of this many tokens.
 MAX_TOKEN_LENGTH = 64
 EXAMPLE_TOKENS = 12
-# In scoring, a chain ends with its line or after this many tokens, and the next one begins.
-CHAIN_TOKENS = 128
 
 # What it takes for a word or stem to count as a sign of toxicity.
 MIN_CUE_USES = 5
@@ -281,10 +279,11 @@ def _evidence(marginals: np.ndarray, doc: np.ndarray, texts: int) -> np.ndarray:
 
 
 def _chains(joined: CodePoints) -> Chains:
-    """The runs of letters and digits, lower-cased and chained line by line."""
+    """The runs of letters and digits, lower-cased, in one chain per line of any length."""
     symbols = joined.mapped(_symbol, np.uint32)
     edges = np.flatnonzero(np.diff(symbols > 0, prepend=False))
     starts, ends = edges[::2].copy(), edges[1::2].copy()
     line_bounds = np.append(0, np.searchsorted(starts, np.flatnonzero(joined.codes == ord("\n"))))
-    place_in_line = np.arange(len(starts)) - np.repeat(line_bounds[:-1], np.diff(line_bounds))
-    return Chains(symbols, starts, ends, place_in_line % CHAIN_TOKENS == 0)
+    is_first = np.zeros(len(starts) + 1, bool)
+    is_first[line_bounds] = True
+    return Chains(symbols, starts, ends, is_first[:-1])

@@ -34,11 +34,34 @@ def test_marginals_equal_a_sum_over_all_taggings():
     taggings = np.array(list(product([0, 1], repeat=len(scores))))
     pairs = (taggings[:, 1:] * taggings[:, :-1]) @ ~is_first[1:]
     weights = np.exp(taggings @ scores + coupling * pairs)
-    steps = crf.Chains(None, None, None, is_first).steps()
-    odds = np.prod(crf.forward_backward(scores, coupling, steps), axis=0)
+    odds = np.prod(crf.forward_backward(scores, coupling, is_first), axis=0)
     assert odds / (1 + odds) == pytest.approx(weights @ taggings / weights.sum())
 
 
+@pytest.mark.parametrize("coupling", [-3.0, 0.0, 1.3, 12.0])
+def test_long_chains_get_the_messages_of_a_token_by_token_pass(coupling):
+    scores = np.random.default_rng(0).normal(-coupling, 0.3, 3000)
+    is_first = np.isin(np.arange(len(scores)), [0, 128, 129, 2000, 2999])
+    own, forward, backward = crf.forward_backward(scores, coupling, is_first)
+
+    def passed(odds):
+        message = 1.0
+        for each in odds:
+            yield message
+            message = (1 + each * message * np.exp(coupling)) / (1 + each * message)
+
+    chains = np.split(own, np.flatnonzero(is_first)[1:])
+    assert forward == pytest.approx([m for chain in chains for m in passed(chain)])
+    assert backward == pytest.approx([m for chain in chains for m in [*passed(chain[::-1])][::-1]])
+
+
+def test_a_span_stays_whole_wherever_it_lies_in_a_long_line(detector):
+    texts = [f"{'bade ' * before}grumblewit snarg fi" for before in range(120, 136)]
+    _, found = detector.judge(texts)
+    for text, spans in zip(texts, found.to_pylist()):
+        assert [text[span["start"] : span["end"]] for span in spans] == ["grumblewit snarg"]
+
+
 def test_spans_point_at_known_insults_and_unseen_variants_anywhere_in_a_text(frame, detector):
     long_text = Writer(1).prose(50_000)
     texts = ["\U0001f600 bade, SNARG!\nlemi", "go grumblenose snarg fi", f"{long_text} snarg"]
