@@ -82,11 +82,19 @@ def toxicity_detector(spark: SparkSession, tables_dir: str) -> toxicity.Detector
         return toxicity.train_detector(read(spark, tables_dir, "documents"), labels)
 
 
+def token_pieces(docs: DataFrame) -> DataFrame:
+    return packing.cut_into_pieces(docs, tokenizer_path(TOKENIZER), END_ID, SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The padded token ids of the sequences that ``packing_manifest`` describes."""
+    return packing.assemble(packing.pack(token_pieces(docs), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = packing.cut_into_pieces(docs, tokenizer_path(TOKENIZER), END_ID, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    summary = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    summary = token_pieces(docs).select("doc_id", "start", "length", checksum, "doc_tokens")
     padded = packing.padded_length(F.col("sequence_tokens"), SEQUENCE_TOKENS)
     return packing.pack(summary, SEQUENCE_TOKENS).withColumn("padded_tokens", padded)
 
