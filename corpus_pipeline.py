@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before kept, and all but the last return rows of the documents table.
-Every result is written to shared storage before the next stage reads it.
+Every result is written to shared storage before the next stage reads it. As a script,
+``corpus_pipeline.py TABLES OUTPUT`` writes the padded sequences that a trainer reads.
 """
 
+import argparse
 from dataclasses import replace
 from functools import partial
 
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import line_dedup, mixing, queries, simhash, toxicity
 from ledgerloom.llm.steps import saved_result
+from ledgerloom.session import build_session
+from ledgerloom.sources.scratch import scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # One epoch, so that the mix brings back no copies and each doc_id stays in one row.
@@ -67,7 +71,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables. No documents give no rows."""
+    return _through(STAGES, spark, sf_dir)
+
+
+@scratch_scope()
+def write_sequences(spark: SparkSession, sf_dir: str, location: str) -> None:
+    """Write the token ids of the sequences that ``run`` lays out, to a location that is new."""
+    queries.training_sequences(_through(STAGES[:-1], spark, sf_dir)).write.parquet(location)
+
+
+def _through(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = saved_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        write_sequences(spark, arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
