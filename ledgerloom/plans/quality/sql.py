@@ -9,6 +9,7 @@ from ledgerloom.sql import (
     STATEMENTS,
     STORED,
     TICKER_KEY,
+    latest_figures,
     measures,
 )
 
@@ -224,3 +225,24 @@ SELECT company_id, fiscal_date_ending, statement_type, metric_name,
     metric_value::DECIMAL(38, 0) AS reported, derived::DECIMAL(38, 0) AS derived
 FROM sums JOIN valued USING ({FACT_KEY})
 WHERE abs(reported - sums.derived)::DOUBLE > 1e-3 * greatest(abs(reported), largest)::DOUBLE"""
+
+_BY_METRIC = """UNPIVOT INCLUDE NULLS (figure FOR metric_name IN (
+    total_revenue AS totalRevenue, gross_profit AS grossProfit,
+    operating_income AS operatingIncome, net_income AS netIncome))"""
+
+QUARTERLY_ANNUAL_RECONCILIATION = f"""
+WITH years AS (FROM {latest_figures("annualReports")} {_BY_METRIC}),
+quarters AS (
+    SELECT *, fiscal_date_ending - lag(fiscal_date_ending) OVER (
+        PARTITION BY ticker, metric_name ORDER BY fiscal_date_ending) BETWEEN 80 AND 100 AS follows
+    FROM {latest_figures("quarterlyReports")} {_BY_METRIC}),
+sums AS (
+    SELECT ticker, fiscal_date_ending, metric_name, sum(figure) OVER four AS total FROM quarters
+    WINDOW three AS (PARTITION BY ticker, metric_name ORDER BY fiscal_date_ending ROWS 2 PRECEDING),
+        four AS (PARTITION BY ticker, metric_name ORDER BY fiscal_date_ending ROWS 3 PRECEDING)
+    QUALIFY sum(follows::INT) OVER three = 3 AND count(figure) OVER four = 4)
+SELECT ticker, fiscal_date_ending, metric_name, figure AS annual_value,
+    total::DECIMAL(38, 0) AS quarters_sum,
+    (total - figure)::DOUBLE / nullif(abs(figure::HUGEINT), 0)::DOUBLE * 100 AS gap_pct,
+    abs(total - figure) * 100 <= abs(figure::HUGEINT) AS agrees
+FROM years JOIN sums USING (ticker, fiscal_date_ending, metric_name) WHERE figure IS NOT NULL"""

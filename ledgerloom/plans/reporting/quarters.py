@@ -15,30 +15,40 @@ QUARTERS = 4
 QUARTER_DAYS = (80, 100)
 
 _PROFITS = dict(zip(MARGINS, ["gross_profit", "operating_income", "net_income"]))
-_FIGURES = ["total_revenue", *_PROFITS.values()]
+FIGURES = ["total_revenue", *_PROFITS.values()]
 
 
-def latest_quarters(payloads: DataFrame) -> DataFrame:
-    """Per ticker and ``quarter_end``, the figures of the last fetched report that has a revenue."""
-    body = F.col("body")
-    # Only a body that spells the key out, or could hide it in escapes, is worth parsing.
-    may_have_quarters = body.contains(QUARTERS_KEY) | body.contains("\\u00")
-    responses = payloads.where((F.col("api_function") == INCOME_STATEMENT) & may_have_quarters)
+def latest_figures(payloads: DataFrame, key: str) -> DataFrame:
+    """Per ticker and date, the ``FIGURES`` of the last fetched report that has a revenue.
+
+    ``key`` names the list of an income statement that is read: its years or its quarters.
+    """
+    responses = payloads.where(F.col("api_function") == INCOME_STATEMENT)
     earliness = (-F.col("report_position")).alias("earliness")
     return (
-        unfold_reports(responses, decoded_reports(key=QUARTERS_KEY))
-        .withColumns({name: report_integer(F.col("report"), MEASURES[name]) for name in _FIGURES})
+        unfold_reports(responses, decoded_reports(key=key))
+        .withColumns({name: report_integer(F.col("report"), MEASURES[name]) for name in FIGURES})
         .where(filled("fiscal_date_ending", "total_revenue"))
-        .groupBy("ticker", F.col("fiscal_date_ending").alias("quarter_end"))
-        .agg(F.max(F.struct("fetched_at", "response_id", earliness, *_FIGURES)).alias("latest"))
-        .select("ticker", "quarter_end", *[f"latest.{name}" for name in _FIGURES])
+        .groupBy("ticker", "fiscal_date_ending")
+        .agg(F.max(F.struct("fetched_at", "response_id", earliness, *FIGURES)).alias("latest"))
+        .select("ticker", "fiscal_date_ending", *[f"latest.{name}" for name in FIGURES])
     )
 
 
-def trailing_years(quarters: DataFrame) -> DataFrame:
-    """Each quarter's revenue and margins over itself and the three before, if those are unbroken.
+def latest_quarters(payloads: DataFrame) -> DataFrame:
+    """The ``latest_figures`` of each ticker and ``quarter_end``."""
+    body = F.col("body")
+    # Only a body that spells the key out, or could hide it in escapes, is worth parsing.
+    may_have_quarters = body.contains(QUARTERS_KEY) | body.contains("\\u00")
+    quarters = latest_figures(payloads.where(may_have_quarters), QUARTERS_KEY)
+    return quarters.withColumnRenamed("fiscal_date_ending", "quarter_end")
+
 
-    A ticker has one row per date, so the calendar bounds the window.
+def with_trailing_sums(quarters: DataFrame) -> DataFrame:
+    """Add the struct ``trailing``: each figure's sum over the quarter and the three before it.
+
+    A sum is null unless the four follow one another and all have the figure. A ticker has one row
+    per date, so the calendar bounds the window.
     """
     history = Window.partitionBy("ticker").orderBy("quarter_end")
     year = history.rowsBetween(1 - QUARTERS, 0)
@@ -47,16 +57,22 @@ def trailing_years(quarters: DataFrame) -> DataFrame:
 
     def trailing(name: str) -> Column:
         is_whole = unbroken & (F.count(name).over(year) == QUARTERS)
-        return F.when(is_whole, exact_sum(F.col(name)).over(year))
+        return F.when(is_whole, exact_sum(F.col(name)).over(year)).alias(name)
+
+    sums = F.struct(*map(trailing, FIGURES))
+    return quarters.withColumn("follows", follows).withColumn("trailing", sums).drop("follows")
 
-    revenue = trailing("total_revenue")
-    divisor = positive(revenue).cast("double")
-    return quarters.withColumn("follows", follows).select(
+
+def trailing_years(quarters: DataFrame) -> DataFrame:
+    """Each quarter's revenue and margins over itself and the three before, if none is missing."""
+    sums = F.col("trailing")
+    divisor = positive(sums["total_revenue"]).cast("double")
+    return with_trailing_sums(quarters).select(
         "ticker",
         "quarter_end",
         F.col("total_revenue").alias("quarter_revenue"),
-        revenue.alias("trailing_revenue"),
-        *[(trailing(profit) / divisor * 100).alias(kpi) for kpi, profit in _PROFITS.items()],
+        sums["total_revenue"].alias("trailing_revenue"),
+        *[(sums[profit] / divisor * 100).alias(kpi) for kpi, profit in _PROFITS.items()],
     )
 
 

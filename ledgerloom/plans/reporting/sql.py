@@ -7,10 +7,9 @@ from ledgerloom.sql import (
     MAXIMA,
     MEANS,
     MEASURES,
-    RESPONSES,
     STORED,
     kpis,
-    measures,
+    latest_figures,
     period_kpis,
 )
 
@@ -132,15 +131,8 @@ def _trailing_margin(measure: str) -> str:
 
 
 TRAILING_YEAR_KPIS = f"""
-WITH {RESPONSES.replace("annualReports", "quarterlyReports")},
-quarters AS (
-    FROM (
-        SELECT ticker, fiscal_date_ending AS quarter_end, fetched_at, response_id, report_position,
-            {measures("max({})")}
-        FROM observed WHERE statement_type = 'INCOME_STATEMENT' GROUP BY ALL)
-    WHERE total_revenue IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY ticker, quarter_end
-        ORDER BY fetched_at DESC, response_id DESC, report_position) = 1),
+WITH quarters AS (
+    SELECT *, fiscal_date_ending AS quarter_end FROM {latest_figures("quarterlyReports")}),
 spaced AS (
     SELECT *, quarter_end - lag(quarter_end, 1) OVER history BETWEEN 80 AND 100
         AND lag(quarter_end, 1) OVER history - lag(quarter_end, 2) OVER history BETWEEN 80 AND 100

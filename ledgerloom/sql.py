@@ -172,3 +172,16 @@ lines AS (
             ELSE 'rejected' END AS line_status
     FROM split_lines),
 kept AS (FROM lines WHERE line_status = 'ok' AND COLUMNS(*) IS NOT NULL)"""
+
+
+def latest_figures(key: str) -> str:
+    """A subquery of the last fetched measures per ticker and date in one list of reports."""
+    return f"""(
+    WITH {RESPONSES.replace("annualReports", key)}
+    FROM (
+        SELECT ticker, fiscal_date_ending, fetched_at, response_id, report_position,
+            {measures("max({})")}
+        FROM observed WHERE statement_type = 'INCOME_STATEMENT' GROUP BY ALL)
+    WHERE total_revenue IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ticker, fiscal_date_ending
+        ORDER BY fetched_at DESC, response_id DESC, report_position) = 1)"""

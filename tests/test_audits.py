@@ -1,5 +1,6 @@
 """The audits of responses, staged rows, facts and exports, against rows worked out by hand."""
 
+import json
 from datetime import date, timedelta
 
 from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW
@@ -197,3 +198,27 @@ def test_doubtful_tickers_are_shown_with_their_usual_spelling(answer):
         ("Ü", "not_ascii", 2, 4, "Ü", None),
         ("Ü", "repeated", 2, 4, "Ü", None),
     ]
+
+
+def test_a_year_is_compared_with_its_latest_four_unbroken_quarters(answer):
+    def quarters(*days, **figures):
+        reports = [{"fiscalDateEnding": f"2024-{day}", **figures} for day in days]
+        return json.dumps({"quarterlyReports": reports})
+
+    year = report(2024, totalRevenue=400, grossProfit=0, operatingIncome=4, netIncome=-200)
+    usual = {"totalRevenue": 100, "grossProfit": 0, "operatingIncome": 1, "netIncome": -50}
+    payloads = [
+        response(1, "AAA", statement_body(year, report(2023, totalRevenue=1))),
+        response(2, "AAA", quarters("03-31", "06-30", "09-30", "12-31", **usual)),
+        response(3, "AAA", quarters("12-31", totalRevenue=104, grossProfit=0, netIncome=-53)),
+        response(4, "GAP", statement_body(year)),
+        response(5, "GAP", quarters("01-31", "06-30", "09-30", "12-31", **usual)),
+        response(6, "BIG", statement_body(report(2024, totalRevenue=LONG_MAX))),
+        response(7, "BIG", quarters("03-31", "06-30", "09-30", "12-31", totalRevenue=LONG_MAX)),
+    ]
+    assert answer("quarterly_annual_reconciliation", payloads=payloads * 2) == [
+        ("AAA", Y24, "grossProfit", 0, 0, None, True),
+        ("AAA", Y24, "netIncome", -200, -203, -1.5, False),
+        ("AAA", Y24, "totalRevenue", 400, 404, 1.0, True),
+        ("BIG", Y24, "totalRevenue", LONG_MAX, 4 * LONG_MAX, 300.0, False),
+    ]
