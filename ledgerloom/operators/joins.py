@@ -74,9 +74,9 @@ def salted_lookup(rows: DataFrame, summary: DataFrame, key: str, row_id: str = "
     one piece, and that bounds what is broadcast.
     """
     pieces = PIECES_PER_TASK * shuffle_width(rows.sparkSession)
-    largest = rows.groupBy(key).count().orderBy(F.desc("count")).limit(pieces)
-    needed = F.ceil(F.col("count") / max(rows.count(), 1) * pieces)
-    hot = F.broadcast(materialize(largest.select(key, needed.alias("_pieces"))))
+    needed = F.ceil(F.col("count") / max(rows.count(), 1) * pieces).alias("_pieces")
+    cut_up = rows.groupBy(key).count().select(key, needed).where(F.col("_pieces") > 1)
+    hot = F.broadcast(materialize(cut_up))
     last = F.coalesce("_pieces", F.lit(1))
     spread = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), last) + 1)
     every_salt = F.explode(F.sequence(F.lit(1), last))
