@@ -13,9 +13,10 @@ that need any other context are scored by a join with the whole table, to the sa
 """
 
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,7 @@ CALIBRATION_FOLDS = 10
 SHARPNESS_CHOICES = [2 ** (step / 2) for step in range(-10, 7)]
 
 _SPACE = ord(" ")
+_RARITY_STEPS_PER_BIT = 8
 _TEXT_BYTES_PER_STEP = 3 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -164,6 +166,7 @@ def kneser_ney_weights(counts: DataFrame) -> DataFrame:
 
     A shorter n-gram counts the distinct characters that precede it. Each order has the discount
     n1 / (n1 + 2 n2), from its numbers of n-grams counted once and twice, with one added to both.
+    ``rarity`` grades a context by the share that its commonest n-gram has in any language.
     """
     model, longest = ["is_trial", "lang"], saved(counts)
     endings = [
@@ -183,12 +186,15 @@ def kneser_ney_weights(counts: DataFrame) -> DataFrame:
     orders = grams.groupBy(*model, "order").agg(
         (once / (once + 2 * twice)).alias("discount"), F.sum(count).alias("total")
     )
-    context = Window.partitionBy(*model, _context())
-    return grams.join(saved(orders), [*model, "order"]).select(
-        *model,
-        "gram",
-        ((count - F.col("discount")) / F.sum(count).over(context)).alias("weight"),
-        (count / F.col("total")).alias("share"),
+    in_any_language = Window.partitionBy("is_trial", "context")
+    in_own_language = Window.partitionBy("is_trial", "context", "lang")
+    greatest_share = F.max(count / F.col("total")).over(in_any_language)
+    return (
+        grams.join(saved(orders), [*model, "order"])
+        .withColumn("context", _context())
+        .withColumn("rarity", F.floor(-F.log2(greatest_share) * _RARITY_STEPS_PER_BIT))
+        .withColumn("weight", (count - F.col("discount")) / F.sum(count).over(in_own_language))
+        .select(*model, "gram", "weight", "rarity")
     )
 
 
@@ -261,24 +267,19 @@ def _count_grams(known: DataFrame) -> DataFrame:
 
 def _load(weights: DataFrame, held_grams: int) -> Identifier:
     """Hold as many whole contexts as fit in ``held_grams``, the most used ones first."""
-    names = sorted(row.lang for row in weights.select("lang").distinct().collect())
-    table = (
-        weights.withColumn("context", _context())
-        .withColumn("share", F.max("share").over(Window.partitionBy("context")))
-        .orderBy(F.desc("share"), "context", "lang", "gram")
-        .limit(held_grams + 1)
-        .toArrow()
-    )
-    whole_table = None
-    if len(table) > held_grams:
-        table = table.filter(pc.field("context") != table["context"][-1])
-        whole_table = weights.select("lang", "gram", "weight")
+    tallies, sizes = weights.groupBy("lang", "rarity").count().collect(), Counter()
+    for _, rarity, count in tallies:
+        sizes[rarity] += count
+    grades = sorted(sizes)
+    totals = accumulate(sizes[grade] for grade in grades)
+    beyond = [grade for grade, total in zip(grades, totals) if total > held_grams]
+    table = (weights.where(F.col("rarity") < beyond[0]) if beyond else weights).toArrow()
     models = {}
-    for lang in names:
+    for lang in sorted({row.lang for row in tallies}):
         own = table.filter(pc.field("lang") == lang)
         grams = own["gram"].to_numpy().view(np.uint64)
         models[lang] = CharacterModel.of(grams, own["weight"].to_numpy())
-    return Identifier(models, whole_table)
+    return Identifier(models, weights.select("lang", "gram", "weight") if beyond else None)
 
 
 def _entropies(rows: DataFrame, key: str, identifier: Identifier) -> DataFrame:
