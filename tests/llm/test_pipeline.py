@@ -60,5 +60,19 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     assert set(rows_of(docs, "doc_id", "start", "ids_crc32")) == expected
 
 
+def test_the_written_sequences_hold_each_piece_where_the_manifest_says(spark, folder, tmp_path):
+    texts = [" ".join(f"w{doc}x{n}" for n in range(doc**3)) for doc in range(10)]
+    tables_dir = folder([(doc, text, "en", "src0", None) for doc, text in enumerate(texts)], [])
+    location = str(tmp_path / "sequences")
+    corpus_pipeline.write_sequences(spark, tables_dir, location)
+    sequences = dict(rows_of(spark.read.parquet(location), "sequence_id", "ids"))
+    pieces = corpus_pipeline.run(spark, tables_dir).collect()
+    assert len(sequences) > 1 and {piece.sequence_id for piece in pieces} == sequences.keys()
+    for piece in pieces:
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        assert len(ids) == piece.padded_tokens
+        assert zlib.crc32(ids[piece.offset : piece.offset + piece.length]) == piece.ids_crc32
+
+
 def test_no_documents_give_no_sequences(spark, folder):
     assert corpus_pipeline.run(spark, folder([], [])).collect() == []
