@@ -17,6 +17,7 @@ from ledgerloom.functions.evaluation import pinned
 from ledgerloom.llm.components import group_roots
 from ledgerloom.llm.documents import one_per_id, text_or_empty, words
 from ledgerloom.llm.steps import saved, saved_result
+from ledgerloom.operators.joins import never_broadcast
 
 BITS = 64
 # Fingerprints that share a segment with more others than this are cut again, not compared.
@@ -180,7 +181,7 @@ def _verified_pairs(variants: DataFrame, max_distance: int) -> DataFrame:
         AND bit_count(a.wild_bits ^ b.wild_bits) = a.wildcards
         AND (a.wild_bits, a.fingerprint) < (b.wild_bits, b.fingerprint)"""
     )
-    return zeros.join(ones, linked).select(
+    return zeros.join(never_broadcast(ones), linked).select(
         F.greatest("a.fingerprint", "b.fingerprint").alias("high"),
         F.least("a.fingerprint", "b.fingerprint").alias("low"),
     )

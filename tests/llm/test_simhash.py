@@ -9,9 +9,10 @@ import xxhash
 
 from ledgerloom.llm import simhash
 from ledgerloom.llm.components import group_roots
+from ledgerloom.llm.steps import saved
 from ledgerloom.sources.tables import small_table
 from tests.llm.texts import ODD_TEXTS, Writer, split_words
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def fingerprint(text):
@@ -63,6 +64,12 @@ def test_no_close_pair_is_lost_among_crowded_segments(spark, max_distance, crowd
     assert set(rows_of(simhash.close_pairs(distinct, max_distance, crowd))) == expected
 
 
+def test_signatures_are_not_broadcast_although_their_fingerprints_are_small(spark):
+    distinct = saved(spark.range(100).toDF("fingerprint"))
+    plan = plan_of(simhash.close_pairs(distinct, 2))
+    assert re.findall(r"(\w+Join) \[signature#\d+L\]", plan) == ["SortMergeJoin"]
+
+
 def test_components_span_the_shares_that_tasks_contract(spark):
     chain = random.Random(0).sample(range(-20, 20), 40)
     pairs = sorted(map(sorted, zip(chain, chain[1:])))
