@@ -70,6 +70,20 @@ def test_signatures_are_not_broadcast_although_their_fingerprints_are_small(spar
     assert re.findall(r"(\w+Join) \[signature#\d+L\]", plan) == ["SortMergeJoin"]
 
 
+def test_grouping_documents_broadcasts_no_signatures(frame, monkeypatch):
+    plans = []
+
+    def watched(links):
+        links.collect()
+        plans.append(plan_of(links))
+        return group_roots(links)
+
+    monkeypatch.setattr(simhash, "group_roots", watched)
+    groups = simhash.near_duplicate_groups(frame([(1, "a b"), (2, "A B"), (3, "c")]))
+    assert rows_of(groups, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
+    assert set(re.findall(r"(\w+Join) \[signature#\d+L\]", plans[0])) == {"SortMergeJoin"}
+
+
 def test_components_span_the_shares_that_tasks_contract(spark):
     chain = random.Random(0).sample(range(-20, 20), 40)
     pairs = sorted(map(sorted, zip(chain, chain[1:])))
