@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, StructType
 
 from ledgerloom import schemas
 from ledgerloom.functions.arithmetic import exact_sum
-from ledgerloom.operators.joins import touched_by
+from ledgerloom.operators.joins import never_broadcast, sifted, touched_by
 from ledgerloom.sources import versions
 from ledgerloom.sources.extent import Extent
 from ledgerloom.sources.folders import Folder
@@ -289,14 +289,18 @@ class Store:
             return live
         return live.union(self.archived_facts.read(within).withColumn("is_archived", F.lit(True)))
 
-    def counterparts(self, offered: DataFrame) -> DataFrame:
+    def counterparts(self, offered: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Those of ``all_facts`` that have the fact key of one of some materialized rows.
 
-        Only the statements, dates and companies that the rows span are read. If the rows are few,
-        Spark broadcasts them, and no other stored fact is shuffled.
+        Only the statements, dates and companies that the rows span are read, and the facts of
+        statements that they don't touch are sifted out before any shuffle. With ``carry``, a fact
+        comes once for each row with its key, and has those columns of that row.
         """
-        nearby = self.all_facts(Extent.of(offered, FACT_PLACE))
-        return nearby.join(offered.select(schemas.FACT_KEY), schemas.FACT_KEY, "left_semi")
+        nearby = sifted(self.all_facts(Extent.of(offered, FACT_PLACE)), offered, FACT_PLACE)
+        wanted = offered.select(*schemas.FACT_KEY, *carry)
+        if carry:
+            return nearby.join(never_broadcast(wanted), schemas.FACT_KEY)
+        return nearby.join(wanted, schemas.FACT_KEY, "left_semi")
 
     def update_facts(self, facts: DataFrame, label: str = "") -> None:
         """Upsert materialized facts, each into the table that its ``is_archived`` names."""

@@ -74,11 +74,11 @@ def start_restatement_alerts(
     values = dated(staged).select(*FACT_KEY, F.col("metric_value").alias("staged_value"))
 
     def announce(batch: DataFrame) -> None:
-        batch = materialize(batch.distinct(), store.spark)
-        stored = store.counterparts(batch).withColumnRenamed("metric_value", "stored_value")
-        compared = batch.join(stored, FACT_KEY)
-        differing = compared.where(F.col("staged_value") != F.col("stored_value"))
-        restatement_table(store).insert_absent(differing)
+        stored = store.counterparts(materialize(batch, store.spark), carry=["staged_value"])
+        compared = stored.withColumnRenamed("metric_value", "stored_value")
+        # Repeats are removed from the few differences, apart from the join so that hot keys split.
+        differing = materialize(compared.where(F.col("staged_value") != F.col("stored_value")))
+        restatement_table(store).insert_absent(differing.distinct())
 
     return start_job(store, "restatement_alerts", values, announce, interval)
 

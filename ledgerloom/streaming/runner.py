@@ -69,7 +69,9 @@ def replay(
     waiting, inbox = (scratch_location(spark, name) for name in ("waiting", "inbox"))
     bounds = rows.approxQuantile(arrival, [each / batches for each in range(1, batches)], 0.01)
     batch = sum(((F.col(arrival) > bound).cast("int") for bound in bounds), F.lit(0))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
+    # With a file open for each batch, a task needn't sort and spill its rows to tell them apart.
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}):
+        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
     Folder(spark, inbox).make()
     # Adaptive execution doesn't shrink a stream's state, and each of its partitions costs files in
     # every batch. Beyond one per core, more partitions than the input has files would be waste.

@@ -5,7 +5,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
-from itertools import count
+from itertools import count, takewhile
 from pathlib import Path
 from unittest import mock
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.schemas import INCOME_STATEMENT
@@ -137,6 +137,23 @@ def stop_before_commit(table_name: str, after: int = 0) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Yield a list that, after the block, holds Spark's metrics of each stage that ran in it."""
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        known = context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+        while known.hasNext():
+            yield known.next()
+
+    stages, last = [], next((stage.stageId() for stage in newest_first()), -1)
+    yield stages
+    stages += takewhile(lambda stage: stage.stageId() > last, newest_first())
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; once the DataFrame has run, the one that adaptive execution ended with."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,8 +1,10 @@
 """Streaming jobs that are stopped in mid-batch, and rows that arrive out of order."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.schemas import INGEST_RUNS, PAYLOADS, STAGED_FACTS
+from ledgerloom.session import settings
 from ledgerloom.sources.tables import small_table
 from ledgerloom.streaming import alerts, heartbeats, loading, monitoring
 from ledgerloom.streaming.runner import read_arrivals
@@ -15,6 +17,7 @@ from tests.support import (
     response,
     rows_of,
     staged_row,
+    stages_run,
     statement_body,
     stop_before_commit,
 )
@@ -98,6 +101,19 @@ def test_each_restated_value_is_announced_once(store, table, deliver, tier):
     assert rows_of(alerts.restatement_table(store).read(), "staged_value") == [(2,), (3,)]
 
 
+def test_a_batch_that_spans_the_store_shuffles_only_the_facts_it_touches(store, table, deliver):
+    companies = store.spark.range(1, 5_001).withColumn("company_id", F.col("id"))
+    fact = table("financial_statements", numbered(facts_of(1, 2024, totalRevenue=1)))
+    store.facts.replace(companies.crossJoin(fact.drop("id", "company_id")))
+    rows = [staged_row(1, 2), staged_row(2, 1, company=70), staged_row(3, 3, company=5_000)]
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(store.spark, no_broadcasts), stages_run(store.spark) as stages:
+        deliver(alerts.start_restatement_alerts, rows, STAGED_FACTS)
+    announced = alerts.restatement_table(store).read()
+    assert rows_of(announced, "company_id", "staged_value") == [(1, 2), (5_000, 3)]
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
 def test_a_silent_account_is_flagged_by_the_runs_of_others_and_cleared_by_late_rows(store, deliver):
     def after(*runs):
         rows = [(run, name, at(60 * hour), at(60 * hour), code) for run, name, hour, code in runs]
