@@ -12,6 +12,10 @@ from ledgerloom.schemas import REQUEST_KEY, STATEMENT_TYPES
 
 # How many of a response's newest reports a regular load keeps.
 LATEST_REPORTS = 3
+# Decoded reports are many times their stored size, so tasks share them by number, not by bytes.
+RESPONSES_PER_TASK = 20_000
+# A response that came more often than this loses its copies before the shuffle.
+MANY_DELIVERIES = 1_000
 
 
 def statement_payloads(payloads: DataFrame) -> DataFrame:
@@ -150,9 +154,27 @@ def readable_reports(responses: DataFrame, latest: int | None = None) -> DataFra
 
 
 def distinct_reports(payloads: DataFrame, latest: int | None = None) -> DataFrame:
-    """The ``readable_reports`` of each statement response once. Only kept reports are shuffled."""
+    """The ``readable_reports`` of each statement response once. Only kept reports are shuffled.
+
+    They are dealt out before copies are dropped, so that no task sorts all that its files decode
+    to. The responses are counted first, to give each task a bounded number of them.
+    """
     responses = statement_payloads(payloads).select("response_id", "ticker", "api_function", "body")
-    return readable_reports(responses, latest).dropDuplicates(["response_id", "report_position"])
+    deliveries = responses.groupBy("response_id").count()
+    total, most = deliveries.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    tasks, place = max(cores, total // RESPONSES_PER_TASK + 1), ["response_id", "report_position"]
+
+    def dealt_out(rows: DataFrame) -> DataFrame:
+        reports = readable_reports(rows, latest)
+        return reports.repartition(tasks, "response_id").dropDuplicates(place)
+
+    if most <= MANY_DELIVERIES:
+        return dealt_out(responses)
+    hot = F.broadcast(deliveries.where(F.col("count") > MANY_DELIVERIES))
+    copies = readable_reports(responses.join(hot, "response_id", "left_semi"), latest)
+    usual = dealt_out(responses.join(hot, "response_id", "left_anti"))
+    return usual.unionByName(copies.dropDuplicates(place))
 
 
 def report_facts(reports: DataFrame) -> DataFrame:

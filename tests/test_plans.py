@@ -5,20 +5,32 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import responses
 from ledgerloom.operators.responses import readable_reports, report_facts
 from ledgerloom.plans.analytics.market import top_revenue_growth
 from ledgerloom.plans.loading.ingest import counting_reports, traced_facts
 from ledgerloom.plans.loading.inserts import winning_facts
 from ledgerloom.plans.loading.staged import load_counts, rejected_rows
 from ledgerloom.plans.maintenance.restatements import merge_staged
-from ledgerloom.plans.quality.responses import ignored_restatements
+from ledgerloom.plans.quality.responses import ignored_restatements, value_verdicts
 from ledgerloom.plans.reporting.kpi_tables import financial_kpis, kpi_matrix
 from ledgerloom.plans.reporting.stored_report import company_drilldown
 from ledgerloom.session import settings
 from ledgerloom.sources.long_csv import complete_lines
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table, read_tables
-from tests.support import facts_of, numbered, plan_of, rows_of, shuffled_columns, staged_row
+from tests.support import (
+    facts_of,
+    numbered,
+    plan_of,
+    report,
+    response,
+    rows_of,
+    shuffled_columns,
+    staged_row,
+    stages_run,
+    statement_body,
+)
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -62,6 +74,25 @@ def test_no_load_shuffles_a_whole_body(spark, small_dir):
             assert shuffles and not any("body" in schema for schema in shuffles)
 
 
+@pytest.mark.parametrize("job", [value_verdicts, traced_facts])
+def test_reports_are_sorted_only_in_shares_of_bounded_size(table, monkeypatch, job):
+    monkeypatch.setattr(responses, "RESPONSES_PER_TASK", 2)
+    body = statement_body(report(2024, a=1))
+    plan = plan_of(job(table("payloads", [response(n, "AAA", body) for n in range(1_000)])))
+    above, below = re.split(r"Exchange hashpartitioning\(response_id#\d+L, 501\)", plan)
+    assert "Sort" in above and "Sort" not in below
+
+
+def test_the_copies_of_a_much_repeated_response_count_once_and_are_not_shuffled(spark, table):
+    often = response(1, "AAA", statement_body(report(2024, a=1), report(2023, a=None)))
+    twice = response(2, "BBB", statement_body(report(2024, a=2)))
+    payloads = table("payloads", [often] * 3_000 + [twice] * 2).coalesce(3)
+    with stages_run(spark) as stages:
+        verdicts = rows_of(value_verdicts(payloads), "verdict", "entries", "tickers")
+    assert verdicts == [("kept", 2, 2), ("none", 1, 1)]
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
 def test_staged_rows_are_scanned_no_more_often_than_needed(spark, small_dir):
     unknown = spark.range(3).toDF("company_id")
     rejected = rejected_rows(read_table(spark, small_dir, "staged_facts"), unknown)
