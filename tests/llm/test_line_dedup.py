@@ -1,12 +1,14 @@
 """The removal of repeated lines, against a comparison of all pairs."""
 
+import random
 from fractions import Fraction
 
 import pytest
 
 from ledgerloom.llm import line_dedup
+from ledgerloom.session import settings
 from tests.llm.texts import ODD_TEXTS, Writer, split_words
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, stages_run
 
 
 def without_repeats(texts, threshold):
@@ -55,5 +57,16 @@ def test_the_table_of_rarities_is_looked_up_in_place_and_not_copied_into_rows(fr
     assert "Subquery" in plan and " AS levels#" not in plan
 
 
+def test_the_text_of_lines_without_a_candidate_is_not_shuffled(spark, frame, monkeypatch):
+    monkeypatch.setattr(line_dedup, "RARITY_CELLS", 1024)
+    draw = random.Random(0)
+    # Made-up words, long and random so that they would outweigh all else in a shuffle.
+    texts = ["a b c d e", "a b c d", *[draw.randbytes(5_000).hex() for _ in range(100)]]
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts), stages_run(spark) as stages:
+        assert rows_of(line_dedup.repeated_lines(frame(enumerate(texts)))) == [(1, 0)]
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts)) / 5
+
+
 def test_no_documents_give_no_rows(frame):
     assert line_dedup.remove_repeated_lines(frame([])).collect() == []
