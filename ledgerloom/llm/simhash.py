@@ -71,14 +71,16 @@ def near_duplicate_groups(
     def build() -> DataFrame:
         printed = saved(fingerprints(docs, shingle_words))
         classes = saved(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        roots = group_roots(close_pairs(classes, max_distance))
+        # All these tables grow with the documents, and hash tables of them outweigh their files.
+        roots = never_broadcast(group_roots(close_pairs(classes, max_distance)))
         rooted = saved(
             classes.join(roots, F.col("fingerprint") == F.col("high"), "left").select(
                 "fingerprint", "first_id", F.coalesce("low", "fingerprint").alias("root")
             )
         )
         firsts = saved(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-        return printed.join(rooted.join(firsts, "root"), "fingerprint").select(
+        grouped = rooted.join(never_broadcast(firsts), "root")
+        return printed.join(never_broadcast(grouped), "fingerprint").select(
             "doc_id", "fingerprint", "component_id"
         )
 

@@ -84,6 +84,22 @@ def test_grouping_documents_broadcasts_no_signatures(frame, monkeypatch):
     assert set(re.findall(r"(\w+Join) \[signature#\d+L\]", plans[0])) == {"SortMergeJoin"}
 
 
+def test_no_table_of_documents_or_groups_is_broadcast(frame, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        rows.collect()
+        plans.append(plan_of(rows))
+        return saved(rows)
+
+    monkeypatch.setattr(simhash, "saved", watched)
+    monkeypatch.setattr(simhash, "saved_result", lambda spark, build: watched(build()))
+    groups = simhash.near_duplicate_groups(frame([(1, "a b"), (2, "A B"), (3, "c")]))
+    assert rows_of(groups, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
+    joins = re.findall(r"(\w+Join) \[(fingerprint|root)#\d+L\]", "".join(plans))
+    assert set(joins) == {("SortMergeJoin", "fingerprint"), ("SortMergeJoin", "root")}
+
+
 def test_components_span_the_shares_that_tasks_contract(spark):
     chain = random.Random(0).sample(range(-20, 20), 40)
     pairs = sorted(map(sorted, zip(chain, chain[1:])))
