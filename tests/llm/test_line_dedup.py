@@ -1,11 +1,13 @@
 """The removal of repeated lines, against a comparison of all pairs."""
 
 import random
+import re
 from fractions import Fraction
 
 import pytest
 
 from ledgerloom.llm import line_dedup
+from ledgerloom.llm.steps import saved
 from ledgerloom.session import settings
 from tests.llm.texts import ODD_TEXTS, Writer, split_words
 from tests.support import plan_of, rows_of, stages_run
@@ -68,5 +70,31 @@ def test_the_text_of_lines_without_a_candidate_is_not_shuffled(spark, frame, mon
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts)) / 5
 
 
+def test_a_prefix_holds_the_rarest_word(frame):
+    docs = frame((number, f"a b c rare{number}") for number in range(40))
+    prefixes = rows_of(line_dedup._word_sets(docs, line_dedup._Jaccard(4, 5)), "prefix")
+    assert len({token for ([token],) in prefixes}) == 40
+
+
+def test_screening_shuffles_once_into_bounded_tasks_and_sorts_nothing(spark, frame, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        rows.collect()
+        plans.append(plan_of(rows))
+        return saved(rows)
+
+    monkeypatch.setattr(line_dedup, "saved", watched)
+    monkeypatch.setattr(line_dedup, "RARITY_CELLS", 1024)
+    monkeypatch.setattr(line_dedup, "PREFIX_WORDS_PER_TASK", 2)
+    cores = spark.sparkContext.defaultParallelism
+    docs = frame((number, f"word{number}") for number in range(4 * cores))
+    assert rows_of(line_dedup.repeated_lines(docs)) == []
+    screening = next(plan for plan in plans if "bit_count" in plan)
+    assert "Sort" not in screening
+    shared = re.findall(r"ReusedExchange .* hashpartitioning\(list#\d+L, (\d+)\)", screening)
+    assert shared == [str(2 * cores + 1)]
+
+
 def test_no_documents_give_no_rows(frame):
     assert line_dedup.remove_repeated_lines(frame([])).collect() == []
