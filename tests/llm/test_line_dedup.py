@@ -76,6 +76,31 @@ def test_a_prefix_holds_the_rarest_word(frame):
     assert len({token for ([token],) in prefixes}) == 40
 
 
+def test_every_word_is_counted_in_the_stage_that_splits_it_off(frame, monkeypatch):
+    plans = []
+    monkeypatch.setattr(line_dedup, "saved", lambda rows: plans.append(plan_of(rows)) or rows)
+    monkeypatch.setattr(line_dedup, "RARITY_CELLS", 1024)
+    docs = frame([(1, "a a b\na a b"), (2, "a a a\nb c")])
+    [(flips,)] = docs.sparkSession.range(1).select(line_dedup._rarity_levels(docs)).collect()
+    levels = [(flip >> 56 & 255) ^ cell // 4 for cell, flip in enumerate(flips)]
+    assert sorted(levels) == [0] * 1021 + [3, 6, 9]
+    assert plans[0].rindex("Generate") < plans[0].index("Union")
+
+
+def test_only_documents_with_a_candidate_are_split_again_for_verifying(frame, monkeypatch):
+    split_ids, lines = [], line_dedup._lines
+
+    def watched(docs):
+        split_ids.append(rows_of(docs, "doc_id"))
+        return lines(docs)
+
+    monkeypatch.setattr(line_dedup, "_lines", watched)
+    monkeypatch.setattr(line_dedup, "RARITY_CELLS", 1024)
+    texts = ["a b c d e", "f\na b c d", *[f"word{number}" for number in range(40)]]
+    assert rows_of(line_dedup.repeated_lines(frame(enumerate(texts)))) == [(1, 1)]
+    assert split_ids[-1] == [(0,), (1,)]
+
+
 def test_screening_shuffles_once_into_bounded_tasks_and_sorts_nothing(spark, frame, monkeypatch):
     plans = []
 
